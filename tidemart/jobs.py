@@ -409,3 +409,34 @@ def regional_revenue_at_order_time(spark: SparkSession, sf_dir: str) -> DataFram
     w = warehouse(spark, sf_dir)
     as_of = customer_as_of_order(spark, sf_dir).select("order_id", "country")
     return reports.regional_revenue_at_order_time(w.fct_order_items, as_of, w.country_lookup)
+
+
+# ---- approximate aggregates and models ---------------------------------------------------
+
+def approx_distinct_customers_per_month(spark: SparkSession, sf_dir: str) -> DataFrame:
+    from tidemart.plans import approx
+
+    return approx.approx_distinct_customers_per_month(warehouse(spark, sf_dir).fct_order_items)
+
+
+def approx_order_value_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
+    from tidemart.plans import approx
+
+    return approx.approx_order_value_quantiles(warehouse(spark, sf_dir).fct_order_items)
+
+
+def approx_top_products(spark: SparkSession, sf_dir: str) -> DataFrame:
+    from tidemart.plans import approx
+
+    return approx.approx_top_products(warehouse(spark, sf_dir).fct_order_items)
+
+
+def review_sentiment_classifier(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Train on the training split, save the model, score the held-out ratings."""
+    from tidemart.plans import sentiment
+
+    ratings = warehouse(spark, sf_dir).fct_ratings
+    ensure_checkpoint_dir(spark)
+    model_path = new_run_dir(spark, "sentiment_model")
+    model = sentiment.train(ratings, model_path)
+    return sentiment.score(model, ratings)
