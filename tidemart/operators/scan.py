@@ -1,0 +1,80 @@
+"""A distributed prefix maximum: for each value of an ordering column, the greatest value seen strictly before it.
+
+Spark's window functions need a partition key to run in parallel; a running
+maximum over the whole table has none. This operator range-partitions the
+rows on the ordering column, takes each partition's maximum (one row per
+partition, collected as a small list), and then lets every partition finish
+its own running maximum, seeded with the maximum of all earlier partitions.
+Rows are first reduced to one per ordering value, so equal stamps share one
+answer.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+def exclusive_running_max(
+    df: DataFrame, order_col: str, value_col: str, out_col: str = "max_before", partitions: int | None = None
+) -> DataFrame:
+    """(order_col, out_col): greatest non-NULL ``value_col`` among rows with a smaller ``order_col``.
+
+    NULL when no earlier row has a value. The value column must be a date.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    per_stamp = (
+        df.where(F.col(order_col).isNotNull())
+        .groupBy(order_col)
+        .agg(F.max(value_col).alias("_m"))
+    )
+    ranged = (
+        per_stamp.repartitionByRange(n, order_col)
+        .sortWithinPartitions(order_col)
+        .withColumn("_pid", F.spark_partition_id())
+        .checkpoint()
+    )
+    # One row per partition: small and bounded by the partition count.
+    tops = ranged.groupBy("_pid").agg(F.max("_m").alias("_top")).collect()
+    by_pid = {r["_pid"]: r["_top"] for r in tops}
+    seeds: dict[int, object] = {}
+    running = None
+    for pid in sorted(by_pid):
+        seeds[pid] = running
+        top = by_pid[pid]
+        if top is not None and (running is None or top > running):
+            running = top
+    seed_b = spark.sparkContext.broadcast(seeds)
+
+    out_schema = T.StructType(
+        [T.StructField(order_col, per_stamp.schema[order_col].dataType), T.StructField(out_col, T.DateType())]
+    )
+
+    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        current = None
+        started = False
+        for b in batches:
+            if b.empty:
+                continue
+            if not started:
+                current = seed_b.value.get(int(b["_pid"].iloc[0]))
+                started = True
+            vals = pd.to_datetime(b["_m"])
+            seed = pd.NaT if current is None else pd.Timestamp(current)
+            # cummax leaves gaps at NULL values; carry the running value across them.
+            inclusive = vals.cummax().ffill()
+            if seed is not pd.NaT:
+                inclusive = inclusive.where(inclusive > seed, seed)
+            before = inclusive.shift(1)
+            before.iloc[0] = seed
+            if not inclusive.dropna().empty:
+                last = inclusive.dropna().iloc[-1]
+                current = last.date()
+            yield pd.DataFrame({order_col: b[order_col], out_col: before.dt.date.where(before.notna(), None)})
+
+    return ranged.mapInPandas(scan, out_schema)

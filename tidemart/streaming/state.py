@@ -1,0 +1,69 @@
+"""Exactly-once table state for ``foreachBatch`` streaming jobs.
+
+Each micro-batch reads the state tables as of the last committed batch and
+writes their next version numbered after its own batch id, then records a
+commit marker. Spark replays a micro-batch after a failure with the same
+batch id; a batch whose marker exists is skipped, and one that stopped
+part-way rewrites only its own uncommitted versions. Earlier versions are
+never overwritten, so a restart resumes without loss or double counting.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+from tidemart.sources.store import TableStore
+
+COMMITS = "_commits"
+_MARK = T.StructType([T.StructField("batch_id", T.LongType())])
+
+BatchFn = Callable[[DataFrame, dict[str, DataFrame | None]], dict[str, DataFrame]]
+
+
+class StreamState:
+    """The state tables of one streaming job under a shared folder."""
+
+    def __init__(self, spark: SparkSession, root: str, names: tuple[str, ...]):
+        self.spark = spark
+        self.store = TableStore(spark, root)
+        self.names = names
+
+    def committed(self) -> int | None:
+        return self.store.latest_version(COMMITS)
+
+    def read(self, name: str) -> DataFrame | None:
+        v = self.committed()
+        if v is None:
+            return None
+        return self.store.read(name, v)
+
+    def apply(self, batch: DataFrame, batch_id: int, step: BatchFn) -> None:
+        version = batch_id + 1
+        last = self.committed()
+        if last is not None and last >= version:
+            return
+        previous = {name: self.read(name) for name in self.names}
+        new = step(batch, previous)
+        for name in self.names:
+            self.store.write(name, new[name], version)
+        self.store.write(COMMITS, self.spark.createDataFrame([(batch_id,)], _MARK), version)
+
+
+def run_feed(
+    spark: SparkSession,
+    stream: DataFrame,
+    state: StreamState,
+    step: BatchFn,
+    checkpoint: str,
+) -> None:
+    """Drive ``stream`` to the end of what has landed, applying ``step`` per micro-batch."""
+    query = (
+        stream.writeStream.foreachBatch(lambda df, batch_id: state.apply(df, batch_id, step))
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
