@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidemart.session import ensure_checkpoint_dir
+
 
 def exclusive_running_max(
     df: DataFrame, order_col: str, value_col: str, out_col: str = "max_before", partitions: int | None = None
@@ -27,6 +29,7 @@ def exclusive_running_max(
     NULL when no earlier row has a value. The value column must be a date.
     """
     spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     per_stamp = (
         df.where(F.col(order_col).isNotNull())
