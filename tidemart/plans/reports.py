@@ -35,15 +35,30 @@ def top_products_per_category(product_performance: DataFrame, k: int = 5) -> Dat
 
 
 def supplier_sales_summary(suppliers: DataFrame, fact: DataFrame) -> DataFrame:
-    """Per supplier: distinct orders, items, units, revenue and distinct products sold."""
-    sales = fact.groupBy("supplier_id").agg(
-        F.count_distinct("order_id").alias("orders"),
+    """Per supplier: distinct orders, items, units, revenue and distinct products sold.
+
+    Items are first combined per (supplier, product), which gives the product
+    count and the sums without a second distinct aggregate (two distinct
+    aggregates in one pass would make Spark copy every fact row per distinct
+    column). Orders are counted distinct in their own aggregation.
+    """
+    per_product = fact.groupBy("supplier_id", "product_id").agg(
         F.count(F.lit(1)).alias("items"),
         F.sum("quantity").alias("units"),
-        F.sum("discounted_subtotal").cast(REVENUE).alias("revenue"),
-        F.count_distinct("product_id").alias("products"),
+        F.sum("discounted_subtotal").alias("revenue"),
+    )
+    sales = per_product.groupBy("supplier_id").agg(
+        F.sum("items").alias("items"),
+        F.sum("units").alias("units"),
+        F.sum("revenue").cast(REVENUE).alias("revenue"),
+        F.count("product_id").alias("products"),
+    )
+    orders = fact.groupBy("supplier_id").agg(F.count_distinct("order_id").alias("orders"))
+    j = (
+        suppliers.select("supplier_id", "supplier_name")
+        .join(orders, "supplier_id", "left")
+        .join(sales, "supplier_id", "left")
     )
-    j = suppliers.select("supplier_id", "supplier_name").join(sales, "supplier_id", "left")
     return j.select(
         "supplier_id", "supplier_name",
         *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("orders", "items", "units")],

@@ -6,7 +6,7 @@ rule already applied by the base layer.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemart.functions.columns import apply_discount, classify_rating, full_name
@@ -47,17 +47,16 @@ def prep_category(subcategories: DataFrame) -> DataFrame:
 
     One row per non-NULL category_id; its name is the non-NULL name seen on
     most rows of that id (exact comparison), ties to the smallest by code point,
-    NULL when every row of the id has a NULL name.
+    NULL when every row of the id has a NULL name. Two aggregations: name
+    counts per id, then the winning name per id (``min_by`` ignores NULL names).
     """
-    ids = subcategories.where(F.col("category_id").isNotNull()).select("category_id").distinct()
     votes = (
-        subcategories.where(F.col("category_id").isNotNull() & F.col("category_name").isNotNull())
+        subcategories.where(F.col("category_id").isNotNull())
         .groupBy("category_id", "category_name")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    w = Window.partitionBy("category_id").orderBy(F.col("n").desc(), F.col("category_name").asc())
-    winner = votes.withColumn("_r", F.row_number().over(w)).where("_r = 1").select("category_id", "category_name")
-    return ids.join(winner, "category_id", "left").select("category_id", "category_name")
+    rank = F.when(F.col("category_name").isNotNull(), F.struct((-F.col("n")).alias("m"), F.col("category_name")))
+    return votes.groupBy("category_id").agg(F.min_by("category_name", rank).alias("category_name"))
 
 
 def prep_subcategory(subcategories: DataFrame) -> DataFrame:
