@@ -18,7 +18,7 @@ from tidemart.streaming.late import order_counts_with_late_cutoff, stream_order_
 def land(df, folder, stamp, years):
     for y in years:
         part = df.where(F.year(stamp) == y)
-        part.coalesce(1).write.mode("overwrite").parquet(os.path.join(folder, f"y{y}"))
+        part.coalesce(1).write.parquet(os.path.join(folder, f"y{y}"))
 
 
 def bag(df):

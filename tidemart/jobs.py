@@ -334,10 +334,10 @@ def _two_run_load(spark: SparkSession, sf_dir: str, fact: str, date_col: str, ke
     sources = Sources(spark, sf_dir)
     store = _store(spark, f"incremental_{fact}")
     first = Warehouse(sources.restricted(FIRST_LOAD_BEFORE), RUN_DATE).model(fact)
-    store.write(fact, first, version=1)
+    v1 = store.write(fact, first)
     fresh = Warehouse(sources, RUN_DATE).model(fact)
-    store.write(fact, incremental_load(store.read(fact, 1), fresh, date_col, key), version=2)
-    return store.read(fact, 2)
+    v2 = store.write(fact, incremental_load(store.read(fact, v1), fresh, date_col, key))
+    return store.read(fact, v2)
 
 
 def incremental_order_items_load(spark: SparkSession, sf_dir: str) -> DataFrame:

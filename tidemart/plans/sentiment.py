@@ -55,7 +55,7 @@ def train(ratings: DataFrame, model_path: str | None = None) -> PipelineModel:
     training = data.where(~is_test_row() & F.col("label").isNotNull())
     model = sentiment_pipeline().fit(training)
     if model_path:
-        model.write().overwrite().save(model_path)
+        model.write().save(model_path)
     return model
 
 

@@ -2,9 +2,10 @@
 
 A table is a folder of numbered versions (``v000001`` …). A version counts
 once Spark has committed it (its ``_SUCCESS`` marker exists); readers take the
-newest committed version. A job never overwrites the version it reads: it
-writes the next number, so a job stopped part-way leaves the previous version
-intact and a rerun writes the same result again.
+newest committed version. Nothing is ever overwritten or deleted: every write
+goes to a number above every existing folder, committed or not, so a job
+stopped part-way leaves earlier versions intact and a rerun simply writes a
+newer, equal version.
 """
 
 from __future__ import annotations
@@ -25,18 +26,26 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def committed_versions(spark: SparkSession, table_dir: str) -> list[int]:
-    """Version numbers of a table whose write completed, ascending."""
-    fs, p = _fs(spark, table_dir)
+def list_dirs(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the sub-folders of ``folder`` (empty when it does not exist)."""
+    fs, p = _fs(spark, folder)
     if not fs.exists(p):
         return []
-    out = []
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("v") and name[1:].isdigit():
-            if path_exists(spark, posixpath.join(table_dir, name, "_SUCCESS")):
-                out.append(int(name[1:]))
-    return sorted(out)
+    return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
+
+
+def is_committed(spark: SparkSession, folder: str) -> bool:
+    return path_exists(spark, posixpath.join(folder, "_SUCCESS"))
+
+
+def all_versions(spark: SparkSession, table_dir: str) -> list[int]:
+    """Every version number with a folder, finished or not, ascending."""
+    return sorted(int(n[1:]) for n in list_dirs(spark, table_dir) if n.startswith("v") and n[1:].isdigit())
+
+
+def committed_versions(spark: SparkSession, table_dir: str) -> list[int]:
+    """Version numbers of a table whose write completed, ascending."""
+    return [v for v in all_versions(spark, table_dir) if is_committed(spark, version_path(table_dir, v))]
 
 
 def version_path(table_dir: str, version: int) -> str:
@@ -57,6 +66,10 @@ class TableStore:
         versions = committed_versions(self.spark, self.table_dir(name))
         return versions[-1] if versions else None
 
+    def first_version(self, name: str) -> int | None:
+        versions = committed_versions(self.spark, self.table_dir(name))
+        return versions[0] if versions else None
+
     def exists(self, name: str) -> bool:
         return self.latest_version(name) is not None
 
@@ -66,27 +79,17 @@ class TableStore:
             raise FileNotFoundError(f"table {name} has no committed version under {self.root}")
         return self.spark.read.parquet(version_path(self.table_dir(name), v))
 
-    def write(self, name: str, df: DataFrame, version: int | None = None) -> int:
-        """Write ``df`` as a new version (the next number unless given) and return it.
-
-        Writing a given version again replaces only that version's folder,
-        which no reader uses until the write commits.
-        """
-        if version is None:
-            latest = self.latest_version(name)
-            version = 1 if latest is None else latest + 1
-        df.write.mode("overwrite").parquet(version_path(self.table_dir(name), version))
+    def write(self, name: str, df: DataFrame) -> int:
+        """Write ``df`` as a new version above every existing folder and return its number."""
+        existing = all_versions(self.spark, self.table_dir(name))
+        version = existing[-1] + 1 if existing else 1
+        df.write.mode("errorifexists").parquet(version_path(self.table_dir(name), version))
         return version
 
     def row_count(self, name: str) -> int:
         return self.read(name).count()
 
 
-def write_table(df: DataFrame, path: str) -> None:
-    """Replace the rows at ``path`` in full (a table materialisation)."""
-    df.write.mode("overwrite").parquet(path)
-
-
 def publish_layer(store_root: str, layer: str, target: str = "dev", layer_name: str | None = None) -> str:
     """Namespace folder for a layer's tables.
 

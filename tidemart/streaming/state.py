@@ -1,55 +1,71 @@
 """Exactly-once table state for ``foreachBatch`` streaming jobs.
 
 Each micro-batch reads the state tables as of the last committed batch and
-writes their next version numbered after its own batch id, then records a
-commit marker. Spark replays a micro-batch after a failure with the same
-batch id; a batch whose marker exists is skipped, and one that stopped
-part-way rewrites only its own uncommitted versions. Earlier versions are
-never overwritten, so a restart resumes without loss or double counting.
+writes their next copies into folders named after its batch id and a fresh
+attempt token, then records a commit marker naming that attempt. Spark replays
+a micro-batch after a failure with the same batch id: a batch whose marker
+exists is skipped, and the folders of an attempt that stopped before its
+marker are simply never read. Nothing is overwritten or deleted, so a restart
+resumes without loss or double counting.
 """
 
 from __future__ import annotations
 
+import posixpath
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 
-from tidemart.sources.store import TableStore
+from tidemart.sources.store import is_committed, list_dirs
 
 COMMITS = "_commits"
-_MARK = T.StructType([T.StructField("batch_id", T.LongType())])
 
 BatchFn = Callable[[DataFrame, dict[str, DataFrame | None]], dict[str, DataFrame]]
 
 
+def _label(batch_id: int, token: str) -> str:
+    return f"b{batch_id:012d}-{token}"
+
+
 class StreamState:
     """The state tables of one streaming job under a shared folder."""
 
     def __init__(self, spark: SparkSession, root: str, names: tuple[str, ...]):
         self.spark = spark
-        self.store = TableStore(spark, root)
+        self.root = root.rstrip("/")
         self.names = names
 
-    def committed(self) -> int | None:
-        return self.store.latest_version(COMMITS)
+    def _path(self, name: str, label: str) -> str:
+        return posixpath.join(self.root, name, label)
+
+    def committed(self) -> tuple[int, str] | None:
+        """(batch id, attempt label) of the newest committed micro-batch."""
+        best = None
+        for label in list_dirs(self.spark, posixpath.join(self.root, COMMITS)):
+            if not label.startswith("b") or not is_committed(self.spark, self._path(COMMITS, label)):
+                continue
+            batch = int(label[1:].split("-", 1)[0])
+            if best is None or batch > best[0]:
+                best = (batch, label)
+        return best
 
     def read(self, name: str) -> DataFrame | None:
-        v = self.committed()
-        if v is None:
+        last = self.committed()
+        if last is None:
             return None
-        return self.store.read(name, v)
+        return self.spark.read.parquet(self._path(name, last[1]))
 
     def apply(self, batch: DataFrame, batch_id: int, step: BatchFn) -> None:
-        version = batch_id + 1
         last = self.committed()
-        if last is not None and last >= version:
+        if last is not None and last[0] >= batch_id:
             return
         previous = {name: self.read(name) for name in self.names}
         new = step(batch, previous)
+        label = _label(batch_id, uuid.uuid4().hex[:12])
         for name in self.names:
-            self.store.write(name, new[name], version)
-        self.store.write(COMMITS, self.spark.createDataFrame([(batch_id,)], _MARK), version)
+            new[name].write.parquet(self._path(name, label))
+        self.spark.range(1).selectExpr(f"{batch_id} AS batch_id").write.parquet(self._path(COMMITS, label))
 
 
 def run_feed(
