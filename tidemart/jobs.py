@@ -163,7 +163,11 @@ def dim_date_from_orders(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def sales_fact_row_count(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return reports.row_count(warehouse(spark, sf_dir).fct_order_items)
+    """An analyst's ad hoc SQL over the sales fact exposed as a view."""
+    from tidemart.sources.catalog import adhoc_query
+
+    fact = warehouse(spark, sf_dir).fct_order_items
+    return adhoc_query(spark, "SELECT count(*) AS rows FROM fct_order_items", {"fct_order_items": fact})
 
 
 def preview_sales_fact(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -298,3 +298,8 @@ def quality_report(models: dict[str, DataFrame], rules: dict[str, Rules] = MODEL
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.withColumn("passed", F.col("failures") == 0)
+
+
+def key_cardinality(df: DataFrame, key: str) -> DataFrame:
+    """Rows per key value, to see fan-out before a table is flattened."""
+    return df.groupBy(key).agg(F.count(F.lit(1)).alias("rows"))

@@ -90,15 +90,12 @@ class TableStore:
         return self.read(name).count()
 
 
-def publish_layer(store_root: str, layer: str, target: str = "dev", layer_name: str | None = None) -> str:
-    """Namespace folder for a layer's tables.
+def publish_layer(store_root: str, layer: str, target: str = "dev") -> str:
+    """Namespace folder a layer's tables are written to.
 
-    For the ``prod`` target with a layer name given, the namespace is the layer
-    name trimmed and upper-cased; otherwise every layer shares the target's own
-    namespace.
+    For the ``prod`` target each layer gets its own namespace, the layer name
+    trimmed and upper-cased; any other target puts every layer in the target's
+    own namespace.
     """
-    if target == "prod" and layer_name:
-        namespace = layer_name.strip().upper()
-    else:
-        namespace = target
-    return posixpath.join(store_root.rstrip("/"), namespace, layer)
+    namespace = layer.strip().upper() if target == "prod" and layer.strip() else target
+    return posixpath.join(store_root.rstrip("/"), namespace)
