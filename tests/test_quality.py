@@ -26,8 +26,8 @@ def test_each_check_sees_failures_and_passes(spark):
     assert q.check_unique(df, "parent").count() == 0
     assert [r["parent"] for r in q.check_relationships(df, "parent", parent, "parent").collect()] == [99]
     assert [r["method"] for r in q.check_accepted_values(df, "method", q.PAYMENT_METHODS).collect()] == ["Cash "]
-    report = q.model_report("m", df, q.Rules(("id", "method"), ("id",), (("parent", "p", "parent"),), {"method": q.PAYMENT_METHODS}),
-                            {"p": parent}.__getitem__)
+    rules = q.Rules(("id", "method"), ("id",), (("parent", "p", "parent"),), {"method": q.PAYMENT_METHODS})
+    report = q.model_report("m", df, rules, {"p": parent})
     got = {(r["column_name"], r["check"]): r["failures"] for r in report.collect()}
     assert got == {("id", "not_null"): 0, ("method", "not_null"): 1, ("method", "accepted_values"): 1,
                    ("id", "unique"): 1, ("parent", "relationships"): 1}
@@ -68,3 +68,24 @@ def test_quarantine_lists_every_reason_in_order(spark):
     counts = {r["reason"]: r["items"] for r in checks.reason_counts(flagged).collect()}
     assert counts == {"null_field": 1, "bad_quantity": 2, "bad_discount": 2, "unknown_order": 1,
                       "unknown_product": 2, "unknown_supplier": 1}
+
+
+def test_two_pass_report_equals_each_check_run_alone(spark):
+    from tidemart.plans.models import Warehouse
+    from tidemart.sources.raw import Sources
+
+    w = Warehouse(Sources(spark, data_dir("odd")))
+    models = {n: w.checked_model(n) for n in q.MODEL_RULES}
+    report = {(r["model"], r["column_name"], r["check"]): r["failures"] for r in q.quality_report(models).collect()}
+    alone = {}
+    for name, df in models.items():
+        rules = q.MODEL_RULES[name]
+        for c in rules.not_null:
+            alone[(name, c, "not_null")] = q.check_not_null(df, c).count()
+        for c in rules.unique:
+            alone[(name, c, "unique")] = q.check_unique(df, c).count()
+        for c, parent, pc in rules.relationships:
+            alone[(name, c, "relationships")] = q.check_relationships(df, c, models[parent], pc).count()
+        for c, values in rules.accepted.items():
+            alone[(name, c, "accepted_values")] = q.check_accepted_values(df, c, values).count()
+    assert report == alone

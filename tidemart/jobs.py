@@ -320,7 +320,7 @@ def quarantine_invalid_order_items(spark: SparkSession, sf_dir: str) -> DataFram
 
 def quality_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Build every layer, then run all declared checks over the written tables."""
-    w, _ = build.build_all(Sources(spark, sf_dir), _store(spark, "quality").root, RUN_DATE)
+    w, _ = build.build_all(Sources(spark, sf_dir), _store(spark, "quality").root, RUN_DATE, count=False)
     return build.full_quality_report(w)
 
 

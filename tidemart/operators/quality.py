@@ -6,12 +6,14 @@ check) with the number of failures, counted as the violation rows the check
 returns: NULL rows for not_null, repeated values for unique, orphan child rows
 for relationships and distinct unaccepted values for accepted_values.
 
-All NULL and accepted-value checks of one table are folded into one
-aggregation, so a table is scanned once for them, not once per rule.
+The report reads each model at most twice, however many rules it has: one
+aggregation for NULL and orphan counts, one grouping for repeated and
+unaccepted values. It is generated as one SQL statement over session views.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -249,55 +251,99 @@ LAYERS: dict[str, tuple[str, ...]] = {
 }
 
 
-REPORT_COLUMNS = ("model", "column_name", "check", "failures")
+def _q(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
 
 
-def _row(model: str, column: str, check: str, failures) -> list:
-    return [F.lit(model).alias("model"), F.lit(column).alias("column_name"), F.lit(check).alias("check"),
-            failures.cast("bigint").alias("failures")]
+def _s(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def model_report(name: str, df: DataFrame, rules: Rules, resolve) -> DataFrame:
-    """Failures of every rule of one model, one row per rule.
+def model_report_sql(name: str, view: str, rules: Rules, view_of) -> str:
+    """SQL for the failures of every rule of one model, reading it at most twice.
 
-    ``resolve(model_name)`` returns the DataFrame of a parent model.
+    Pass one is a single aggregation over the model joined (left) to the
+    distinct keys of each parent, counting NULLs and orphan keys per column.
+    Pass two explodes the unique and accepted-value columns into
+    (check, column, value) rows and groups them once, counting repeated values
+    and distinct unaccepted values. ``view_of(model_name)`` names a parent's view.
     """
-    simple = [F.count_if(F.col(c).isNull()).alias(f"nn_{i}") for i, c in enumerate(rules.not_null)]
-    simple += [
-        F.count_distinct(F.when(F.col(c).isNotNull() & ~F.col(c).isin(*vals), F.col(c))).alias(f"av_{i}")
-        for i, (c, vals) in enumerate(rules.accepted.items())
-    ]
-    parts: list[DataFrame] = []
-    if simple:
-        wide = df.agg(*simple)
-        stack_args = [f"'{c}', 'not_null', nn_{i}" for i, c in enumerate(rules.not_null)]
-        stack_args += [f"'{c}', 'accepted_values', av_{i}" for i, c in enumerate(rules.accepted)]
+    parts = []
+    counts, labels, joins = [], [], []
+    for i, (col, parent, pcol) in enumerate(rules.relationships):
+        joins.append(
+            f"LEFT JOIN (SELECT DISTINCT {_q(pcol)} AS _k FROM {view_of(parent)} WHERE {_q(pcol)} IS NOT NULL) p{i} "
+            f"ON t.{_q(col)} = p{i}._k"
+        )
+        counts.append(f"count_if(t.{_q(col)} IS NOT NULL AND p{i}._k IS NULL)")
+        labels.append((col, "relationships"))
+    for c in rules.not_null:
+        counts.append(f"count_if(t.{_q(c)} IS NULL)")
+        labels.append((c, "not_null"))
+    if counts:
+        aggs = ", ".join(f"{x} AS n{i}" for i, x in enumerate(counts))
+        stack = ", ".join(f"{_s(c)}, {_s(k)}, CAST(n{i} AS BIGINT)" for i, (c, k) in enumerate(labels))
         parts.append(
-            wide.select(
-                F.expr(f"stack({len(stack_args)}, {', '.join(stack_args)}) as (column_name, check, failures)")
-            ).select(F.lit(name).alias("model"), "column_name", "check", F.col("failures").cast("bigint"))
+            f"SELECT {_s(name)} AS model, stack({len(labels)}, {stack}) AS (column_name, check, failures) "
+            f"FROM (SELECT {aggs} FROM {view} t {' '.join(joins)})"
+        )
+    valued = [
+        f"CASE WHEN {_q(c)} IS NOT NULL THEN named_struct('k', 'unique', 'c', {_s(c)}, 'v', CAST({_q(c)} AS STRING)) END"
+        for c in rules.unique
+    ] + [
+        f"CASE WHEN {_q(c)} IS NOT NULL AND {_q(c)} NOT IN ({', '.join(_s(v) for v in vals)}) "
+        f"THEN named_struct('k', 'accepted_values', 'c', {_s(c)}, 'v', CAST({_q(c)} AS STRING)) END"
+        for c, vals in rules.accepted.items()
+    ]
+    if valued:
+        wanted = [("unique", c) for c in rules.unique] + [("accepted_values", c) for c in rules.accepted]
+        aggs = ", ".join(
+            f"count_if(k = {_s(k)} AND c = {_s(c)} AND (k = 'accepted_values' OR n > 1)) AS v{i}"
+            for i, (k, c) in enumerate(wanted)
         )
-    for c in rules.unique:
-        parts.append(check_unique(df, c).agg(F.count(F.lit(1)).alias("f")).select(*_row(name, c, "unique", F.col("f"))))
-    for c, parent, pcol in rules.relationships:
+        stack = ", ".join(f"{_s(c)}, {_s(k)}, CAST(v{i} AS BIGINT)" for i, (k, c) in enumerate(wanted))
         parts.append(
-            check_relationships(df, c, resolve(parent), pcol)
-            .agg(F.count(F.lit(1)).alias("f"))
-            .select(*_row(name, c, "relationships", F.col("f")))
+            f"SELECT {_s(name)} AS model, stack({len(wanted)}, {stack}) AS (column_name, check, failures) "
+            f"FROM (SELECT {aggs} FROM (SELECT e.k, e.c, e.v, count(*) AS n "
+            f"FROM (SELECT explode(array({', '.join(valued)})) AS e FROM {view}) WHERE e IS NOT NULL "
+            f"GROUP BY e.k, e.c, e.v))"
         )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return "\nUNION ALL\n".join(parts)
+
+
+REPORT_COLUMNS = ("model", "column_name", "check", "failures", "passed")
 
 
 def quality_report(models: dict[str, DataFrame], rules: dict[str, Rules] = MODEL_RULES) -> DataFrame:
-    """Run every rule of the given models; one row per (model, column, check) with its failures."""
-    parts = [model_report(name, df, rules[name], models.__getitem__) for name, df in models.items() if name in rules]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.withColumn("passed", F.col("failures") == 0)
+    """Run every rule of the given models; one row per (model, column, check) with its failures.
+
+    The models are exposed as session views with names unique to this call and
+    the whole report is one SQL statement, analysed once. The views are dropped
+    once the statement is analysed; the returned DataFrame keeps their plans.
+    """
+    first = next(iter(models.values()))
+    spark = first.sparkSession
+    token = uuid.uuid4().hex[:10]
+    views = {name: f"_check_{token}_{i}" for i, name in enumerate(models)}
+    for name, df in models.items():
+        df.createOrReplaceTempView(views[name])
+    try:
+        parts = [
+            model_report_sql(name, views[name], rules[name], views.__getitem__)
+            for name in models
+            if name in rules and rules[name].count
+        ]
+        sql = f"SELECT *, failures = 0 AS passed FROM ({' UNION ALL '.join(f'({p})' for p in parts)})"
+        return spark.sql(sql)
+    finally:
+        for v in views.values():
+            spark.catalog.dropTempView(v)
+
+
+def model_report(name: str, df: DataFrame, rules: Rules, parents: dict[str, DataFrame] | None = None) -> DataFrame:
+    """The report of one model; ``parents`` holds the models its relationships point to."""
+    models = {name: df, **(parents or {})}
+    return quality_report(models, {name: rules}).where(F.col("model") == name)
 
 
 def key_cardinality(df: DataFrame, key: str) -> DataFrame:
