@@ -115,12 +115,12 @@ def replayed_order_items(
         F.max("day_max").over(ordered.rowsBetween(Window.unboundedPreceding, -1)).alias("mark"),
         F.min("a").over(ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("created"),
     )
-    judged = states.join(F.broadcast(marks), "a", "inner").where(
+    loaded = states.join(F.broadcast(marks), "a", "inner").where(
         (F.col("a") == F.col("created")) | (F.col("order_date") > F.col("mark"))
     )
     last = Window.partitionBy("orderitem_id").orderBy(F.col("a").desc())
     return (
-        judged.withColumn("_r", F.row_number().over(last))
+        loaded.withColumn("_r", F.row_number().over(last))
         .where("_r = 1")
         .select(*FACT_ORDER_ITEMS_COLUMNS)
     )

@@ -28,7 +28,7 @@ LATENESS_DAYS = 7
 MARK_SCHEMA = T.StructType([T.StructField("mark", T.DateType())])
 
 
-def judge_rows(orders: DataFrame, carried_mark: dt.date | None = None, lateness_days: int = LATENESS_DAYS) -> DataFrame:
+def mark_late_rows(orders: DataFrame, carried_mark: dt.date | None = None, lateness_days: int = LATENESS_DAYS) -> DataFrame:
     """Each row with ``dropped``: true when its date precedes the watermark in force before it."""
     before = exclusive_running_max(orders, "ingested_at", "order_date", "max_before")
     mark = F.col("max_before")
@@ -43,8 +43,8 @@ def judge_rows(orders: DataFrame, carried_mark: dt.date | None = None, lateness_
 
 def order_counts_with_late_cutoff(orders: DataFrame, lateness_days: int = LATENESS_DAYS) -> DataFrame:
     """The counts over one complete feed, in one pass."""
-    judged = judge_rows(orders, None, lateness_days)
-    return judged.groupBy("order_date").agg(
+    marked = mark_late_rows(orders, None, lateness_days)
+    return marked.groupBy("order_date").agg(
         F.count_distinct(F.when(~F.col("dropped"), F.col("order_id"))).alias("kept_orders"),
         F.count_if("dropped").alias("dropped_rows"),
     )
@@ -57,13 +57,13 @@ def _step(spark: SparkSession, lateness_days: int):
         if prev["mark"] is not None:
             first = prev["mark"].first()
             carried = first["mark"] if first is not None else None
-        judged = judge_rows(rows, carried, lateness_days)
-        kept = judged.where(~F.col("dropped")).select("order_date", "order_id").distinct()
+        marked = mark_late_rows(rows, carried, lateness_days)
+        kept = marked.where(~F.col("dropped")).select("order_date", "order_id").distinct()
         if prev["pairs"] is not None:
             kept = kept.join(prev["pairs"], ["order_date", "order_id"], "left_anti")
         delta = kept.groupBy("order_date").agg(F.count(F.lit(1)).alias("kept_orders"), F.lit(0).cast("bigint").alias("dropped_rows"))
         delta = delta.unionByName(
-            judged.where("dropped").groupBy("order_date").agg(
+            marked.where("dropped").groupBy("order_date").agg(
                 F.lit(0).cast("bigint").alias("kept_orders"), F.count(F.lit(1)).alias("dropped_rows")
             )
         )
