@@ -74,12 +74,24 @@ def run_feed(
     state: StreamState,
     step: BatchFn,
     checkpoint: str,
+    every: str | None = None,
+    timeout_seconds: float | None = None,
 ) -> None:
-    """Drive ``stream`` to the end of what has landed, applying ``step`` per micro-batch."""
-    query = (
+    """Apply ``step`` to each micro-batch of ``stream``.
+
+    By default the query consumes what has landed and stops (``availableNow``),
+    which suits scheduled runs. With ``every`` (for example ``"1 minute"``) it
+    keeps running on a processing-time trigger until stopped or until
+    ``timeout_seconds`` pass.
+    """
+    writer = (
         stream.writeStream.foreachBatch(lambda df, batch_id: state.apply(df, batch_id, step))
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
     )
-    query.awaitTermination()
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    query = writer.start()
+    if every and timeout_seconds is not None:
+        query.awaitTermination(timeout_seconds)
+        query.stop()
+    else:
+        query.awaitTermination()
