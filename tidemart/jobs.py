@@ -13,7 +13,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemart.functions import dates
 from tidemart.operators import history as hist
 from tidemart.operators.incremental import incremental_load
 from tidemart.operators.replay import replayed_order_items, stale_or_missing

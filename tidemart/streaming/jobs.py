@@ -15,7 +15,6 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemart.functions.columns import apply_discount
 from tidemart.operators import history as hist
 from tidemart.plans import checks, staging, star
 from tidemart.sources.raw import latest_versions
