@@ -104,3 +104,40 @@ def test_as_of_join_uses_half_open_intervals(spark):
     assert sorted((r["order_id"], r["country"]) for r in got.collect()) == [
         (10, None), (11, "A"), (12, "B"), (13, None), (14, None)
     ]
+
+
+def brute_force_event_history(rows, tracked_idx):
+    """Apply versions one by one in stamp order, as a reader of the change feed would."""
+    out = []
+    by_key: dict = {}
+    for r in sorted(set(rows), key=lambda r: (r[0], r[-1])):
+        by_key.setdefault(r[0], []).append(r)
+    for key, versions in by_key.items():
+        open_row = None
+        for v in versions:
+            values = tuple(v[i] for i in tracked_idx)
+            if open_row is None or values != tuple(open_row[i] for i in tracked_idx):
+                if open_row is not None:
+                    out.append(open_row[:-1] + (open_row[-1], v[-1]))
+                open_row = v
+        out.append(open_row[:-1] + (open_row[-1], hist.OPEN_END))
+    return out
+
+
+def test_event_time_history_equals_applying_versions_in_order(spark):
+    shoppers = spark.read.parquet(data_dir("odd") + "/shoppers.parquet").select(
+        "customer_id", "first_name", "last_name", "email", "country", "updated_at"
+    )
+    raw = [tuple(r) for r in shoppers.collect()]
+    # Made-up extra versions: several changes of one customer within a day and across days.
+    raw += [
+        (99999, "Zed", "Ox", "z@a", "Aland", ts("2021-03-01 01:00")),
+        (99999, "Zed", "Ox", "z@b", "Aland", ts("2021-03-01 02:00")),
+        (99999, "Zed", "Ox", "z@b", "Aland", ts("2021-03-01 03:00")),
+        (99999, "Zedd", "Ox", "z@b", "Aland", ts("2021-03-02 00:00")),
+        (99999, "Zedd", "Ox", "z@a", "Aland", ts("2021-03-05 00:00")),
+        (99999, "Zedd", "Ox", "z@a", None, ts("2021-03-05 00:00:01")),
+    ]
+    versions = spark.createDataFrame(raw, COLS)
+    got = hist.event_time_history(versions, "customer_id", "updated_at", ["email", "country"])
+    assert rows(got) == normalized(brute_force_event_history(raw, (3, 4)))
