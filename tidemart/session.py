@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import posixpath
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -28,12 +29,16 @@ def configure(spark: SparkSession) -> SparkSession:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and written tables.
 
-    It is read from ``spark.checkpoint.dir`` (or the context's checkpoint dir);
-    the jobs never fall back to a machine-local temporary folder.
+    It is read from ``spark.checkpoint.dir`` (or the context's checkpoint dir).
+    Only a session that runs on one machine may leave it unset and gets a
+    temporary folder; a cluster's machines would not see each other's.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
+    if not path and spark.sparkContext.master.split("[")[0] == "local":
+        path = tempfile.mkdtemp(prefix="tidemart-")
+        spark.conf.set("spark.checkpoint.dir", path)
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder "

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidemart.session import configure
 from tidemart.sources.schemas import RAW_TABLES, RawTable
 
 
@@ -103,7 +104,7 @@ class Sources:
     """
 
     def __init__(self, spark: SparkSession, folder: str, *, lookup_path: str | None = None):
-        self.spark = spark
+        self.spark = configure(spark)
         self.folder = folder
         self.lookup_path = lookup_path or table_path(folder, "country_regions")
         self._raw: dict[str, DataFrame] = {}
