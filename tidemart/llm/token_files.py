@@ -24,6 +24,7 @@ symbols      the compressed sequence, little-endian; base - 1 ends a document
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -49,10 +50,15 @@ SHARDS = (
 )
 
 
+_LOWER = bytes(range(256)).lower()
+_STOP = re.compile(rb"(?<=[a-z])([.,])(?=[ \n])")
+
+
 class ChunkEncoder:
     """Encodes texts by their blank-separated chunks and remembers the chunks.
 
-    Only for tokenizers whose tokens never span a blank and that drop blanks.
+    Only for tokenizers that lower the case, drop blanks, and never join
+    letters and punctuation in a token.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -65,7 +71,18 @@ class ChunkEncoder:
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the number of ids of each."""
-        return self.memo.gather([text.replace("\n", " ").split(" ") for text in texts])
+        return self.memo.gather([_chunks(text) for text in texts])
+
+
+def _chunks(text: str) -> list[str]:
+    """Blank-separated parts of a text, spelled so that more of them are alike.
+
+    The tokenizers ignore case and always part a full stop or comma from the
+    letter before it. A text that may name special tokens keeps its spelling.
+    """
+    if "<|" not in text:
+        text = _STOP.sub(rb" \1", text.encode().translate(_LOWER)).decode()
+    return text.replace("\n", " ").split(" ")
 
 
 @lru_cache(maxsize=1)
@@ -90,8 +107,9 @@ def compress(sequence: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray, np
             break
         first = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
         counts = np.diff(np.append(first, len(ordered)))
-        best = np.argsort(-counts, kind="stable")[:room]
-        chosen = np.sort(ordered[first[best[counts[best] >= LEAST_COUNT]]])
+        often = np.flatnonzero(counts >= LEAST_COUNT)
+        best = often[np.argsort(-counts[often], kind="stable")[:room]]
+        chosen = np.sort(ordered[first[best]])
         if not len(chosen):
             break
         # A small table rules out most positions before the exact lookup.
@@ -102,12 +120,14 @@ def compress(sequence: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray, np
         hit = chosen[rank] == pairs[at]
         at, rank = at[hit], rank[hit]
         # Of overlapping pairs, every other one is replaced, from the left.
-        runs = np.concatenate([[0], np.cumsum(np.diff(at) != 1)]) if len(at) else at
-        place = np.arange(len(at)) - np.searchsorted(runs, runs)
+        index = np.arange(len(at))
+        place = index - np.maximum.accumulate(np.where(np.diff(at, prepend=-2) != 1, index, 0))
         at, rank = at[place % 2 == 0], rank[place % 2 == 0]
         sequence = sequence.copy()
         sequence[at] = len(lengths) + rank
-        sequence = np.delete(sequence, at + 1)
+        keep = np.ones(len(sequence), bool)
+        keep[at + 1] = False
+        sequence = sequence[keep]
         new = np.stack([chosen >> kind(bits), chosen & kind((1 << bits) - 1)], axis=1).astype(np.int64)
         rules.append(new)
         lengths = np.concatenate([lengths, lengths[new].sum(axis=1)])
@@ -138,7 +158,7 @@ def expand(symbols: np.ndarray, rules: np.ndarray, lengths: np.ndarray, base: in
 
 def _packed(part: int, shard: int, start: int, doc_ids: list, sizes: list[np.ndarray], ids: list[np.ndarray], end: int) -> dict:
     n_tokens = np.concatenate(sizes) + 1
-    sequence = np.full(int(n_tokens.sum()), end, np.int64)
+    sequence = np.full(int(n_tokens.sum()), end, np.int32)
     ends = np.cumsum(n_tokens) - 1
     inner = np.ones(len(sequence), bool)
     inner[ends] = False
