@@ -34,7 +34,7 @@ GRAM = 32
 SLICE_BYTES = 4_000_000
 EDGES_PER_GROUP = 50_000
 
-OWNERS = "gram long, surroundings long, doc_id long, first int, windows int"
+OWNERS = "gram long, surroundings long, doc_id long, first int, windows int, again boolean"
 SPAN = "doc_id long, first int, last int"
 
 
@@ -86,16 +86,27 @@ def _owners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             own = owner[starts]
             covered = hashes.between(starts, stops - 1 + WINDOW)
             shape = (own - starts) * WINDOW + stops - starts
-            columns = [
-                grams[own].view(np.int64), mix(covered ^ shape.astype(np.uint64)).view(np.int64),
-                part["doc_id"].take(pa.array(doc[starts])),
-                (starts - edges[doc[starts]]).astype(np.int32), (stops - starts).astype(np.int32),
-            ]
+            surroundings = mix(covered ^ shape.astype(np.uint64))
+            doc_id, first = part["doc_id"].to_numpy(zero_copy_only=False)[doc[starts]], starts - edges[doc[starts]]
+            again = _again(surroundings, doc_id, first)
+            # Known repeats need no partner; a key of their own keeps them from piling up with frequent grams.
+            gram = np.where(again, mix(surroundings + covered + first.astype(np.uint64) * np.uint64(WINDOW) + doc_id.astype(np.uint64)), grams[own])
+            columns = gram.view(np.int64), surroundings.view(np.int64), doc_id, first.astype(np.int32), (stops - starts).astype(np.int32), again
             yield pa.RecordBatch.from_arrays(
-                [c if isinstance(c, pa.Array) else pa.array(c) for c in columns], ["gram", "surroundings", "doc_id", "first", "windows"]
+                [pa.array(c) for c in columns], ["gram", "surroundings", "doc_id", "first", "windows", "again"]
             )
 
 
+def _again(keys: np.ndarray, doc_id: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Rows whose key also occurs at an earlier place (document, offset) among them."""
+    order = np.lexsort((first, doc_id, keys))
+    fresh = np.diff(keys[order], prepend=keys[order][:1] + np.uint64(1)) != 0
+    earliest = order[np.maximum.accumulate(np.where(fresh, np.arange(len(order)), 0))]
+    out = np.zeros(len(keys), bool)
+    out[order] = (doc_id[order] != doc_id[earliest]) | (first[order] != first[earliest])
+    return out
+
+
 def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The bytes that the windows of each listed run cover, with the run's gram."""
     for batch in batches:
@@ -184,10 +195,10 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     place = F.struct("doc_id", "first")
     ordered = Window.partitionBy("gram", "surroundings").orderBy("doc_id", "first")
     all_of_gram = Window.partitionBy("gram")
-    owners = owners.withColumn("earlier", F.first(place).over(ordered) < place).withColumn(
+    owners = owners.withColumn("earlier", F.col("again") | (F.first(place).over(ordered) < place)).withColumn(
         "varied", F.min("surroundings").over(all_of_gram) < F.max("surroundings").over(all_of_gram)
     )
-    owners = stored(owners.where("earlier or varied").drop("surroundings", "varied"), "repeated-grams")
+    owners = stored(owners.where("earlier or varied").drop("surroundings", "varied", "again"), "repeated-grams")
     whole = owners.where("earlier").select("doc_id", "first", (F.col("first") + F.col("windows") - 1 + WINDOW).cast("int").alias("last"))
     edges = owners.where("not earlier")
     groups = edges.count() // EDGES_PER_GROUP + 1
