@@ -34,8 +34,13 @@ def in_blocks(rows: DataFrame, keys: list[str], node: str, size: int) -> DataFra
 
 
 def together(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Bring rows with equal ``keys`` next to each other in one partition, as ``grouped`` needs them."""
-    return rows.repartition(*keys).sortWithinPartitions(*keys)
+    """Bring rows with equal ``keys`` next to each other in one partition, as ``grouped`` needs them.
+
+    The number of partitions is fixed: comparing takes far longer than the
+    rows' size tells, so Spark must not merge small partitions.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(partitions, *keys).sortWithinPartitions(*keys)
 
 
 def grouped(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:

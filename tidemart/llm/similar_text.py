@@ -101,11 +101,13 @@ def _likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sketches = np.frombuffer(b"".join(group["sketch"].to_pylist()), np.uint8).reshape(-1, BINS)
         n = len(sketches)
         same, either = np.zeros((n, n), np.int16), np.zeros((n, n), np.int16)
-        for column in sketches.T:
-            equal = column[:, None] == column[None, :]
-            empty = equal & (column == 0)[:, None]
-            same += equal & ~empty
-            either += ~empty
+        width = max(1, min(BINS, 1_000_000 // n**2))
+        for start in range(0, BINS, width):
+            part = sketches[:, start : start + width]
+            equal = part[:, None] == part[None, :]
+            empty = (equal & (part == 0)[:, None]).sum(axis=2, dtype=np.int16)
+            same += equal.sum(axis=2, dtype=np.int16) - empty
+            either += part.shape[1] - empty
         # Four standard deviations below the threshold.
         least = SIMILARITY - 4 * np.sqrt(SIMILARITY * (1 - SIMILARITY) / np.maximum(either, 1))
         found = link_rows(same >= least * either, group["node"].to_numpy(), np.ones(n))
