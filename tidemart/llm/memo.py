@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from itertools import chain
+from collections.abc import Callable, Iterator
+from itertools import repeat
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 MOST_WORDS = 1_000_000
 
@@ -13,11 +15,13 @@ MOST_WORDS = 1_000_000
 class WordMemo:
     """Ids of the words seen so far; unseen words are encoded together by ``encode_words``.
 
+    That function returns the ids of all its words in a row, and the number of ids of each.
+
     When it holds more than ``MOST_WORDS`` words it starts anew, which bounds
     its memory and changes no result.
     """
 
-    def __init__(self, encode_words: Callable[[list[str]], list[list[int]]]):
+    def __init__(self, encode_words: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]):
         self.encode_words = encode_words
         self._forget()
 
@@ -26,21 +30,41 @@ class WordMemo:
         self.ids = np.zeros(0, np.int32)
         self.ends = np.zeros(1, np.int64)
 
-    def gather(self, texts: list[list[str]]) -> tuple[np.ndarray, np.ndarray]:
+    def gather(self, texts: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the number of ids of each; a text is its list of words."""
         if len(self.known) > MOST_WORDS:
             self._forget()
-        new = list(set(chain.from_iterable(texts)).difference(self.known))
-        if new:
-            found = self.encode_words(new)
-            sizes = np.fromiter(map(len, found), np.int64, len(found))
-            self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
-            self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.int32, int(sizes.sum()))])
+        coded = texts.flatten().dictionary_encode()
+        words = coded.dictionary.to_pylist()
+        index = np.fromiter(map(self.known.get, words, repeat(-1)), np.int64, len(words))
+        missing = np.flatnonzero(index < 0)
+        if len(missing):
+            new = [words[k] for k in missing]
+            ids, sizes = self.encode_words(new)
+            index[missing] = np.arange(len(self.known), len(self.known) + len(new))
+            self.known.update(zip(new, index[missing].tolist()))
+            self.ids = np.concatenate([self.ids, ids.astype(np.int32)])
             self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes)])
-        per_text = np.fromiter(map(len, texts), np.int64, len(texts))
-        at = np.fromiter(map(self.known.__getitem__, chain.from_iterable(texts)), np.int64, int(per_text.sum()))
-        sizes = self.ends[at + 1] - self.ends[at]
-        totals = np.concatenate([[0], np.cumsum(sizes)])
-        out = self.ids[np.repeat(self.ends[at] - totals[:-1], sizes) + np.arange(totals[-1])]
-        edges = np.concatenate([[0], np.cumsum(per_text)])
+        at = index[coded.indices.to_numpy()]
+        first = self.ends[at]
+        totals = np.concatenate([[0], np.cumsum(self.ends[at + 1] - first)])
+        out = self.ids[stretches(first, np.diff(totals))]
+        edges = np.concatenate([[0], np.cumsum(texts.value_lengths().to_numpy())])
         return out, np.diff(totals[edges])
+
+
+def stretches(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Indices of stretches of an array, one after the other."""
+    before = np.cumsum(sizes) - sizes
+    return np.repeat(starts - before, sizes) + np.arange(int(sizes.sum()))
+
+
+def by_size(batch: pa.RecordBatch, column: str, most_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Runs of whole rows with about ``most_bytes`` of text in ``column``, to bound memory."""
+    sizes = np.cumsum(pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+    start = 0
+    while start < batch.num_rows:
+        done = sizes[start - 1] if start else 0
+        stop = max(start + 1, int(np.searchsorted(sizes, done + most_bytes, "right")))
+        yield batch.slice(start, stop - start)
+        start = stop

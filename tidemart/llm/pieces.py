@@ -25,15 +25,17 @@ from itertools import batched, groupby
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from sentencepiece import sentencepiece_model_pb2 as model_pb2
 
-from tidemart.llm.memo import WordMemo
+from tidemart.llm.memo import WordMemo, by_size, stretches
 
 BLANK = "▁"
 NORMAL, BYTE = 1, 6
 UNIGRAM = 1
 GROUP_CHARS = 250_000
+SLICE_BYTES = 8_000_000
 _PRIME = np.uint64(0x9E3779B97F4A7C15 | 1)
 
 
@@ -55,7 +57,7 @@ class PieceModel:
         self.rank = {piece: k for k, (_, piece, _) in enumerate(pieces)}
         self.text = [piece for _, piece, _ in pieces]
         self.unknown = len(pieces)
-        self.ids = np.array([k for k, _, _ in pieces] + [-1])
+        self.ids = np.array([k for k, _, _ in pieces] + [model.trainer_spec.unk_id])
         worst = min((score for _, _, score in pieces), default=0.0)
         self.score = np.array([score for _, _, score in pieces] + [worst - 10])
         self.longest = max(map(len, self.text), default=1)
@@ -64,6 +66,8 @@ class PieceModel:
         self.hash = np.array([self._hash(t) for t in self.text] + [0], np.uint64)
         order = np.argsort(self.hash[:-1])
         self.keys, self.key_rank = self.hash[:-1][order], order
+        self.maybe = np.zeros(1 << 22, bool)  # rules out most substrings before the exact search
+        self.maybe[self.keys >> np.uint64(42)] = True
         self.usable = np.ones(self.unknown + 1, bool)
         self.left = np.arange(self.unknown + 1)
         self.right = np.arange(self.unknown + 1)
@@ -74,9 +78,10 @@ class PieceModel:
                 if len(parts) == 1 and last:
                     self.left[k], self.right[k] = last
         self.fits = (np.full(1 << 22, -1), np.zeros(1 << 22, bool))
-        self.id_bytes = {k: p.piece.replace(BLANK, " ").encode() for k, p in enumerate(model.pieces) if p.type == NORMAL}
-        self.id_bytes |= {k: bytes([byte]) for byte, k in self.byte_ids.items()}
-        self.unknown_id = model.trainer_spec.unk_id
+        written = [p.piece.replace(BLANK, " ").encode() if p.type == NORMAL else b"" for p in model.pieces]
+        for byte, k in self.byte_ids.items():
+            written[k] = bytes([byte])
+        self.id_bytes = np.frombuffer(b"".join(written), np.uint8), np.concatenate([[0], np.cumsum([len(w) for w in written])])
         self.memo = WordMemo(self._encode_words)
 
     def _hash(self, text: str) -> np.uint64:
@@ -153,16 +158,19 @@ class PieceModel:
             answers[to[again]] = found[again]
         return out
 
-    def viterbi(self, codes: np.ndarray) -> list[list[int]]:
-        """Best pieces (as ranks) of each row of code points; all rows have one length."""
+    def viterbi(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Best pieces of rows of code points that have one length: row, rank and start of each piece, in order."""
         n, length = codes.shape
         value = codes.astype(np.uint64) + np.uint64(1)
         matches, window = [], np.zeros((n, length), np.uint64)
         for size in range(1, min(self.longest, length) + 1):
             window = (window[:, : length - size + 1] if size > 1 else window) * _PRIME + value[:, size - 1 :]
-            at = np.minimum(np.searchsorted(self.keys, window), len(self.keys) - 1)
-            rank = np.where(self.keys[at] == window, self.key_rank[at], -1)
-            rank[(rank >= 0) & ((self.size[rank] != size) | ~self.usable[rank])] = -1
+            rank = np.full(window.shape, -1)
+            some = np.nonzero(self.maybe[window >> np.uint64(42)])
+            wanted = window[some]
+            at = np.minimum(np.searchsorted(self.keys, wanted), len(self.keys) - 1)
+            found = self.key_rank[at]
+            rank[some] = np.where((self.keys[at] == wanted) & (self.size[found] == size) & self.usable[found], found, -1)
             matches.append(np.where(rank < 0, self.unknown, rank) if size == 1 else rank)
         last = np.full((n, length + 1), -1)
         total = np.zeros((n, length + 1)) if self.unigram else None
@@ -184,61 +192,71 @@ class PieceModel:
                 open_rows = np.delete(open_rows, some)
                 if not len(open_rows):
                     break
-        out, at = [[] for _ in range(n)], np.full(n, length)
-        rows = np.arange(n)
-        columns = []
+        at, rows, steps = np.full(n, length), np.arange(n), []
         while len(rows):
             piece = last[rows, at[rows]]
-            columns.append((rows, piece))
             at[rows] -= self.size[piece]
+            steps.append((rows, piece, at[rows]))
             rows = rows[at[rows] > 0]
-        for rows, piece in reversed(columns):
-            for row, p in zip(rows.tolist(), piece.tolist()):
-                out[row].append(p)
-        return out
-
-    def _encode_words(self, words: list[str]) -> list[list[int]]:
-        found: dict[str, list[int]] = {}
-        for length, group in groupby(sorted(words, key=len), len):
-            for same in batched(group, max(1, GROUP_CHARS // length)):
-                codes = np.frombuffer("".join(same).encode("utf-32-le"), np.uint32).reshape(len(same), length)
-                found.update(zip(same, map(self._to_ids, same, self.viterbi(codes))))
-        return [found[word] for word in words]
-
-    def _to_ids(self, word: str, ranks: list[int]) -> list[int]:
-        ids, at = [], 0
-        for rank in ranks:
-            if rank < self.unknown:
-                ids.append(int(self.ids[rank]))
-            elif self.byte_ids:
-                ids += [self.byte_ids[b] for b in word[at].encode()]
-            else:
-                ids.append(self.unknown_id)
-            at += int(self.size[rank])
-        return ids
-
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Piece ids of all texts in a row, and the number of ids of each."""
-        return self.memo.gather([self._words(text) for text in texts])
-
-    def _words(self, text: str) -> list[str]:
-        if not text:
-            return []
-        text = (BLANK if self.dummy_prefix else "") + text.replace(" ", BLANK)
-        first, *rest = text.split(BLANK)
-        words, blanks = [first] if first else [], BLANK
-        for part in rest:
-            if part:
-                words.append(blanks + part)
-                blanks = BLANK
-            else:
-                blanks += BLANK
-        return words + [blanks[1:]] * (len(blanks) > 1)
-
-    def decode(self, ids: list[int]) -> str:
-        """The text of piece ids, without the blank that encoding puts first."""
-        text = b"".join(map(self.id_bytes.get, ids)).decode("utf-8", "replace")
-        return text[1:] if self.dummy_prefix and text.startswith(" ") else text
+        rows, piece, start = (np.concatenate(column[::-1]) for column in zip(*steps))
+        order = np.argsort(rows, kind="stable")
+        return rows[order], piece[order], start[order]
+
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words in a row and the number of ids of each. Words are taken by length and put back in order."""
+        lengths = np.fromiter(map(len, words), np.int64, len(words))
+        order = np.argsort(lengths, kind="stable")
+        ids, sizes = [np.zeros(0, np.int64)], [np.zeros(int((lengths == 0).sum()), np.int64)]
+        for length, group in groupby(order[len(sizes[0]) :].tolist(), lengths.__getitem__):
+            for same in batched(group, max(1, GROUP_CHARS // int(length))):
+                codes = np.frombuffer("".join(words[k] for k in same).encode("utf-32-le"), np.uint32).reshape(len(same), -1)
+                found, counts = self._to_ids(codes, *self.viterbi(codes))
+                ids.append(found)
+                sizes.append(counts)
+        ids, sizes, back = np.concatenate(ids), np.concatenate(sizes), np.argsort(order)
+        return ids[stretches((np.cumsum(sizes) - sizes)[back], sizes[back])], sizes[back]
+
+    def _to_ids(self, codes: np.ndarray, rows: np.ndarray, ranks: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Piece ids and their number in each row; characters without a piece become their bytes, if the model has them."""
+        ids, unknown = self.ids[ranks], np.flatnonzero(ranks == self.unknown)
+        if len(unknown) and self.byte_ids:
+            characters = codes[rows[unknown], starts[unknown]]
+            data = np.frombuffer(characters.astype("<u4").tobytes().decode("utf-32-le").encode(), np.uint8)
+            sizes = np.ones(len(ids), np.int64)
+            sizes[unknown] += (characters[:, None] >= np.array([0x80, 0x800, 0x10000])).sum(axis=1)
+            first = np.cumsum(sizes) - sizes
+            ids, rows = np.repeat(ids, sizes), np.repeat(rows, sizes)
+            ids[stretches(first[unknown], sizes[unknown])] = np.array([self.byte_ids[b] for b in range(256)])[data]
+        return ids, np.bincount(rows, minlength=len(codes))
+
+    def encode(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+        """Piece ids of all texts in a row, and the number of ids of each; null counts as empty."""
+        texts = pc.fill_null(texts, "")
+        filled = pc.not_equal(texts, "")
+        border = next(c for c in map(chr, range(0xF0000, 0x110000)) if not pc.any(pc.match_substring(texts, c)).as_py())
+        texts = pc.replace_substring(texts, " ", BLANK)
+        if self.dummy_prefix:
+            texts = pc.if_else(filled, pc.binary_join_element_wise(BLANK, texts, ""), texts)
+        texts = pc.replace_substring(texts, BLANK, border + BLANK)
+        within = BLANK + border + BLANK  # blanks in a row stay together
+        while pc.any(pc.match_substring(texts, within)).as_py():
+            texts = pc.replace_substring(texts, within, BLANK * 2)
+        return self.memo.gather(pc.split_pattern(texts, border))
+
+    def decode(self, rows: pa.ListArray) -> pa.StringArray:
+        """The texts of lists of piece ids, without the blank that encoding puts first; null counts as empty."""
+        ids = rows.flatten().to_numpy(zero_copy_only=False)
+        data, starts = self.id_bytes
+        sizes = np.diff(starts)[ids]
+        totals = np.concatenate([[0], np.cumsum(sizes)])
+        edges = np.concatenate([[0], np.cumsum(pc.fill_null(rows.value_lengths(), 0).to_numpy())])
+        buffers = [None, pa.py_buffer(totals[edges].astype(np.int32)), pa.py_buffer(data[stretches(starts[ids], sizes)])]
+        texts = pa.Array.from_buffers(pa.binary(), len(rows), buffers)
+        try:
+            texts = texts.cast(pa.string())
+        except pa.ArrowInvalid:  # lists that no text encodes to
+            texts = pa.array([text.decode("utf-8", "replace") for text in texts.to_pylist()], pa.string())
+        return pc.replace_substring_regex(texts, r"\A ", "", max_replacements=1) if self.dummy_prefix else texts
 
 
 @lru_cache(maxsize=1)
@@ -247,15 +265,14 @@ def _model(model_bytes: bytes) -> PieceModel:
 
 
 def _mapped(docs: DataFrame, column: str, model_bytes: bytes, output: tuple[str, str], convert) -> DataFrame:
-    """doc_id, one column and what it converts to, a few hundred rows at a time."""
+    """doc_id, one column and what it converts to."""
     shared = docs.sparkSession.sparkContext.broadcast(model_bytes)
     schema = ", ".join(f"{name} {docs.schema[name].dataType.simpleString()}" for name in ("doc_id", column))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = _model(shared.value)
         for batch in batches:
-            for k in range(0, batch.num_rows, 500):
-                part = batch.slice(k, 500)
+            for part in by_size(batch, "text", SLICE_BYTES) if column == "text" else [batch]:
                 columns = [part["doc_id"], part[column], convert(model, part[column])]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", column, output[0]])
 
@@ -266,7 +283,7 @@ def encode(docs: DataFrame, model_bytes: bytes) -> DataFrame:
     """doc_id and piece_ids of each text; a null or empty text has no pieces."""
 
     def convert(model: PieceModel, texts: pa.Array) -> pa.Array:
-        ids, counts = model.encode([text or "" for text in texts.to_pylist()])
+        ids, counts = model.encode(texts)
         return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(counts)]).astype(np.int32), ids)
 
     return _mapped(docs, "text", model_bytes, ("piece_ids", "array<int>"), convert).drop("text")
@@ -274,8 +291,4 @@ def encode(docs: DataFrame, model_bytes: bytes) -> DataFrame:
 
 def decode(encoded: DataFrame, model_bytes: bytes) -> DataFrame:
     """Adds the text of each row of piece_ids to doc_id and piece_ids; null and empty lists give an empty text."""
-
-    def convert(model: PieceModel, rows: pa.Array) -> pa.Array:
-        return pa.array([model.decode(ids or []) for ids in rows.to_pylist()], pa.string())
-
-    return _mapped(encoded, "piece_ids", model_bytes, ("text", "string"), convert)
+    return _mapped(encoded, "piece_ids", model_bytes, ("text", "string"), PieceModel.decode)

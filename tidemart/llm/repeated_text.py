@@ -21,10 +21,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemart.llm.memo import by_size
 from tidemart.llm.pairs import grouped, together
 from tidemart.llm.shingles import ByteHashes, mix
 from tidemart.llm.tables import stored
@@ -56,20 +56,9 @@ def _joined(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(b"".join(texts), np.uint8), edges
 
 
-def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Runs of whole rows of about SLICE_BYTES of text, to bound memory."""
-    sizes = np.cumsum(pc.binary_length(batch["text"]).to_numpy(zero_copy_only=False))
-    start = 0
-    while start < batch.num_rows:
-        done = sizes[start - 1] if start else 0
-        stop = max(start + 1, int(np.searchsorted(sizes, done + SLICE_BYTES, "right")))
-        yield batch.slice(start, stop - start)
-        start = stop
-
-
 def _owners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in _slices(batch):
+        for part in by_size(batch, "text", SLICE_BYTES):
             data, edges = _joined(part["text"].cast(pa.binary()).to_pylist())
             if len(data) < WINDOW:
                 continue

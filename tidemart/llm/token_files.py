@@ -24,22 +24,24 @@ symbols      the compressed sequence, little-endian; base - 1 ends a document
 from __future__ import annotations
 
 import os
-import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tidemart.llm.memo import WordMemo
+from tidemart.llm.memo import WordMemo, by_size, stretches
 
 SHARD_IDS = 4_000_000
+SLICE_BYTES = 8_000_000
 ROUNDS = 6
 RULES_PER_ROUND = 2_000
 LEAST_COUNT = 16
@@ -50,10 +52,6 @@ SHARDS = (
 )
 
 
-_LOWER = bytes(range(256)).lower()
-_STOP = re.compile(rb"(?<=[a-z])([.,])(?=[ \n])")
-
-
 class ChunkEncoder:
     """Encodes texts by their blank-separated chunks and remembers the chunks.
 
@@ -67,22 +65,20 @@ class ChunkEncoder:
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.size = self.tokenizer.get_vocab_size(with_added_tokens=True)
-        self.memo = WordMemo(lambda chunks: [e.ids for e in self.tokenizer.encode_batch_fast(chunks, add_special_tokens=False)])
-
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts in a row, and the number of ids of each."""
-        return self.memo.gather([_chunks(text) for text in texts])
+        self.memo = WordMemo(self._encode_chunks)
 
+    def _encode_chunks(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(chunks, add_special_tokens=False)]
+        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        return np.fromiter(chain.from_iterable(found), np.int32, int(sizes.sum())), sizes
 
-def _chunks(text: str) -> list[str]:
-    """Blank-separated parts of a text, spelled so that more of them are alike.
-
-    The tokenizers ignore case and always part a full stop or comma from the
-    letter before it. A text that may name special tokens keeps its spelling.
-    """
-    if "<|" not in text:
-        text = _STOP.sub(rb" \1", text.encode().translate(_LOWER)).decode()
-    return text.replace("\n", " ").split(" ")
+    def encode(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and the number of ids of each; null counts as empty."""
+        texts = pc.fill_null(texts, "")
+        # In lower case and without the comma or full stop more chunks are alike. A text that may name special tokens keeps its spelling.
+        alike = pc.replace_substring_regex(pc.ascii_lower(texts), r"([a-z])([.,]) ", r"\1 \2 ")
+        texts = pc.if_else(pc.match_substring(texts, "<|"), texts, alike)
+        return self.memo.gather(pc.split_pattern(pc.replace_substring(texts, "\n", " "), " "))
 
 
 @lru_cache(maxsize=1)
@@ -151,9 +147,7 @@ def expand(symbols: np.ndarray, rules: np.ndarray, lengths: np.ndarray, base: in
         to = starts[base + k]
         flat[to : to + size[a]] = flat[starts[a] : starts[a] + size[a]]
         flat[to + size[a] : to + size[a] + size[b]] = flat[starts[b] : starts[b] + size[b]]
-    sizes = size[symbols]
-    before = np.cumsum(sizes) - sizes
-    return flat[np.repeat(starts[symbols] - before, sizes) + np.arange(int(sizes.sum()))]
+    return flat[stretches(starts[symbols], size[symbols])]
 
 
 def _packed(part: int, shard: int, start: int, doc_ids: list, sizes: list[np.ndarray], ids: list[np.ndarray], end: int) -> dict:
@@ -197,9 +191,8 @@ def write(docs: DataFrame, tokenizer_json: str, folder: str, shard_ids: int = SH
             return pa.RecordBatch.from_pylist([row], schema)
 
         for batch in batches:
-            for k in range(0, batch.num_rows, 500):
-                piece = batch.slice(k, 500)
-                found, counts = encoder.encode([text or "" for text in piece["text"].to_pylist()])
+            for piece in by_size(batch, "text", SLICE_BYTES):
+                found, counts = encoder.encode(piece["text"])
                 doc_ids += piece["doc_id"].to_pylist()
                 ids.append(found)
                 sizes.append(counts)
