@@ -49,7 +49,7 @@ def write(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:00Z") ->
     A null html is an empty payload. A page without an id is written without
     sharing its payload; a page without an url has no target line. Line breaks in an url are escaped.
     """
-    later = revisits(pages)
+    later = stored(revisits(pages), "revisits")  # if it turns out small, the pages need no shuffle
     pages = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"))
     pages = pages.withColumn("digest", F.sha2("html", 256)).join(later, ["page_id", "digest"], "left")
     full = F.col("refers_to").isNull()
