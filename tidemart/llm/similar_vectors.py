@@ -27,6 +27,7 @@ from tidemart.llm.tables import stored
 LEAST_COSINE = 0.98
 SUBSPACES = 8
 BLOCK_ROWS = 1_500
+PAIRS_AT_ONCE = 50_000
 _SLACK = 1e-9
 CELLS = "node long, copies long, embedding array<double>, label long, size int, part int, x int, y int, home_x int, home_y int"
 
@@ -80,27 +81,42 @@ def _cells(cosine: float):
 _KEYS = ["label", "size", "part", "x", "y"]
 
 
+def _belongs_here(group: pa.Table, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Whether pairs count in this group: it is the larger of their home cells, and the meeting of their chunks."""
+    here = np.ones(len(a), bool)
+    for axis in "x", "y":
+        home = group[f"home_{axis}"].to_numpy()
+        here &= np.maximum(home[a], home[b]) == group[axis][0].as_py()
+    if group["low"][0] != group["high"][0]:
+        chunk = group["chunk"].to_numpy()
+        here &= chunk[a] != chunk[b]
+    return here
+
+
 def _links(cosine: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in grouped(batches, [*_KEYS, "low", "high"]):
             size, part = group["size"][0].as_py(), group["part"][0].as_py()
             vectors = np.array(group["embedding"].to_pylist(), np.float64)
             rotated = _rotated(vectors)
-            found = np.ones((len(vectors), len(vectors)), bool)
-            for axis in "x", "y":  # a pair belongs to the larger of its two home cells
-                home = group[f"home_{axis}"].to_numpy()
-                found &= np.maximum(home[:, None], home[None, :]) == group[axis][0].as_py()
-            if group["low"][0] != group["high"][0]:
-                chunk = group["chunk"].to_numpy()
-                found &= chunk[:, None] != chunk[None, :]
-            for k, of_part in enumerate(_parts(size)[: part + 1]):
-                own = rotated[:, of_part]
-                squares = (own**2).sum(axis=1)
-                near = squares[:, None] + squares[None, :] - 2 * own @ own.T <= _budget(of_part, size, cosine)
-                # Earlier subspaces count only if their grid, too, brings the pair together; being in range implies it.
-                found &= near if k == part else ~near
-            norms = np.linalg.norm(vectors, axis=1)
-            found &= vectors @ vectors.T / (norms[:, None] * norms[None, :]) >= cosine
+            found = np.zeros((len(vectors), len(vectors)), bool)
+            own, budget = rotated[:, _parts(size)[part]], _budget(_parts(size)[part], size, cosine)
+            squares = (own**2).sum(axis=1)
+            distance = own @ own.T
+            distance *= -2
+            distance += squares[:, None]
+            distance += squares[None, :]
+            left, right = np.nonzero(np.triu(distance <= budget, 1))
+            for k in range(0, len(left), PAIRS_AT_ONCE):
+                a, b = left[k : k + PAIRS_AT_ONCE], right[k : k + PAIRS_AT_ONCE]
+                keep = _belongs_here(group, a, b)
+                for earlier in _parts(size)[:part]:
+                    gap = ((rotated[a][:, earlier] - rotated[b][:, earlier]) ** 2).sum(axis=1)
+                    keep &= gap > _budget(earlier, size, cosine)
+                a, b = a[keep], b[keep]
+                norms = np.linalg.norm(vectors[a], axis=1) * np.linalg.norm(vectors[b], axis=1)
+                keep = (vectors[a] * vectors[b]).sum(axis=1) / norms >= cosine
+                found[a[keep], b[keep]] = found[b[keep], a[keep]] = True
             out = link_rows(found, group["node"].to_numpy(), group["copies"].to_numpy())
             if out:
                 yield out
