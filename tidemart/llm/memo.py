@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-MOST_WORDS = 1_000_000
+MOST_WORDS = 600_000
 
 
 class WordMemo:
@@ -17,38 +17,36 @@ class WordMemo:
 
     That function returns the ids of all its words in a row, and the number of ids of each.
 
-    When it holds more than ``MOST_WORDS`` words it starts anew, which bounds
-    its memory and changes no result.
+    Once it holds ``MOST_WORDS`` words it learns no more: the frequent ones are
+    in by then. This bounds its memory and changes no result.
     """
 
     def __init__(self, encode_words: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]):
         self.encode_words = encode_words
-        self._forget()
-
-    def _forget(self) -> None:
         self.known: dict[str, int] = {}
         self.ids = np.zeros(0, np.int32)
         self.ends = np.zeros(1, np.int64)
 
     def gather(self, texts: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the number of ids of each; a text is its list of words."""
-        if len(self.known) > MOST_WORDS:
-            self._forget()
         coded = texts.flatten().dictionary_encode()
         words = coded.dictionary.to_pylist()
+        all_ids, all_ends = self.ids, self.ends
         index = np.fromiter(map(self.known.get, words, repeat(-1)), np.int64, len(words))
         missing = np.flatnonzero(index < 0)
         if len(missing):
             new = [words[k] for k in missing]
             ids, sizes = self.encode_words(new)
             index[missing] = np.arange(len(self.known), len(self.known) + len(new))
-            self.known.update(zip(new, index[missing].tolist()))
-            self.ids = np.concatenate([self.ids, ids.astype(np.int32)])
-            self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes)])
+            all_ids = np.concatenate([self.ids, ids.astype(np.int32)])
+            all_ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes)])
+            if len(self.known) < MOST_WORDS:
+                self.known.update(zip(new, index[missing].tolist()))
+                self.ids, self.ends = all_ids, all_ends
         at = index[coded.indices.to_numpy()]
-        first = self.ends[at]
-        totals = np.concatenate([[0], np.cumsum(self.ends[at + 1] - first)])
-        out = self.ids[stretches(first, np.diff(totals))]
+        first = all_ends[at]
+        totals = np.concatenate([[0], np.cumsum(all_ends[at + 1] - first)])
+        out = all_ids[stretches(first, np.diff(totals))]
         edges = np.concatenate([[0], np.cumsum(texts.value_lengths().to_numpy())])
         return out, np.diff(totals[edges])
 

@@ -34,8 +34,8 @@ from tidemart.llm.memo import WordMemo, by_size, stretches
 BLANK = "▁"
 NORMAL, BYTE = 1, 6
 UNIGRAM = 1
-GROUP_CHARS = 250_000
-SLICE_BYTES = 8_000_000
+GROUP_CHARS = 100_000
+SLICE_BYTES = 2_000_000
 _PRIME = np.uint64(0x9E3779B97F4A7C15 | 1)
 
 
