@@ -41,7 +41,7 @@ from pyspark.sql.types import StructType
 from tidemart.llm.memo import WordMemo, by_size, stretches
 
 SHARD_IDS = 4_000_000
-SLICE_BYTES = 8_000_000
+SLICE_BYTES = 4_000_000
 ROUNDS = 6
 RULES_PER_ROUND = 2_000
 LEAST_COUNT = 16
@@ -108,11 +108,12 @@ def compress(sequence: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray, np
         chosen = np.sort(ordered[first[best]])
         if not len(chosen):
             break
-        # A small table rules out most positions before the exact lookup.
-        maybe = np.zeros(1 << 20, bool)
-        maybe[_slot(chosen)] = True
-        at = np.flatnonzero(maybe[_slot(pairs)] & ~barred)
-        rank = np.minimum(np.searchsorted(chosen, pairs[at]), len(chosen) - 1)
+        # A table by hash finds the rule of a pair; of chosen pairs that share a slot, one waits for the next round.
+        table = np.full(1 << 20, -1, np.int32)
+        table[_slot(chosen)] = np.arange(len(chosen))
+        rank = table[_slot(pairs)]
+        at = np.flatnonzero((rank >= 0) & ~barred)
+        rank = rank[at]
         hit = chosen[rank] == pairs[at]
         at, rank = at[hit], rank[hit]
         # Of overlapping pairs, every other one is replaced, from the left.
