@@ -47,7 +47,7 @@ def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def encoded_documents(docs: DataFrame) -> DataFrame:
     """doc_id, n_pieces, piece_ids and the SHA-256 of the decoded text."""
     model = tokenizer_file("piece_bpe_32k.model").read_bytes()
-    return pieces.decode(pieces.encode(docs, model), model).select(
+    return pieces.round_trip(docs, model).select(
         "doc_id", F.size("piece_ids").cast("long").alias("n_pieces"), "piece_ids", F.sha2("text", 256).alias("decoded_sha256")
     )
 

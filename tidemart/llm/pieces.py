@@ -264,31 +264,40 @@ def _model(model_bytes: bytes) -> PieceModel:
     return PieceModel(model_bytes)
 
 
-def _mapped(docs: DataFrame, column: str, model_bytes: bytes, output: tuple[str, str], convert) -> DataFrame:
-    """doc_id, one column and what it converts to."""
+def _mapped(docs: DataFrame, column: str, model_bytes: bytes, outputs: dict[str, str], convert) -> DataFrame:
+    """doc_id and what ``convert`` makes of a column: one array for each of ``outputs``."""
     shared = docs.sparkSession.sparkContext.broadcast(model_bytes)
-    schema = ", ".join(f"{name} {docs.schema[name].dataType.simpleString()}" for name in ("doc_id", column))
+    schema = ", ".join(f"{k} {v}" for k, v in ({"doc_id": docs.schema["doc_id"].dataType.simpleString()} | outputs).items())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = _model(shared.value)
         for batch in batches:
             for part in by_size(batch, "text", SLICE_BYTES) if column == "text" else [batch]:
-                columns = [part["doc_id"], part[column], convert(model, part[column])]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", column, output[0]])
+                yield pa.RecordBatch.from_arrays([part["doc_id"], *convert(model, part[column])], ["doc_id", *outputs])
 
-    return docs.select("doc_id", column).mapInArrow(run, f"{schema}, {' '.join(output)}")
+    return docs.select("doc_id", column).mapInArrow(run, schema)
+
+
+def _ids(model: PieceModel, texts: pa.StringArray) -> pa.ListArray:
+    ids, counts = model.encode(texts)
+    return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(counts)]).astype(np.int32), ids)
 
 
 def encode(docs: DataFrame, model_bytes: bytes) -> DataFrame:
     """doc_id and piece_ids of each text; a null or empty text has no pieces."""
+    return _mapped(docs, "text", model_bytes, {"piece_ids": "array<int>"}, lambda model, texts: [_ids(model, texts)])
+
 
-    def convert(model: PieceModel, texts: pa.Array) -> pa.Array:
-        ids, counts = model.encode(texts)
-        return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(counts)]).astype(np.int32), ids)
+def decode(encoded: DataFrame, model_bytes: bytes) -> DataFrame:
+    """doc_id and the text of each row of piece_ids; null and empty lists give an empty text."""
+    return _mapped(encoded, "piece_ids", model_bytes, {"text": "string"}, lambda model, rows: [model.decode(rows)])
 
-    return _mapped(docs, "text", model_bytes, ("piece_ids", "array<int>"), convert).drop("text")
 
+def round_trip(docs: DataFrame, model_bytes: bytes) -> DataFrame:
+    """doc_id, piece_ids and the text decoded from them, in one pass."""
 
-def decode(encoded: DataFrame, model_bytes: bytes) -> DataFrame:
-    """Adds the text of each row of piece_ids to doc_id and piece_ids; null and empty lists give an empty text."""
-    return _mapped(encoded, "piece_ids", model_bytes, ("text", "string"), PieceModel.decode)
+    def convert(model: PieceModel, texts: pa.StringArray) -> list[pa.Array]:
+        ids = _ids(model, texts)
+        return [ids, model.decode(ids)]
+
+    return _mapped(docs, "text", model_bytes, {"piece_ids": "array<int>", "text": "string"}, convert)
