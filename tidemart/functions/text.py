@@ -12,5 +12,9 @@ def strip_space(c: Column) -> Column:
 
 
 def loose_key(c: Column) -> Column:
-    """Surrounding white space removed and letters lower-cased."""
-    return F.lower(strip_space(c))
+    """Surrounding white space removed and each letter replaced by its own lower-case letter.
+
+    ``lower`` alone would look at a capital sigma's neighbours and turn a dotted
+    capital i into two characters.
+    """
+    return F.lower(F.translate(strip_space(c), "\u0130\u03a3", "i\u03c3"))

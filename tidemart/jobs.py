@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemart.operators import history as hist
-from tidemart.operators.incremental import incremental_load
+from tidemart.operators.incremental import high_water_filter, merge_upsert
+from tidemart.operators.quality import key_cardinality as count_per_key
 from tidemart.operators.replay import replayed_order_items, stale_or_missing
 from tidemart.plans import build, checks, reports
 from tidemart.plans.models import RUN_DATE, Warehouse
@@ -27,6 +28,7 @@ SHOPPER_COLUMNS = ["customer_id", "first_name", "last_name", "email", "country"]
 EMAIL_AND_COUNTRY = ["email", "country"]
 ALL_SHOPPER_FIELDS = ["first_name", "last_name", "email", "country"]
 FIRST_LOAD_BEFORE = "2022-01-01 00:00:00"
+SALES_MODELS = ("fct_order_items", "dim_product", "dim_customer")
 REPLAY_FIRST_RUN = dt.date(2016, 1, 1)
 REPLAY_LAST_RUN = dt.date(2026, 1, 1)
 
@@ -40,6 +42,19 @@ def _store(spark: SparkSession, job: str) -> TableStore:
     return TableStore(spark, new_run_dir(spark, job))
 
 
+def stored_warehouse(spark: SparkSession, sf_dir: str, *models: str) -> Warehouse:
+    """A warehouse that writes ``models`` once and reads the written tables from then on.
+
+    Joins of stored tables start with a shuffle on both sides, which lets Spark
+    split the partition of a best-selling product or a reseller account.
+    """
+    w, store = warehouse(spark, sf_dir), _store(spark, "star")
+    for name in models:
+        store.write(name, w.model(name))
+        w.use(name, store.read(name))
+    return w
+
+
 # ---- sources and base layer -------------------------------------------------
 
 def ingest_raw_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -146,7 +161,7 @@ def bridge_campaign_subcategory(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def fct_order_items(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return warehouse(spark, sf_dir).fct_order_items
+    return stored_warehouse(spark, sf_dir, "fct_order_items").fct_order_items
 
 
 def fct_returns(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -182,7 +197,7 @@ def build_marts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def present_sales_overview(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return warehouse(spark, sf_dir).present_sales_overview
+    return stored_warehouse(spark, sf_dir, *SALES_MODELS).present_sales_overview
 
 
 def present_customer_360(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -198,11 +213,11 @@ def present_campaign_effectiveness(spark: SparkSession, sf_dir: str) -> DataFram
 
 
 def present_campaign_subcategory_performance(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return warehouse(spark, sf_dir).present_campaign_subcategory_performance
+    return stored_warehouse(spark, sf_dir, "fct_order_items", "dim_product").present_campaign_subcategory_performance
 
 
 def mart_revenue_reconciliation(spark: SparkSession, sf_dir: str) -> DataFrame:
-    w = warehouse(spark, sf_dir)
+    w = stored_warehouse(spark, sf_dir, *SALES_MODELS)
     return reports.mart_revenue_reconciliation(
         w.fct_order_items, w.present_sales_overview, w.present_customer_360, w.present_product_performance,
         w.dim_customer, w.dim_product,
@@ -234,7 +249,7 @@ def days_to_return_histogram(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def rating_summary_by_category(spark: SparkSession, sf_dir: str) -> DataFrame:
-    w = warehouse(spark, sf_dir)
+    w = stored_warehouse(spark, sf_dir, "fct_ratings", "dim_product")
     return reports.rating_summary_by_category(w.fct_ratings, w.dim_product)
 
 
@@ -243,7 +258,8 @@ def customer_cohort_retention(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def weekend_vs_weekday_sales(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return reports.weekend_vs_weekday_sales(warehouse(spark, sf_dir).present_sales_overview)
+    w = warehouse(spark, sf_dir)
+    return reports.weekend_vs_weekday_sales(w.fct_order_items, w.dim_date)
 
 
 def campaign_offer_week_sales(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -252,7 +268,23 @@ def campaign_offer_week_sales(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def revenue_by_month_region_category(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return reports.revenue_by_month_region_category(warehouse(spark, sf_dir).present_sales_overview)
+    return reports.revenue_by_month_region_category(stored_warehouse(spark, sf_dir, *SALES_MODELS).present_sales_overview)
+
+
+def sales_by_dimension(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Sales per year, quarter, customer sub-region, payment method and campaign."""
+    overview = stored_warehouse(spark, sf_dir, *SALES_MODELS).present_sales_overview
+    return reports.sales_by_dimension(overview, ["year", "quarter_name", "sub_region", "payment_method", "campaign_name"])
+
+
+def products_bought_together(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The five products most often on the same orders as each product."""
+    return reports.products_bought_together(warehouse(spark, sf_dir).prep_orderitems)
+
+
+def key_cardinality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Line items per order and product, the pair of keys that returns name."""
+    return count_per_key(warehouse(spark, sf_dir).prep_orderitems, "order_id", "product_id")
 
 
 def returns_reconciliation(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -338,8 +370,9 @@ def _two_run_load(spark: SparkSession, sf_dir: str, fact: str, date_col: str, ke
     store = _store(spark, f"incremental_{fact}")
     first = Warehouse(sources.restricted(FIRST_LOAD_BEFORE), RUN_DATE).model(fact)
     v1 = store.write(fact, first)
-    fresh = Warehouse(sources, RUN_DATE).model(fact)
-    v2 = store.write(fact, incremental_load(store.read(fact, v1), fresh, date_col, key))
+    target = store.read(fact, v1)
+    store.write("batch", high_water_filter(Warehouse(sources, RUN_DATE).model(fact), target, date_col))
+    v2 = store.write(fact, merge_upsert(target, store.read("batch"), key))
     return store.read(fact, v2)
 
 

@@ -262,21 +262,21 @@ def _s(text: str) -> str:
 def model_report_sql(name: str, view: str, rules: Rules, view_of) -> str:
     """SQL for the failures of every rule of one model, reading it at most twice.
 
-    Pass one is a single aggregation over the model joined (left) to the
-    distinct keys of each parent, counting NULLs and orphan keys per column.
+    Pass one is a single aggregation that counts NULLs. Each relationship counts
+    the model's rows per key first and then looks for the few distinct keys in
+    the parent, so no join meets every row or a frequent key.
     Pass two explodes the unique and accepted-value columns into
     (check, column, value) rows and groups them once, counting repeated values
     and distinct unaccepted values. ``view_of(model_name)`` names a parent's view.
     """
     parts = []
-    counts, labels, joins = [], [], []
-    for i, (col, parent, pcol) in enumerate(rules.relationships):
-        joins.append(
-            f"LEFT JOIN (SELECT DISTINCT {_q(pcol)} AS _k FROM {view_of(parent)} WHERE {_q(pcol)} IS NOT NULL) p{i} "
-            f"ON t.{_q(col)} = p{i}._k"
+    counts, labels = [], []
+    for col, parent, pcol in rules.relationships:
+        parts.append(
+            f"SELECT {_s(name)} AS model, {_s(col)} AS column_name, 'relationships' AS check, coalesce(sum(n), 0) AS failures "
+            f"FROM (SELECT {_q(col)} AS k, count(*) AS n FROM {view} WHERE {_q(col)} IS NOT NULL GROUP BY {_q(col)}) c "
+            f"LEFT ANTI JOIN {view_of(parent)} p ON c.k = p.{_q(pcol)}"
         )
-        counts.append(f"count_if(t.{_q(col)} IS NOT NULL AND p{i}._k IS NULL)")
-        labels.append((col, "relationships"))
     for c in rules.not_null:
         counts.append(f"count_if(t.{_q(c)} IS NULL)")
         labels.append((c, "not_null"))
@@ -285,7 +285,7 @@ def model_report_sql(name: str, view: str, rules: Rules, view_of) -> str:
         stack = ", ".join(f"{_s(c)}, {_s(k)}, CAST(n{i} AS BIGINT)" for i, (c, k) in enumerate(labels))
         parts.append(
             f"SELECT {_s(name)} AS model, stack({len(labels)}, {stack}) AS (column_name, check, failures) "
-            f"FROM (SELECT {aggs} FROM {view} t {' '.join(joins)})"
+            f"FROM (SELECT {aggs} FROM {view} t)"
         )
     valued = [
         f"CASE WHEN {_q(c)} IS NOT NULL THEN named_struct('k', 'unique', 'c', {_s(c)}, 'v', CAST({_q(c)} AS STRING)) END"
@@ -346,6 +346,6 @@ def model_report(name: str, df: DataFrame, rules: Rules, parents: dict[str, Data
     return quality_report(models, {name: rules}).where(F.col("model") == name)
 
 
-def key_cardinality(df: DataFrame, key: str) -> DataFrame:
-    """Rows per key value, to see fan-out before a table is flattened."""
-    return df.groupBy(key).agg(F.count(F.lit(1)).alias("rows"))
+def key_cardinality(df: DataFrame, *key: str) -> DataFrame:
+    """Rows per key, of one or more columns, to see fan-out before a table is joined. NULL is a value of its own."""
+    return df.groupBy(*key).agg(F.count(F.lit(1)).alias("rows"))

@@ -110,13 +110,16 @@ def replayed_order_items(
     # One row per run day of the schedule, so the window and the broadcast are bounded.
     by_day = states.groupBy("a").agg(F.max("order_date").alias("day_max"))
     ordered = Window.orderBy("a")
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # A first run without any date leaves the target's greatest date NULL, and nothing is later than that.
     marks = by_day.select(
         "a",
         F.max("day_max").over(ordered.rowsBetween(Window.unboundedPreceding, -1)).alias("mark"),
-        F.min("a").over(ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("created"),
+        F.min("a").over(whole).alias("created"),
+        F.first("day_max").over(whole).alias("first_mark"),
     )
     loaded = states.join(F.broadcast(marks), "a", "inner").where(
-        (F.col("a") == F.col("created")) | (F.col("order_date") > F.col("mark"))
+        (F.col("a") == F.col("created")) | (F.col("first_mark").isNotNull() & (F.col("order_date") > F.col("mark")))
     )
     last = Window.partitionBy("orderitem_id").orderBy(F.col("a").desc())
     return (

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemart.operators.quality import PAYMENT_METHODS, SENTIMENTS, check_relationships
+from tidemart.operators.quality import PAYMENT_METHODS, SENTIMENTS, check_relationships, key_cardinality
 from tidemart.sources.schemas import RAW_ORDER, RAW_TABLES
 
 # Columns declared unique on the sources, per table.
@@ -92,9 +92,8 @@ def orphan_foreign_keys(base: dict[str, DataFrame]) -> DataFrame:
     parts = []
     for child, col, parent in RELATIONSHIPS:
         parts.append(
-            check_relationships(base[child].select(col), col, base[parent], col)
-            .groupBy(F.col(col).cast("bigint").alias("value"))
-            .agg(F.count(F.lit(1)).alias("rows"))
+            check_relationships(key_cardinality(base[child], col), col, base[parent], col)
+            .withColumn("value", F.col(col).cast("bigint"))
             .select(F.lit(child).alias("child_table"), F.lit(col).alias("child_column"), "value", "rows")
         )
     return _union(parts)

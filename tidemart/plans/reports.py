@@ -173,9 +173,10 @@ def customer_cohort_retention(fact: DataFrame) -> DataFrame:
     )
 
 
-def weekend_vs_weekday_sales(overview: DataFrame) -> DataFrame:
+def weekend_vs_weekday_sales(fact: DataFrame, calendar: DataFrame) -> DataFrame:
     """Orders, items and revenue per calendar year, weekend against weekday."""
-    g = overview.groupBy("year", "is_weekend").agg(
+    days = F.broadcast(calendar.select(F.col("date_day").alias("order_date"), "year", "is_weekend"))
+    g = fact.join(days, "order_date", "left").groupBy("year", "is_weekend").agg(
         F.count_distinct("order_id").alias("orders"),
         F.count(F.lit(1)).alias("items"),
         F.sum("discounted_subtotal").cast(REVENUE).alias("revenue"),
@@ -237,6 +238,23 @@ def sales_by_dimension(overview: DataFrame, dims: list[str]) -> DataFrame:
     )
 
 
+def products_bought_together(items: DataFrame, companions: int = 5) -> DataFrame:
+    """For each product, the products that share most orders with it; ties go to the smaller id."""
+    baskets = items.select("order_id", "product_id").distinct()
+    orders = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("orders"))
+    pairs = (
+        baskets.join(baskets.withColumnRenamed("product_id", "companion_id"), "order_id")
+        .where("product_id <> companion_id")
+        .groupBy("product_id", "companion_id")
+        .agg(F.count(F.lit(1)).alias("orders_together"))
+    )
+    order = Window.partitionBy("product_id").orderBy(F.col("orders_together").desc(), "companion_id")
+    best = pairs.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= companions)
+    return best.join(orders, "product_id").select(
+        "product_id", "rank", "companion_id", "orders_together", (F.col("orders_together") / F.col("orders")).alias("share")
+    )
+
+
 def returns_reconciliation(returns: DataFrame, fact: DataFrame) -> DataFrame:
     """Refunds per (order, product) against the original sale, flagging missing or exceeded sales."""
     ret = returns.groupBy("order_id", "product_id").agg(

@@ -42,8 +42,8 @@ def sentiment_pipeline(num_features: int = 1 << 18) -> Pipeline:
     pairs = NGram(n=2, inputCol="_words", outputCol="_pairs")
     tf_words = HashingTF(inputCol="_words", outputCol="_tf_w", numFeatures=num_features)
     tf_pairs = HashingTF(inputCol="_pairs", outputCol="_tf_p", numFeatures=num_features)
-    idf_words = IDF(inputCol="_tf_w", outputCol="_idf_w", minDocFreq=2)
-    idf_pairs = IDF(inputCol="_tf_p", outputCol="_idf_p", minDocFreq=2)
+    idf_words = IDF(inputCol="_tf_w", outputCol="_idf_w")
+    idf_pairs = IDF(inputCol="_tf_p", outputCol="_idf_p")
     features = VectorAssembler(inputCols=["_idf_w", "_idf_p", "_stars", "_no_stars"], outputCol="_features")
     model = LogisticRegression(featuresCol="_features", labelCol="_y", maxIter=100, regParam=0.01)
     return Pipeline(stages=[prepare, words, pairs, tf_words, tf_pairs, idf_words, idf_pairs, features, model])

@@ -24,8 +24,8 @@ def table_path(folder: str, name: str) -> str:
 def enforce_schema(df: DataFrame, table: RawTable) -> DataFrame:
     """Cast the declared columns to their declared types, keep extra columns.
 
-    A missing declared column raises ``SchemaMismatch``. Casting runs in ANSI
-    mode, so a value that does not fit its declared type fails the job.
+    A missing declared column raises ``SchemaMismatch``. A value that its
+    declared type cannot hold exactly fails the job.
     """
     present = {f.name: f.dataType for f in df.schema.fields}
     missing = [n for n in table.names if n not in present]
@@ -34,11 +34,18 @@ def enforce_schema(df: DataFrame, table: RawTable) -> DataFrame:
     cols: list[Column] = []
     for name, dtype in table.columns:
         col = F.col(name)
-        cols.append(col if present[name] == dtype else col.cast(dtype).alias(name))
+        cols.append(col if present[name] == dtype else _fitting(col, name, dtype))
     extra = [F.col(n) for n in df.columns if n not in table.names]
     return df.select(*cols, *extra)
 
 
+def _fitting(col: Column, name: str, dtype: T.DataType) -> Column:
+    """``col`` cast to ``dtype``; a value that the cast would round or cut raises an error."""
+    cast = col.cast(dtype)
+    changed = col.isNotNull() & ~cast.eqNullSafe(col)
+    return F.when(changed, F.raise_error(F.lit(f"{name}: a value does not fit {dtype.simpleString()}")).cast(dtype)).otherwise(cast).alias(name)
+
+
 def read_raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one raw table from ``folder`` with its declared schema enforced."""
     df = spark.read.parquet(table_path(folder, name))
@@ -67,6 +74,10 @@ def read_country_lookup(spark: SparkSession, path: str) -> DataFrame:
             .option("header", True)
             .option("mode", "FAILFAST")
             .option("enforceSchema", False)
+            .option("multiLine", True)
+            .option("escape", '"')
+            .option("nullValue", "\u0000")
+            .option("emptyValue", "")
             .csv(path)
         )
     else:
@@ -75,7 +86,8 @@ def read_country_lookup(spark: SparkSession, path: str) -> DataFrame:
     missing = [f.name for f in COUNTRY_LOOKUP_SCHEMA.fields if f.name not in present]
     if missing:
         raise SchemaMismatch(f"country lookup: missing columns {missing}")
-    return df.select(*[F.col(f.name).cast(T.StringType()).alias(f.name) for f in COUNTRY_LOOKUP_SCHEMA.fields])
+    extra = [name for name in df.columns if name not in COUNTRY_LOOKUP_SCHEMA.names]
+    return df.select(*[F.col(f.name).cast(T.StringType()).alias(f.name) for f in COUNTRY_LOOKUP_SCHEMA.fields], *extra)
 
 
 def latest_versions(df: DataFrame, table: RawTable) -> DataFrame:

@@ -5,7 +5,8 @@ writes their next copies into folders named after its batch id and a fresh
 attempt token, then records a commit marker naming that attempt. Spark replays
 a micro-batch after a failure with the same batch id: a batch whose marker
 exists is skipped, and the folders of an attempt that stopped before its
-marker are simply never read. Nothing is overwritten or deleted, so a restart
+marker are simply never read. A commit also names its streaming query; batches
+of a new checkpoint, whose numbers start again, are refused. Nothing is overwritten or deleted, so a restart
 resumes without loss or double counting.
 """
 
@@ -58,14 +59,19 @@ class StreamState:
 
     def apply(self, batch: DataFrame, batch_id: int, step: BatchFn) -> None:
         last = self.committed()
-        if last is not None and last[0] >= batch_id:
-            return
+        query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId") or ""
+        if last is not None:
+            owner = self.spark.read.parquet(self._path(COMMITS, last[1])).first()["query_id"]
+            if owner != query_id:
+                raise RuntimeError(f"{self.root} belongs to another streaming query: its checkpoint was lost or replaced")
+            if last[0] >= batch_id:
+                return
         previous = {name: self.read(name) for name in self.names}
         new = step(batch, previous)
         label = _label(batch_id, uuid.uuid4().hex[:12])
         for name in self.names:
             new[name].write.parquet(self._path(name, label))
-        self.spark.range(1).selectExpr(f"{batch_id} AS batch_id").write.parquet(self._path(COMMITS, label))
+        self.spark.range(1).selectExpr(f"{batch_id} AS batch_id", f"'{query_id}' AS query_id").write.parquet(self._path(COMMITS, label))
 
 
 def run_feed(
