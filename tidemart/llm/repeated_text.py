@@ -31,8 +31,8 @@ from tidemart.llm.tables import stored
 
 WINDOW = 100
 GRAM = 32
-SLICE_BYTES = 4_000_000
-EDGES_PER_GROUP = 50_000
+SLICE_BYTES = 1_500_000
+EDGES_PER_GROUP = 12_000
 
 OWNERS = "gram long, surroundings long, doc_id long, first int, windows int, again boolean"
 SPAN = "doc_id long, first int, last int"
