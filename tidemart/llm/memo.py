@@ -9,20 +9,18 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-MOST_WORDS = 600_000
-
 
 class WordMemo:
     """Ids of the words seen so far; unseen words are encoded together by ``encode_words``.
 
     That function returns the ids of all its words in a row, and the number of ids of each.
 
-    Once it holds ``MOST_WORDS`` words it learns no more: the frequent ones are
+    Once it holds ``most_words`` words it learns no more: the frequent ones are
     in by then. This bounds its memory and changes no result.
     """
 
-    def __init__(self, encode_words: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]):
-        self.encode_words = encode_words
+    def __init__(self, encode_words: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], most_words: int):
+        self.encode_words, self.most_words = encode_words, most_words
         self.known: dict[str, int] = {}
         self.ids = np.zeros(0, np.int32)
         self.ends = np.zeros(1, np.int64)
@@ -40,7 +38,7 @@ class WordMemo:
             index[missing] = np.arange(len(self.known), len(self.known) + len(new))
             all_ids = np.concatenate([self.ids, ids.astype(np.int32)])
             all_ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes)])
-            if len(self.known) < MOST_WORDS:
+            if len(self.known) < self.most_words:
                 self.known.update(zip(new, index[missing].tolist()))
                 self.ids, self.ends = all_ids, all_ends
         at = index[coded.indices.to_numpy()]

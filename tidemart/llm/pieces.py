@@ -36,6 +36,7 @@ NORMAL, BYTE = 1, 6
 UNIGRAM = 1
 GROUP_CHARS = 100_000
 SLICE_BYTES = 2_000_000
+KNOWN_WORDS = 250_000
 _PRIME = np.uint64(0x9E3779B97F4A7C15 | 1)
 
 
@@ -82,7 +83,7 @@ class PieceModel:
         for byte, k in self.byte_ids.items():
             written[k] = bytes([byte])
         self.id_bytes = np.frombuffer(b"".join(written), np.uint8), np.concatenate([[0], np.cumsum([len(w) for w in written])])
-        self.memo = WordMemo(self._encode_words)
+        self.memo = WordMemo(self._encode_words, KNOWN_WORDS)
 
     def _hash(self, text: str) -> np.uint64:
         codes = np.array([ord(c) for c in text], np.uint64) + np.uint64(1)

@@ -31,7 +31,7 @@ SIMILARITY = 0.8
 RECALL = 0.999
 STEPS = 2
 BINS = 64
-BLOCK_ROWS = 1_500
+BLOCK_ROWS = 700
 _BRANCHES = 1 / SIMILARITY
 
 
@@ -147,7 +147,7 @@ def _intersections(sets: list[np.ndarray]) -> np.ndarray:
     if not len(column):
         return out
     column = np.cumsum(np.concatenate([[0], column[1:] != column[:-1]]))
-    width = max(64, 20_000_000 // n)
+    width = max(64, 5_000_000 // n)
     for start in range(0, column[-1] + 1, width):
         a, b = np.searchsorted(column, [start, start + width])
         slab = np.zeros((n, min(width, column[-1] + 1 - start)), np.float32)

@@ -45,6 +45,7 @@ SLICE_BYTES = 4_000_000
 ROUNDS = 6
 RULES_PER_ROUND = 2_000
 LEAST_COUNT = 16
+KNOWN_CHUNKS = 600_000
 
 SHARDS = (
     "part int, shard int, start long, doc_ids array<long>, n_tokens array<long>, "
@@ -65,7 +66,7 @@ class ChunkEncoder:
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.size = self.tokenizer.get_vocab_size(with_added_tokens=True)
-        self.memo = WordMemo(self._encode_chunks)
+        self.memo = WordMemo(self._encode_chunks, KNOWN_CHUNKS)
 
     def _encode_chunks(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
         found = [e.ids for e in self.tokenizer.encode_batch_fast(chunks, add_special_tokens=False)]
