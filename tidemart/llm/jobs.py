@@ -26,12 +26,14 @@ from tidemart.llm import (
     token_files,
     warc,
 )
+from tidemart.llm.tables import limit_batches
 from tidemart.session import new_run_dir
 
 END_ID = 2
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    limit_batches(spark)
     return spark.read.parquet(posixpath.join(folder, f"{name}.parquet"))
 
 

@@ -156,10 +156,13 @@ def repeats(data: np.ndarray, starts: np.ndarray, places: np.ndarray) -> np.ndar
 def _kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
-        for doc_id, text, spans in zip(batch["doc_id"].to_pylist(), batch["text"], batch["spans"].to_pylist()):
+        spans, edges = batch["spans"].flatten(), np.cumsum([0, *(n or 0 for n in batch["spans"].value_lengths().to_pylist())])
+        firsts, lasts = (spans.field(name).to_numpy(zero_copy_only=False) for name in ("first", "last"))
+        for k, (doc_id, text) in enumerate(zip(batch["doc_id"].to_pylist(), batch["text"])):
+            own = slice(edges[k], edges[k + 1])
             data = (text.as_py() or "").encode()
             digest, at, removed, count = hashlib.sha256(), 0, 0, 0
-            for first, last in sorted((s["first"], s["last"]) for s in spans or ()):
+            for first, last in sorted(zip(firsts[own].tolist(), lasts[own].tolist())):
                 if first > at or not count:
                     digest.update(data[at:first])
                     count += 1
