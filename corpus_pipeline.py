@@ -11,13 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemart.llm import decontaminate, jobs, language, personal_data, similar_text
-from tidemart.llm.tables import stored
+from tidemart.llm.tables import limit_batches, stored
 
 LEAST_LANGUAGE_SCORE = 0.4
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without text in a language that the corpus names."""
+    limit_batches(spark)
     return language.identified(docs, language.train(docs), LEAST_LANGUAGE_SCORE)
 
 
