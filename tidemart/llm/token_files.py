@@ -45,7 +45,7 @@ SLICE_BYTES = 8_000_000
 ROUNDS = 6
 RULES_PER_ROUND = 2_000
 LEAST_COUNT = 16
-KNOWN_CHUNKS = 600_000
+KNOWN_CHUNKS = 900_000
 
 SHARDS = (
     "part int, shard int, start long, doc_ids array<long>, n_tokens array<long>, "
