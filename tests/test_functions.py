@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tidemart.functions.columns import apply_discount, cents_to_dollars, classify_rating, full_name, safe_divide
 from tidemart.functions.dates import date_spine, dim_date
+from tidemart.functions.text import loose_key
 
 
 def test_apply_discount_rounds_each_row_half_away_from_zero(spark):
@@ -70,3 +71,8 @@ def test_rounded_mean_rating_rounds_ties_up(spark):
     # mean 1.125 rounds to 1.13
     assert df2.agg(rounded_mean_rating("r")).first()[0] == Decimal("1.13")
     assert df2.where(F.lit(False)).agg(rounded_mean_rating("r")).first()[0] is None
+
+
+def test_loose_key_lowers_each_letter_alone(spark):
+    df = spark.createDataFrame([(" \u0391\u03a3 ",), ("\u0130X",), (None,)], "t string")
+    assert [r[0] for r in df.select(loose_key("t")).collect()] == ["\u03b1\u03c3", "ix", None]

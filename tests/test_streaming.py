@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 import os
 import tempfile
 from collections import Counter
@@ -9,6 +11,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
+from tidemart.streaming.state import StreamState, run_feed
 from tidemart.plans.models import Warehouse
 from tidemart.sources.raw import Sources
 from tidemart.streaming import jobs as stream
@@ -54,3 +57,16 @@ def test_late_cutoff_stream_equals_one_pass(spark):
     land(orders, os.path.join(root, "orders"), "ingested_at", years)
     streamed = stream_order_counts_with_late_cutoff(spark, {"shop_orders": os.path.join(root, "orders", "*")}, root)
     assert bag(streamed) == bag(order_counts_with_late_cutoff(orders))
+
+
+def test_state_refuses_batches_of_a_replaced_checkpoint(spark, tmp_path):
+    source = str(tmp_path / "feed")
+    spark.range(5).write.parquet(source)
+    state = StreamState(spark, str(tmp_path / "state"), ("ids",))
+    stream = spark.readStream.schema("id long").parquet(source)
+    step = lambda batch, before: {"ids": batch}
+    run_feed(spark, stream, state, step, str(tmp_path / "checkpoint"))
+    run_feed(spark, stream, state, step, str(tmp_path / "checkpoint"))
+    assert state.read("ids").count() == 5
+    with pytest.raises(Exception, match="another streaming query"):
+        run_feed(spark, stream, state, step, str(tmp_path / "new-checkpoint"))
