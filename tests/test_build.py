@@ -48,3 +48,22 @@ def test_daily_refresh_can_be_rerun(spark):
     assert history.where("valid_to = timestamp_ntz'9999-12-31 00:00:00'").count() == history.select("customer_id").distinct().count()
     assert first["present_sales_overview"] == first["fct_order_items"]
     assert dt.date(2024, 6, 1) in {r[0] for r in star.read("dim_customer", 2).select("run_at").distinct().collect()}
+
+
+def test_refreshes_of_successive_days_build_on_each_other(spark):
+    root = new_run_dir(spark, "refresh-days-test")
+    folder = data_dir("sf0.001")
+    star, history = (TableStore(spark, posixpath.join(root, layer)) for layer in ("STAR", "HISTORY"))
+    read = lambda: [Counter(tuple(r) for r in df.collect()) for df in (star.read("fct_order_items"), history.read("customer_history"))]
+    build.daily_refresh(Sources(spark, folder).restricted("2023-06-01 00:00:00"), root, run_date=dt.date(2023, 6, 1))
+    first_fact, first_history = read()
+    build.daily_refresh(Sources(spark, folder), root, run_date=dt.date(2024, 6, 1))
+    second_fact, second_history = read()
+    # The second day starts from the first day's tables: it keeps what that run closed and loads only later orders.
+    mark = max(r[0] for r in first_fact if r[0])
+    assert {r[1] for r in first_fact} <= {r[1] for r in second_fact}
+    assert all(r[0] and r[0] > mark for r in second_fact - first_fact)
+    closed = lambda rows: {r for r in rows if r[-1].year != 9999}
+    assert closed(first_history) <= closed(second_history)
+    build.daily_refresh(Sources(spark, folder), root, run_date=dt.date(2024, 6, 1))
+    assert read() == [second_fact, second_history]

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.conftest import data_dir, normalized
 from tidemart import jobs
 from tidemart.operators import history as hist
+from tidemart.sources.store import TableStore
 
 COLS = "customer_id bigint, first_name string, last_name string, email string, country string, updated_at timestamp_ntz"
 
@@ -62,6 +63,18 @@ def test_daily_history_equals_iterated_snapshot_runs(spark):
         assert rows(one_pass) == rows(iterate_snapshots(spark, versions, tracked))
 
 
+def test_history_kept_between_calls_equals_one_call(spark, tmp_path):
+    versions = spark.createDataFrame(VERSIONS, COLS)
+    store, tracked = TableStore(spark, str(tmp_path)), ["email", "country"]
+    keep = lambda v: hist.keep_history(store, v, "customer_id", "updated_at", tracked)
+    for until in ("2020-01-02 00:00", "2020-01-04 00:00", "2020-01-05 00:00", "2020-01-07 00:00"):
+        seen = versions.where(F.col("updated_at") < F.lit(ts(until)))
+        grown = rows(keep(seen))
+        written = store.latest_version(hist.HISTORY)
+        assert rows(keep(seen)) == grown and store.latest_version(hist.HISTORY) == written
+    assert grown == rows(hist.daily_snapshot_history(versions, "customer_id", "updated_at", tracked))
+
+
 def test_snapshot_run_is_idempotent(spark):
     versions = spark.createDataFrame(VERSIONS, COLS)
     source = versions.dropDuplicates(["customer_id"]).drop("updated_at")

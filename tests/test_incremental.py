@@ -121,7 +121,7 @@ def test_two_run_load_keeps_late_rows_out(spark):
     assert loaded.count() == loaded.select("orderitem_id").distinct().count()
     assert loaded.count() <= full.count()
     missed = jobs.late_rows_missed_by_incremental(spark, folder)
-    replayed = jobs.replay_daily_loads(spark, folder)
+    replayed = jobs.order_items_after_daily_loads(spark, folder)
     stale = missed.where("status = 'stale'").count()
     assert full.count() - missed.where("status = 'missing'").count() == replayed.count()
     assert stale >= 0

@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
-import pytest
-
 import os
+import posixpath
 import tempfile
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
-from tidemart.streaming.state import StreamState, run_feed
+from tidemart.operators.history import event_time_history
+from tidemart.plans import checks
 from tidemart.plans.models import Warehouse
 from tidemart.sources.raw import Sources
 from tidemart.streaming import jobs as stream
 from tidemart.streaming.late import order_counts_with_late_cutoff, stream_order_counts_with_late_cutoff
+from tidemart.streaming.state import MOST_PARTS, StreamState, run_feed
 
 
 def land(df, folder, stamp, years):
@@ -49,22 +51,87 @@ def test_fact_stream_restarts_without_loss_or_double_counting(spark):
     assert bag(again) == bag(expected)
 
 
+def fed_in_three_runs(src, feeds, run):
+    """The job's result after the feeds landed in three parts, with a run after each and one without news."""
+    root = tempfile.mkdtemp(prefix="stream-parts-")
+    landing = {name: os.path.join(root, "landing", name, "*") for name in feeds}
+    edges = ["0001-01-01", "2018-06-01", "2021-06-01", "9999-01-01"]
+    for part, (low, high) in enumerate(zip(edges, edges[1:])):
+        for name in feeds:
+            stamp = F.coalesce("updated_at" if name == "shoppers" else "ingested_at", F.lit("2000-01-01").cast("timestamp_ntz"))
+            rows = src.raw(name).where((stamp >= F.lit(low).cast("timestamp_ntz")) & (stamp < F.lit(high).cast("timestamp_ntz")))
+            rows.write.parquet(os.path.join(root, "landing", name, f"part{part}"))
+        run(landing, root)
+    return run(landing, root)
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.001"])
+def test_streams_equal_batch_results_after_restarts(spark, folder):
+    src = Sources(spark, data_dir(folder))
+    w = Warehouse(src)
+    returns = fed_in_three_runs(src, ["product_returns", "shop_orders"], lambda landing, root: stream.stream_returns_fact(spark, landing, root))
+    assert bag(returns) == bag(w.fct_returns)
+
+    revenue = fed_in_three_runs(src, ["orderitems", "shop_orders"], lambda landing, root: stream.stream_daily_revenue(spark, landing, root))
+    daily = w.fct_order_items.groupBy("order_date").agg(F.count("*"), F.sum("discounted_subtotal"))
+    assert bag(revenue) == bag(daily)
+
+    lookups = {name: src.raw(name) for name in ("products", "product_suppliers")}
+    counts = fed_in_three_runs(
+        src, ["orderitems", "shop_orders"], lambda landing, root: stream.stream_quality_violation_counts(spark, landing, lookups, root)
+    )
+    failures = checks.item_failures(src.current("orderitems"), src.raw("shop_orders"), lookups["products"], lookups["product_suppliers"])
+    assert bag(counts) == bag(checks.reason_counts(failures))
+
+    history = fed_in_three_runs(src, ["shoppers"], lambda landing, root: stream.stream_customer_history(spark, landing, root))
+    versions = src.raw("shoppers").select(*stream.SHOPPER_COLUMNS, "updated_at")
+    assert bag(history.select(*stream.SHOPPER_COLUMNS, "valid_from", "valid_to")) == bag(
+        event_time_history(versions, "customer_id", "updated_at", ["email", "country"])
+    )
+
+
 def test_late_cutoff_stream_equals_one_pass(spark):
     src = Sources(spark, data_dir("odd"))
-    root = tempfile.mkdtemp(prefix="stream-late-")
+    streamed = fed_in_three_runs(src, ["shop_orders"], lambda landing, root: stream_order_counts_with_late_cutoff(spark, landing, root))
     orders = src.raw("shop_orders")
-    years = sorted({r[0] for r in orders.select(F.year("ingested_at")).distinct().collect()})
-    land(orders, os.path.join(root, "orders"), "ingested_at", years)
-    streamed = stream_order_counts_with_late_cutoff(spark, {"shop_orders": os.path.join(root, "orders", "*")}, root)
     assert bag(streamed) == bag(order_counts_with_late_cutoff(orders))
+    assert bag(streamed) == late_counts_row_by_row(orders)
+
+
+def late_counts_row_by_row(orders):
+    """Follow the rows in landing order with a running watermark."""
+    rows = [(r["ingested_at"], r["order_date"], r["order_id"]) for r in orders.collect() if r["order_date"]]
+    kept, dropped = {}, Counter()
+    for at, date, order in rows:
+        seen = [d for t, d, _ in rows if t < at]
+        kept.setdefault(date, set())
+        if seen and (max(seen) - date).days > 7:
+            dropped[date] += 1
+        else:
+            kept[date].add(order)
+    return Counter((date, len(ids), dropped[date]) for date, ids in kept.items())
+
+
+def test_small_batches_write_few_rows_until_parts_are_merged(spark, tmp_path):
+    state = StreamState(spark, str(tmp_path), {"t": ["id"]})
+    put = lambda low, high: lambda batch, attempt: attempt.change("t", spark.range(low, high).withColumn("batch", F.lit(low)))
+    state.apply(None, 0, put(0, 1000))
+    for k in range(1, MOST_PARTS + 2):
+        state.apply(None, k, put(k, k + 2))
+        written = spark.read.parquet(posixpath.join(str(tmp_path), "t", state.committed()[1]))
+        assert written.count() == 2
+        assert state.read("t").count() == 1000
+    assert [r["batch"] for r in state.read("t").orderBy("id").limit(5).collect()] == [0, 1, 2, 3, 4]
+    state.apply(None, MOST_PARTS + 1, put(0, 5))
+    assert [r["batch"] for r in state.read("t").orderBy("id").limit(2).collect()] == [0, 1]
 
 
 def test_state_refuses_batches_of_a_replaced_checkpoint(spark, tmp_path):
     source = str(tmp_path / "feed")
     spark.range(5).write.parquet(source)
-    state = StreamState(spark, str(tmp_path / "state"), ("ids",))
+    state = StreamState(spark, str(tmp_path / "state"), {"ids": ["id"]})
     stream = spark.readStream.schema("id long").parquet(source)
-    step = lambda batch, before: {"ids": batch}
+    step = lambda batch, attempt: attempt.change("ids", batch)
     run_feed(spark, stream, state, step, str(tmp_path / "checkpoint"))
     run_feed(spark, stream, state, step, str(tmp_path / "checkpoint"))
     assert state.read("ids").count() == 5

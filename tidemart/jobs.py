@@ -19,7 +19,7 @@ from tidemart.operators.quality import key_cardinality as count_per_key
 from tidemart.operators.replay import replayed_order_items, stale_or_missing
 from tidemart.plans import build, checks, reports
 from tidemart.plans.models import RUN_DATE, Warehouse
-from tidemart.session import ensure_checkpoint_dir, new_run_dir
+from tidemart.session import ensure_checkpoint_dir, kept_dir, new_run_dir
 from tidemart.sources.raw import Sources
 from tidemart.sources.schemas import RAW_ORDER
 from tidemart.sources.store import TableStore
@@ -384,7 +384,8 @@ def incremental_returns_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _two_run_load(spark, sf_dir, "fct_returns", "return_date", "return_id")
 
 
-def replay_daily_loads(spark: SparkSession, sf_dir: str) -> DataFrame:
+def order_items_after_daily_loads(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The line items that ten years of daily incremental loads leave in the fact, computed in one pass."""
     s = Sources(spark, sf_dir)
     return replayed_order_items(s.raw("orderitems"), s.raw("shop_orders"), REPLAY_FIRST_RUN, REPLAY_LAST_RUN)
 
@@ -405,20 +406,20 @@ def customer_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     return hist.daily_snapshot_history(_shopper_versions(spark, sf_dir), "customer_id", "updated_at", EMAIL_AND_COUNTRY)
 
 
+def _kept_history(spark: SparkSession, sf_dir: str, name: str, tracked: list[str]) -> DataFrame:
+    """History kept between calls: one table per source folder in the shared folder."""
+    store = TableStore(spark, kept_dir(spark, name, sf_dir))
+    return hist.keep_history(store, _shopper_versions(spark, sf_dir), "customer_id", "updated_at", tracked)
+
+
 def snapshot_customer_history(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Type-2 history of email and country from daily snapshots, written as a table."""
-    store = _store(spark, "customer_history")
-    store.write("customer_history", customer_history(spark, sf_dir))
-    return store.read("customer_history")
+    """Type-2 history of email and country; each call adds the daily snapshots due since the last one."""
+    return _kept_history(spark, sf_dir, "customer_history", EMAIL_AND_COUNTRY)
 
 
 def snapshot_customer_all_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
-    store = _store(spark, "customer_history_all")
-    store.write(
-        "customer_history",
-        hist.daily_snapshot_history(_shopper_versions(spark, sf_dir), "customer_id", "updated_at", ALL_SHOPPER_FIELDS),
-    )
-    return store.read("customer_history")
+    """As ``snapshot_customer_history``, with a new version for a changed name, too."""
+    return _kept_history(spark, sf_dir, "customer_history_all", ALL_SHOPPER_FIELDS)
 
 
 def customer_current(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import posixpath
+import re
 import tempfile
 import uuid
 
@@ -58,3 +59,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder under the shared folder for one run of one job."""
     return posixpath.join(shared_dir(spark), "tidemart", job, uuid.uuid4().hex[:12])
+
+
+def kept_dir(spark: SparkSession, job: str, source: str) -> str:
+    """The folder under the shared folder that all runs of a job over one source use."""
+    return posixpath.join(shared_dir(spark), "tidemart", job, re.sub(r"\W+", "-", source).strip("-"))

@@ -66,10 +66,6 @@ class TableStore:
         versions = committed_versions(self.spark, self.table_dir(name))
         return versions[-1] if versions else None
 
-    def first_version(self, name: str) -> int | None:
-        versions = committed_versions(self.spark, self.table_dir(name))
-        return versions[0] if versions else None
-
     def exists(self, name: str) -> bool:
         return self.latest_version(name) is not None
 

@@ -3,8 +3,8 @@
 Each feed lands as Parquet files in its own folder. The feeds of one job are
 read as one stream (tagged by feed) so a micro-batch sees every feed's new
 rows together; ``foreachBatch`` merges them into the job's state tables with
-the same batch plans the batch models use. Micro-batches take one file at a
-time, so files are consumed in landing order.
+the same batch plans the batch models use. A run takes all that has landed since
+the last one as one micro-batch and writes only the state rows that it changes.
 """
 
 from __future__ import annotations
@@ -19,21 +19,17 @@ from tidemart.operators import history as hist
 from tidemart.plans import checks, staging, star
 from tidemart.sources.raw import latest_versions
 from tidemart.sources.schemas import RAW_TABLES
-from tidemart.streaming.state import StreamState, run_feed
+from tidemart.streaming.state import Attempt, StreamState, run_feed
 
 REVENUE = "decimal(26,2)"
 
 
-def feed_stream(spark: SparkSession, landing: dict[str, str], files_per_batch: int = 1) -> DataFrame:
+def feed_stream(spark: SparkSession, landing: dict[str, str]) -> DataFrame:
     """One stream of all feeds: a ``_feed`` tag plus every feed's columns (absent ones NULL)."""
-    parts = []
-    for name, folder in landing.items():
-        s = (
-            spark.readStream.schema(RAW_TABLES[name].schema)
-            .option("maxFilesPerTrigger", files_per_batch)
-            .parquet(folder)
-        )
-        parts.append(s.withColumn("_feed", F.lit(name)))
+    parts = [
+        spark.readStream.schema(RAW_TABLES[name].schema).parquet(folder).withColumn("_feed", F.lit(name))
+        for name, folder in landing.items()
+    ]
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
 
@@ -41,22 +37,14 @@ def _feed(batch: DataFrame, name: str) -> DataFrame:
     return batch.where(F.col("_feed") == name).select(*RAW_TABLES[name].names)
 
 
-def _merge_latest(previous: DataFrame | None, new_rows: DataFrame, name: str) -> DataFrame:
-    """Latest version per record over the stored state and the new rows of one feed."""
-    table = RAW_TABLES[name]
-    if previous is None:
-        return latest_versions(new_rows, table)
-    touched = new_rows.select(table.key).distinct()
-    untouched = previous.join(touched, table.key, "left_anti").select(*new_rows.columns)
-    recent = latest_versions(previous.join(touched, table.key, "left_semi").unionByName(new_rows), table)
-    return untouched.unionByName(recent)
-
-
-def _replace(previous: DataFrame | None, rows: DataFrame, key: str, affected: DataFrame) -> DataFrame:
-    if previous is None:
-        return rows
-    kept = previous.join(affected, key, "left_anti").select(*rows.columns)
-    return kept.unionByName(rows)
+def _merge_latest(state: Attempt, name: str, new_rows: DataFrame, feed: str) -> DataFrame:
+    """Bring the records that ``new_rows`` touch to their latest version; returns the whole table."""
+    table, known = RAW_TABLES[feed], state.read(name)
+    if known is not None:
+        touched = new_rows.select(F.col(table.key).alias("_touched")).distinct()
+        new_rows = new_rows.unionByName(known.join(touched, F.col(table.key).eqNullSafe(F.col("_touched")), "left_semi"))
+    state.change(name, latest_versions(new_rows, table))
+    return state.read(name)
 
 
 def _affected_items(items: DataFrame, batch: DataFrame) -> DataFrame:
@@ -72,38 +60,37 @@ def _fact_rows(items: DataFrame, orders: DataFrame) -> DataFrame:
     return star.fct_order_items(staging.prep_orderitems(items), staging.prep_orders(orders))
 
 
-def _fact_step(batch: DataFrame, prev: dict) -> dict:
-    items = _merge_latest(prev["items"], _feed(batch, "orderitems"), "orderitems")
-    orders = _merge_latest(prev["orders"], _feed(batch, "shop_orders"), "shop_orders")
-    affected = _affected_items(items, batch)
-    fresh = _fact_rows(items.join(affected, "orderitem_id", "left_semi"), orders)
-    return {"items": items, "orders": orders, "fact": _replace(prev["fact"], fresh, "orderitem_id", affected)}
+def _fact_step(batch: DataFrame, state: Attempt) -> None:
+    items = _merge_latest(state, "items", _feed(batch, "orderitems"), "orderitems")
+    orders = _merge_latest(state, "orders", _feed(batch, "shop_orders"), "shop_orders")
+    state.change("fact", _fact_rows(items.join(_affected_items(items, batch), "orderitem_id", "left_semi"), orders))
+
+
+FACT_STATE = {"items": ["orderitem_id"], "orders": ["order_id"], "fact": ["orderitem_id"]}
 
 
 def stream_order_items_fact(spark: SparkSession, landing: dict[str, str], root: str) -> DataFrame:
     """Keep the sales fact current from the line-item and order feeds; returns the fact."""
-    state = StreamState(spark, posixpath.join(root, "state"), ("items", "orders", "fact"))
+    state = StreamState(spark, posixpath.join(root, "state"), FACT_STATE)
     run_feed(spark, feed_stream(spark, landing), state, _fact_step, posixpath.join(root, "checkpoint"))
     return state.read("fact")
 
 
-def _returns_step(batch: DataFrame, prev: dict) -> dict:
-    returns = _merge_latest(prev["returns"], _feed(batch, "product_returns"), "product_returns")
-    orders = _merge_latest(prev["orders"], _feed(batch, "shop_orders"), "shop_orders")
+def _returns_step(batch: DataFrame, state: Attempt) -> None:
+    returns = _merge_latest(state, "returns", _feed(batch, "product_returns"), "product_returns")
+    orders = _merge_latest(state, "orders", _feed(batch, "shop_orders"), "shop_orders")
     by_return = _feed(batch, "product_returns").select("return_id")
     by_order = returns.join(_feed(batch, "shop_orders").select("order_id").distinct(), "order_id", "left_semi").select(
         "return_id"
     )
-    affected = by_return.unionByName(by_order).distinct()
-    fresh = star.fct_returns(
-        staging.prep_returns(returns.join(affected, "return_id", "left_semi"), staging.prep_orders(orders))
-    )
-    return {"returns": returns, "orders": orders, "fact": _replace(prev["fact"], fresh, "return_id", affected)}
+    affected = returns.join(by_return.unionByName(by_order).distinct(), "return_id", "left_semi")
+    state.change("fact", star.fct_returns(staging.prep_returns(affected, staging.prep_orders(orders))))
 
 
 def stream_returns_fact(spark: SparkSession, landing: dict[str, str], root: str) -> DataFrame:
     """Keep the returns fact current from the returns and order feeds; returns the fact."""
-    state = StreamState(spark, posixpath.join(root, "state"), ("returns", "orders", "fact"))
+    keys = {"returns": ["return_id"], "orders": ["order_id"], "fact": ["return_id"]}
+    state = StreamState(spark, posixpath.join(root, "state"), keys)
     run_feed(spark, feed_stream(spark, landing), state, _returns_step, posixpath.join(root, "checkpoint"))
     return state.read("fact")
 
@@ -116,30 +103,26 @@ def _daily(rows: DataFrame, sign: int) -> DataFrame:
     )
 
 
-def _revenue_step(batch: DataFrame, prev: dict) -> dict:
-    out = _fact_step(batch, prev)
-    affected = _affected_items(out["items"], batch)
-    delta = _daily(out["fact"].join(affected, "orderitem_id", "left_semi"), 1)
-    if prev["fact"] is not None:
-        delta = delta.unionByName(_daily(prev["fact"].join(affected, "orderitem_id", "left_semi"), -1))
-    if prev["totals"] is not None:
-        delta = delta.unionByName(prev["totals"])
-    totals = (
-        delta.groupBy("order_date")
-        .agg(
-            F.sum("items").alias("items"),
-            F.sum("revenue_sum").cast(REVENUE).alias("revenue_sum"),
-            F.sum("revenue_n").alias("revenue_n"),
-        )
-        .where(F.col("items") != 0)
+def _revenue_step(batch: DataFrame, state: Attempt) -> None:
+    before, totals = state.read("fact"), state.read("totals")
+    _fact_step(batch, state)
+    changed = state.changed("fact")
+    delta = _daily(changed, 1)
+    if before is not None:
+        delta = delta.unionByName(_daily(before.join(changed.select("orderitem_id"), "orderitem_id", "left_semi"), -1))
+    if totals is not None:
+        delta = delta.unionByName(totals)
+    totals = delta.groupBy("order_date").agg(
+        F.sum("items").alias("items"),
+        F.sum("revenue_sum").cast(REVENUE).alias("revenue_sum"),
+        F.sum("revenue_n").alias("revenue_n"),
     )
-    out["totals"] = totals
-    return out
+    state.replace("totals", totals.where("items <> 0"))  # one row per date
 
 
 def stream_daily_revenue(spark: SparkSession, landing: dict[str, str], root: str) -> DataFrame:
     """Revenue and items per order date, updated in place: each change moves its old contribution to the new."""
-    state = StreamState(spark, posixpath.join(root, "state"), ("items", "orders", "fact", "totals"))
+    state = StreamState(spark, posixpath.join(root, "state"), FACT_STATE | {"totals": ["order_date"]})
     run_feed(spark, feed_stream(spark, landing), state, _revenue_step, posixpath.join(root, "checkpoint"))
     t = state.read("totals")
     return t.select(
@@ -150,16 +133,12 @@ def stream_daily_revenue(spark: SparkSession, landing: dict[str, str], root: str
 
 
 def _violations_step(lookups: dict[str, DataFrame]):
-    def step(batch: DataFrame, prev: dict) -> dict:
-        items = _merge_latest(prev["items"], _feed(batch, "orderitems"), "orderitems")
-        new_orders = _feed(batch, "shop_orders").select("order_id").distinct()
-        order_keys = new_orders if prev["order_keys"] is None else prev["order_keys"].unionByName(new_orders).distinct()
-        affected = _affected_items(items, batch)
-        flagged = checks.item_failures(
-            items.join(affected, "orderitem_id", "left_semi"), order_keys, lookups["products"], lookups["product_suppliers"]
-        ).select("orderitem_id", *checks.QUARANTINE_REASONS)
-        flags = _replace(prev["flags"], flagged, "orderitem_id", affected)
-        return {"items": items, "order_keys": order_keys, "flags": flags}
+    def step(batch: DataFrame, state: Attempt) -> None:
+        items = _merge_latest(state, "items", _feed(batch, "orderitems"), "orderitems")
+        state.change("order_keys", _feed(batch, "shop_orders").select("order_id").distinct())
+        affected = items.join(_affected_items(items, batch), "orderitem_id", "left_semi")
+        flagged = checks.item_failures(affected, state.read("order_keys"), lookups["products"], lookups["product_suppliers"])
+        state.change("flags", flagged.select("orderitem_id", *checks.QUARANTINE_REASONS))
 
     return step
 
@@ -168,7 +147,8 @@ def stream_quality_violation_counts(
     spark: SparkSession, landing: dict[str, str], lookups: dict[str, DataFrame], root: str
 ) -> DataFrame:
     """Current items failing each check, kept per item as feeds land; all six reasons reported."""
-    state = StreamState(spark, posixpath.join(root, "state"), ("items", "order_keys", "flags"))
+    keys = {"items": ["orderitem_id"], "order_keys": ["order_id"], "flags": ["orderitem_id"]}
+    state = StreamState(spark, posixpath.join(root, "state"), keys)
     run_feed(spark, feed_stream(spark, landing), state, _violations_step(lookups), posixpath.join(root, "checkpoint"))
     return checks.reason_counts(state.read("flags"))
 
@@ -176,14 +156,10 @@ def stream_quality_violation_counts(
 SHOPPER_COLUMNS = ["customer_id", "first_name", "last_name", "email", "country"]
 
 
-def _history_step(batch: DataFrame, prev: dict) -> dict:
-    new = _feed(batch, "shoppers")
-    versions = new if prev["versions"] is None else prev["versions"].unionByName(new)
-    versions = versions.dropDuplicates(["customer_id", "updated_at"])
-    touched = new.select("customer_id").distinct()
-    rebuilt = hist.event_time_history(versions.join(touched, "customer_id", "left_semi"), "customer_id", "updated_at", ["email", "country"])
-    history = _replace(prev["history"], rebuilt, "customer_id", touched)
-    return {"versions": versions, "history": history}
+def _history_step(batch: DataFrame, state: Attempt) -> None:
+    new = state.change("versions", _feed(batch, "shoppers").dropDuplicates(["customer_id", "updated_at"]))
+    versions = state.read("versions").join(new.select("customer_id").distinct(), "customer_id", "left_semi")
+    state.change("history", hist.event_time_history(versions, "customer_id", "updated_at", ["email", "country"]))
 
 
 def stream_customer_history(spark: SparkSession, landing: dict[str, str], root: str) -> DataFrame:
@@ -192,6 +168,6 @@ def stream_customer_history(spark: SparkSession, landing: dict[str, str], root:
     Every version is kept, so a version landing out of order rebuilds its
     customer's history in stamp order.
     """
-    state = StreamState(spark, posixpath.join(root, "state"), ("versions", "history"))
+    state = StreamState(spark, posixpath.join(root, "state"), {"versions": ["customer_id", "updated_at"], "history": ["customer_id"]})
     run_feed(spark, feed_stream(spark, landing), state, _history_step, posixpath.join(root, "checkpoint"))
     return state.read("history")

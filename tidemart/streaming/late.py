@@ -16,29 +16,33 @@ from __future__ import annotations
 import datetime as dt
 import posixpath
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemart.operators.scan import exclusive_running_max
 from tidemart.streaming.jobs import _feed, feed_stream
-from tidemart.streaming.state import StreamState, run_feed
+from tidemart.streaming.state import Attempt, StreamState, run_feed
 
 LATENESS_DAYS = 7
+STATE = {"mark": ["mark"], "pairs": ["order_date", "order_id"], "counts": ["order_date"]}
 MARK_SCHEMA = T.StructType([T.StructField("mark", T.DateType())])
 
 
 def mark_late_rows(orders: DataFrame, carried_mark: dt.date | None = None, lateness_days: int = LATENESS_DAYS) -> DataFrame:
-    """Each row with ``dropped``: true when its date precedes the watermark in force before it."""
-    before = exclusive_running_max(orders, "ingested_at", "order_date", "max_before")
-    mark = F.col("max_before")
+    """Each row with ``dropped``: true when its date precedes the watermark in force before it.
+
+    A date closes when the first row of a date more than ``lateness_days`` later
+    arrives; rows that arrive after that are late.
+    """
+    orders = orders.where(F.col("order_date").isNotNull())
+    later = Window.orderBy(F.unix_date("order_date")).rangeBetween(lateness_days + 1, Window.unboundedFollowing)
+    # One row per calendar date, so the window and the broadcast stay small.
+    dates = orders.groupBy("order_date").agg(F.min("ingested_at").alias("_first"))
+    dates = dates.select("order_date", F.min("_first").over(later).alias("_closed"))
+    dropped = F.coalesce(F.col("ingested_at") > F.col("_closed"), F.lit(False))
     if carried_mark is not None:
-        mark = F.greatest(F.coalesce(mark, F.lit(carried_mark)), F.lit(carried_mark))
-    j = orders.join(before, "ingested_at", "left").withColumn("_wm", F.date_sub(mark, lateness_days))
-    return j.where(F.col("order_date").isNotNull()).select(
-        "order_id", "order_date",
-        F.coalesce(F.col("order_date") < F.col("_wm"), F.lit(False)).alias("dropped"),
-    )
+        dropped = dropped | (F.col("order_date") < F.lit(carried_mark - dt.timedelta(days=lateness_days)))
+    return orders.join(F.broadcast(dates), "order_date").select("order_id", "order_date", dropped.alias("dropped"))
 
 
 def order_counts_with_late_cutoff(orders: DataFrame, lateness_days: int = LATENESS_DAYS) -> DataFrame:
@@ -51,7 +55,8 @@ def order_counts_with_late_cutoff(orders: DataFrame, lateness_days: int = LATENE
 
 
 def _step(spark: SparkSession, lateness_days: int):
-    def step(batch: DataFrame, prev: dict) -> dict:
+    def step(batch: DataFrame, state: Attempt) -> None:
+        prev = {name: state.read(name) for name in STATE}
         rows = _feed(batch, "shop_orders").select("order_id", "order_date", "ingested_at")
         carried = None
         if prev["mark"] is not None:
@@ -78,11 +83,9 @@ def _step(spark: SparkSession, lateness_days: int):
         pairs = kept if prev["pairs"] is None else prev["pairs"].unionByName(kept)
         if new_mark is not None:
             pairs = pairs.where(F.col("order_date") >= F.lit(new_mark - dt.timedelta(days=lateness_days)))
-        return {
-            "mark": spark.createDataFrame([(new_mark,)], MARK_SCHEMA),
-            "pairs": pairs,
-            "counts": counts,
-        }
+        state.replace("mark", spark.createDataFrame([(new_mark,)], MARK_SCHEMA))
+        state.replace("pairs", pairs)
+        state.replace("counts", counts)
 
     return step
 
@@ -91,6 +94,6 @@ def stream_order_counts_with_late_cutoff(
     spark: SparkSession, landing: dict[str, str], root: str, lateness_days: int = LATENESS_DAYS
 ) -> DataFrame:
     """Run the order feed as a stream and return the per-date kept and dropped counts."""
-    state = StreamState(spark, posixpath.join(root, "state"), ("mark", "pairs", "counts"))
+    state = StreamState(spark, posixpath.join(root, "state"), STATE)
     run_feed(spark, feed_stream(spark, landing), state, _step(spark, lateness_days), posixpath.join(root, "checkpoint"))
     return state.read("counts")

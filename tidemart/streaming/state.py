@@ -1,13 +1,17 @@
 """Exactly-once table state for ``foreachBatch`` streaming jobs.
 
-Each micro-batch reads the state tables as of the last committed batch and
-writes their next copies into folders named after its batch id and a fresh
-attempt token, then records a commit marker naming that attempt. Spark replays
-a micro-batch after a failure with the same batch id: a batch whose marker
-exists is skipped, and the folders of an attempt that stopped before its
-marker are simply never read. A commit also names its streaming query; batches
-of a new checkpoint, whose numbers start again, are refused. Nothing is overwritten or deleted, so a restart
-resumes without loss or double counting.
+A state table is a list of parts: a base, then the rows that later micro-batches
+changed. A batch writes only its changed rows; a reader takes, per key, the rows
+of the newest part that holds the key. Once a table has ``MOST_PARTS`` parts, the
+next batch merges them into a new base.
+
+A micro-batch writes into folders named after its batch id and a fresh attempt
+token, then commits a small table that lists every state table's parts. Spark
+replays a micro-batch after a failure with the same batch id: a committed batch
+is skipped, and the folders of an attempt that stopped before its commit are
+never read. A commit also names its streaming query; batches of a new
+checkpoint, whose numbers start again, are refused. Nothing is overwritten or
+deleted, so a restart resumes without loss or double counting.
 """
 
 from __future__ import annotations
@@ -15,70 +19,116 @@ from __future__ import annotations
 import posixpath
 import uuid
 from collections.abc import Callable
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from tidemart.sources.store import is_committed, list_dirs
 
 COMMITS = "_commits"
+COMMIT_SCHEMA = "query_id string, name string, parts array<string>"
+MOST_PARTS = 12
 
-BatchFn = Callable[[DataFrame, dict[str, DataFrame | None]], dict[str, DataFrame]]
 
+def overlaid(table: DataFrame, rows: DataFrame, key: list[str]) -> DataFrame:
+    """``table`` with all rows of the keys in ``rows`` replaced by ``rows``; NULL keys are equal."""
+    keys = rows.select(*(F.col(k).alias(f"_new_{k}") for k in key)).distinct()
+    same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_new_{k}")) for k in key])
+    return table.join(keys, same, "left_anti").unionByName(rows)
 
-def _label(batch_id: int, token: str) -> str:
-    return f"b{batch_id:012d}-{token}"
+
+class Attempt:
+    """The state tables as one micro-batch sees and changes them."""
+
+    def __init__(self, spark: SparkSession, root: str, keys: dict[str, list[str]], parts: dict[str, list[str]], label: str):
+        self.spark, self.root, self.keys, self.parts, self.label = spark, root, keys, parts, label
+
+    def _part(self, name: str, label: str) -> DataFrame:
+        return self.spark.read.parquet(posixpath.join(self.root, name, label))
+
+    def read(self, name: str) -> DataFrame | None:
+        """The table with this batch's changes so far; None before its first rows."""
+        if not self.parts.get(name):
+            return None
+        base, *later = self.parts[name]
+        if not later:
+            return self._part(name, base)
+        changes = reduce(DataFrame.unionByName, [self._part(name, p).withColumn("_part", F.lit(k)) for k, p in enumerate(later)])
+        newest = Window.partitionBy(*self.keys[name]).orderBy(F.col("_part").desc())
+        changes = changes.withColumn("_rank", F.rank().over(newest)).where("_rank = 1").drop("_part", "_rank")
+        return overlaid(self._part(name, base), changes, self.keys[name])
+
+    def changed(self, name: str) -> DataFrame:
+        """The rows that this batch wrote to the table."""
+        return self._part(name, self.label)
+
+    def change(self, name: str, rows: DataFrame) -> DataFrame:
+        """Put ``rows`` in place of all rows with their keys; returns the rows as written."""
+        rows.write.parquet(posixpath.join(self.root, name, self.label))
+        self.parts[name] = [*self.parts.get(name, []), self.label]
+        return self.changed(name)
+
+    def replace(self, name: str, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table."""
+        label = f"{self.label}-base"
+        rows.write.parquet(posixpath.join(self.root, name, label))
+        self.parts[name] = [label]
+
+
+Step = Callable[[DataFrame, Attempt], None]
 
 
 class StreamState:
-    """The state tables of one streaming job under a shared folder."""
+    """The state tables of one streaming job under a shared folder; ``keys`` holds each table's key columns."""
 
-    def __init__(self, spark: SparkSession, root: str, names: tuple[str, ...]):
+    def __init__(self, spark: SparkSession, root: str, keys: dict[str, list[str]]):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.names = names
-
-    def _path(self, name: str, label: str) -> str:
-        return posixpath.join(self.root, name, label)
+        self.keys = keys
 
     def committed(self) -> tuple[int, str] | None:
         """(batch id, attempt label) of the newest committed micro-batch."""
-        best = None
-        for label in list_dirs(self.spark, posixpath.join(self.root, COMMITS)):
-            if not label.startswith("b") or not is_committed(self.spark, self._path(COMMITS, label)):
-                continue
-            batch = int(label[1:].split("-", 1)[0])
-            if best is None or batch > best[0]:
-                best = (batch, label)
-        return best
+        commits = posixpath.join(self.root, COMMITS)
+        done = [n for n in list_dirs(self.spark, commits) if n.startswith("b") and is_committed(self.spark, posixpath.join(commits, n))]
+        return max(((int(n[1:].split("-", 1)[0]), n) for n in done), default=None)
 
-    def read(self, name: str) -> DataFrame | None:
+    def _last(self) -> tuple[int, str, dict[str, list[str]]] | None:
+        """Batch id, query id and parts of the newest commit."""
         last = self.committed()
         if last is None:
             return None
-        return self.spark.read.parquet(self._path(name, last[1]))
+        rows = self.spark.read.parquet(posixpath.join(self.root, COMMITS, last[1])).collect()
+        return last[0], rows[0]["query_id"], {r["name"]: list(r["parts"]) for r in rows}
 
-    def apply(self, batch: DataFrame, batch_id: int, step: BatchFn) -> None:
-        last = self.committed()
+    def read(self, name: str) -> DataFrame | None:
+        """A table as of the newest commit."""
+        last = self._last()
+        return None if last is None else Attempt(self.spark, self.root, self.keys, last[2], "").read(name)
+
+    def apply(self, batch: DataFrame, batch_id: int, step: Step) -> None:
+        last = self._last()
         query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId") or ""
         if last is not None:
-            owner = self.spark.read.parquet(self._path(COMMITS, last[1])).first()["query_id"]
-            if owner != query_id:
+            if last[1] != query_id:
                 raise RuntimeError(f"{self.root} belongs to another streaming query: its checkpoint was lost or replaced")
             if last[0] >= batch_id:
                 return
-        previous = {name: self.read(name) for name in self.names}
-        new = step(batch, previous)
-        label = _label(batch_id, uuid.uuid4().hex[:12])
-        for name in self.names:
-            new[name].write.parquet(self._path(name, label))
-        self.spark.range(1).selectExpr(f"{batch_id} AS batch_id", f"'{query_id}' AS query_id").write.parquet(self._path(COMMITS, label))
+        label = f"b{batch_id:012d}-{uuid.uuid4().hex[:12]}"
+        attempt = Attempt(self.spark, self.root, self.keys, last[2] if last else {}, label)
+        step(batch, attempt)
+        for name in self.keys:
+            if len(attempt.parts[name]) > MOST_PARTS:
+                attempt.replace(name, attempt.read(name))
+        rows = [(query_id, name, attempt.parts[name]) for name in self.keys]
+        self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.parquet(posixpath.join(self.root, COMMITS, label))
 
 
 def run_feed(
     spark: SparkSession,
     stream: DataFrame,
     state: StreamState,
-    step: BatchFn,
+    step: Step,
     checkpoint: str,
     every: str | None = None,
     timeout_seconds: float | None = None,
