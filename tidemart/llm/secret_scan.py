@@ -2,10 +2,10 @@
 
 Known formats are assignments to names such as ``password``, access keys and
 long hexadecimal strings. Beyond them, every long unbroken string is tested for
-randomness. Its encoding is inferred (hexadecimal, base 32 or base 64), and
-three tests look at it as a sequence of numbers: chi-squared for the uniform use
-of the alphabet, the runs test for values above and below the middle, and
-lag-one serial correlation. Written words fail these tests.
+randomness. Its encoding is inferred (digits, hexadecimal, base 32, base 36 or
+base 64), and three tests look at it as a sequence of numbers: chi-squared for
+the uniform use of the alphabet, the runs test for values above and below the
+middle, and lag-one serial correlation. Written words fail these tests.
 
 Whether a string counts as written is decided per length class with the
 Benjamini-Hochberg rule over the whole corpus, so that of all strings cleared
@@ -38,9 +38,13 @@ KNOWN = ("assign", "access", "hex")
 _UPPER, _LOWER, _DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz", "0123456789"
 # Name, what all characters must be, the alphabet in the order of its values.
 ENCODINGS = (
+    ("digits", "[0-9]*", _DIGITS),
     ("hex", "[0-9a-f]*", _DIGITS + "abcdef"),
     ("HEX", "[0-9A-F]*", _DIGITS + "ABCDEF"),
-    ("base32", "[A-Z2-7]*", _UPPER + "234567"),
+    ("base32", "[a-z2-7]*", _LOWER + "234567"),
+    ("BASE32", "[A-Z2-7]*", _UPPER + "234567"),
+    ("base36", "[0-9a-z]*", _DIGITS + _LOWER),
+    ("BASE36", "[0-9A-Z]*", _DIGITS + _UPPER),
     ("base64", "[A-Za-z0-9+/]*", _UPPER + _LOWER + _DIGITS + "+/"),
 )
 MOST_EVIDENCE = 30.0
