@@ -1,8 +1,8 @@
 """Find personal data in texts: known formats, and identifiers found through their contexts.
 
 Known formats are e-mail addresses, IP addresses, payment cards and phone
-numbers. They seed a bootstrap: the words in front of a known entity form a
-lexical pattern, such as "account number". Patterns and identifier-like strings
+numbers. They seed a bootstrap: the words in front of a known entity form
+lexical patterns, such as "account number" and "number". Patterns and identifier-like strings
 (letters, digits and hyphens, at least five digits) make a graph that is scored
 in rounds: a pattern is as good as the share of its instances that are known, an
 instance as good as its best pattern. Strings that reach ``LEAST_SCORE`` are
@@ -58,10 +58,11 @@ _VALID = {
 }
 
 
-def _context(before: Column) -> Column:
-    """The last two words of the text in front, in lower case; null if there are fewer."""
-    words = F.regexp_extract(F.lower(before), r"(?:^|\s)(\S+\s+\S+)\s*+$", 1)
-    return F.when(words != "", F.regexp_replace(words, r"\s+", " "))
+def _contexts(before: Column) -> Column:
+    """The last two words of the text in front, if there are two, and the last one by its letters alone; in lower case."""
+    two = F.regexp_replace(F.regexp_extract(F.lower(before), r"(?:^|\s)(\S+\s+\S+)\s*+$", 1), r"\s+", " ")
+    one = F.regexp_extract(F.lower(before), r"(\p{L}++)\P{L}*+$", 1)
+    return F.array_distinct(F.filter(F.array(two, one), lambda words: words != ""))
 
 
 def _discovered(edges: DataFrame) -> DataFrame:
@@ -94,11 +95,11 @@ def scan(docs: DataFrame) -> DataFrame:
 
     def instances(spans: Column, known: bool) -> DataFrame:
         rows = found.select("row", F.explode(spans).alias("s"))
-        return rows.select("row", "s", _context(F.col("s.before")).alias("pattern"), F.col("s.match").alias("value"), F.lit(known).alias("known"))
+        return rows.select("row", "s", _contexts(F.col("s.before")).alias("patterns"), F.col("s.match").alias("value"), F.lit(known).alias("known"))
 
     unknown = instances(F.col("id"), False)
-    edges = instances(F.concat(*KNOWN), True).unionByName(unknown).where("pattern is not null")
-    new = stored(_discovered(edges.select("pattern", "value", "known")), "discovered")
+    edges = instances(F.concat(*KNOWN), True).unionByName(unknown)
+    new = stored(_discovered(edges.select(F.explode("patterns").alias("pattern"), "value", "known")), "discovered")
     new = unknown.join(new, "value").groupBy("row").agg(F.collect_list("s").alias("new"))
     found = found.drop("id").join(new, "row", "left").withColumn("id", F.coalesce("new", F.array().cast(SPANS)))
     kinds = enumerate((*KNOWN, "id"))

@@ -2,6 +2,8 @@
 
 A span is a struct of start and end (code points, end exclusive), the matched
 text and up to ``BEFORE`` characters between the previous match and this one.
+Members of a list, with no words but "and" or "or" between them, all have the
+characters in front of the first.
 """
 
 from __future__ import annotations
@@ -11,6 +13,7 @@ from pyspark.sql import functions as F
 
 SPANS = "array<struct<start:int,end:int,match:string,before:string>>"
 BEFORE = 40
+_IN_LIST = r"^[^\p{L}.!?]*(?:(?i:and|or|und|oder|et|ou|y|o)(?!\p{L})[^\p{L}.!?]*)?$"
 
 
 def with_matches(docs: DataFrame, patterns: dict[str, str], text: str = "text") -> DataFrame:
@@ -30,15 +33,14 @@ def _positions(parts: Column, found: Column) -> Column:
     def step(done: Column, pair: Column) -> Column:
         start = done["at"] + F.length(pair["part"])
         end = start + F.length(pair["match"])
-        span = F.struct(
-            start.alias("start"), end.alias("end"), pair["match"].alias("match"),
-            F.substring(pair["part"], -BEFORE, BEFORE).alias("before"),
-        )
-        more = F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
+        in_list = (done["at"] > 0) & (F.length(pair["part"]) < BEFORE) & pair["part"].rlike(_IN_LIST)
+        before = F.when(in_list, done["before"]).otherwise(F.substring(pair["part"], -BEFORE, BEFORE))
+        span = F.struct(start.alias("start"), end.alias("end"), pair["match"].alias("match"), before.alias("before"))
+        more = F.struct(end.alias("at"), before.alias("before"), F.concat(done["spans"], F.array(span)).alias("spans"))
         return F.when(pair["match"].isNull(), done).otherwise(more)
 
     nothing = F.array().cast(SPANS)
-    begin = F.struct(F.lit(0).alias("at"), nothing.alias("spans"))
+    begin = F.struct(F.lit(0).alias("at"), F.lit("").alias("before"), nothing.alias("spans"))
     pairs = F.arrays_zip(parts.alias("part"), found.alias("match"))
     return F.coalesce(F.aggregate(pairs, begin, step, lambda done: done["spans"]), nothing)
 
