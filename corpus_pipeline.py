@@ -23,17 +23,25 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, folder: str)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of each near-duplicate class, keep the document with the smallest id.
+    """Of each near-duplicate class, keep one row: that with the smallest id, rows without an id last.
 
-    Rows without an id stay; rows that share one stay or go together.
+    Rows are told apart by a key of their own, as ids can be missing or repeated.
     """
-    return _without(docs, similar_text.classes(docs).where("doc_id <> class_id"))
+    keyed = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "keyed-documents")
+    classes = similar_text.classes(keyed.select(F.col("_row").alias("doc_id"), "text")).where("n_links > 0")
+    members = classes.select(F.col("doc_id").alias("_row"), "class_id").join(keyed.select("_row", "doc_id"), "_row")
+    members = stored(members, "similar-rows")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    kept = members.groupBy("class_id").agg(F.min(order)["_row"].alias("_row"))
+    dropped = stored(members.join(kept, "_row", "left_anti").select("_row"), "dropped-rows")
+    return keyed.join(dropped, "_row", "left_anti").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that largely repeat benchmark items. Rows without an id stay."""
+    """Drop documents that largely repeat benchmark items."""
     items = jobs.table(spark, folder, "benchmark")
-    return _without(docs, decontaminate.contamination(docs, items).where("contaminated"))
+    rows = docs.select(F.struct("*").alias("doc_id"), "text")  # whole rows, as ids can be missing or repeated
+    return decontaminate.contamination(rows, items).where("not contaminated").select("doc_id.*")
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -46,11 +54,6 @@ def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return jobs.encoded_documents(docs)
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    dropped = stored(dropped.select(F.col("doc_id").cast(docs.schema["doc_id"].dataType).alias("doc_id")).distinct(), "dropped-documents")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
-
-
 STAGES = [
     ("language", keep_identified_languages),
     ("similar", keep_one_of_similar),

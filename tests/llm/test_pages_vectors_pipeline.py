@@ -82,3 +82,23 @@ def test_pipeline_stages_keep_the_columns_and_shrink_the_corpus(spark):
         before = docs.count()
     assert docs.groupBy("doc_id").count().where("count > 1").count() == 0
     assert corpus_pipeline.STAGES[-1][1](spark, docs, folder).count() == before
+
+
+def test_pipeline_decides_for_each_row_whatever_its_id(spark, tmp_path):
+    import corpus_pipeline
+
+    # Texts and addresses are made up for the test.
+    story = "the quick brown fox jumps over the lazy dog while seventeen small owls watch from the old oak tree"
+    item = "which of these fourteen words would a careful reader expect to find in an exam"
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    schema = "doc_id long, text string, n_chars long"
+    make = lambda rows: spark.createDataFrame([(k, text, len(text)) for k, text in rows], schema)
+    run = lambda stage, rows: sorted(((r["doc_id"] or 0, r["text"]) for r in stage(spark, make(rows), str(tmp_path)).collect()))
+
+    other = "nothing in this sentence is like any of the others that stand in this small table"
+    rows = [(7, story), (3, story), (3, story), (None, story), (None, other), (None, other), (3, "short text of its own")]
+    assert run(corpus_pipeline.keep_one_of_similar, rows) == [(0, other), (3, "short text of its own"), (3, story)]
+    assert run(corpus_pipeline.drop_contaminated, [(None, item), (1, item), (1, story), (None, story)]) == [(0, story), (1, story)]
+    mails = [(None, "write to ann@mail.example.com"), (5, "ask bob@mail.example.com"), (5, "no address here"), (5, "or eve@mail.example.com today")]
+    mask = corpus_pipeline.personal_data.MASK
+    assert run(corpus_pipeline.mask_personal_data, mails) == [(0, f"write to {mask}"), (5, f"ask {mask}"), (5, "no address here"), (5, f"or {mask} today")]

@@ -109,10 +109,11 @@ def scan(docs: DataFrame) -> DataFrame:
 def masked(docs: DataFrame) -> DataFrame:
     """``docs`` with ``[personal data]`` in place of each span found, and n_chars, if there is one, counted anew.
 
-    Texts without personal data stay as they are, as do rows without a doc_id.
-    Rows that share a doc_id must be copies.
+    Texts without personal data stay as they are. Whole rows go through the
+    scan, so each is masked at its own positions, whatever its doc_id.
     """
-    spans = scan(docs).select("doc_id", F.sort_array(F.concat(*KNOWN, "id")).alias("_spans")).where("size(_spans) > 0").dropDuplicates(["doc_id"])
+    found = scan(docs.select(F.struct("*").alias("doc_id"), "text"))
+    found = found.select("doc_id.*", F.sort_array(F.concat(*KNOWN, "id")).alias("_spans"))
 
     def step(done: Column, span: Column) -> Column:
         gap = F.substr(F.col("text"), done["at"] + 1, F.greatest(span["start"] - done["at"], F.lit(0)))
@@ -121,13 +122,13 @@ def masked(docs: DataFrame) -> DataFrame:
 
     begin = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
     whole = F.aggregate("_spans", begin, step, lambda done: F.concat(done["text"], F.substr(F.col("text"), done["at"] + 1)))
-    text = F.when(F.col("_spans").isNull(), F.col("text")).otherwise(whole)
-    joined_docs = docs.join(spans, "doc_id", "left").withColumn("_masked", text)
+    none = F.size("_spans") == 0
+    found = found.withColumn("_masked", F.when(none, F.col("text")).otherwise(whole))
     new = {"text": F.col("_masked")}
     if "n_chars" in docs.columns:
         count = F.length("_masked").cast(docs.schema["n_chars"].dataType)
-        new["n_chars"] = F.when(F.col("_spans").isNull(), F.col("n_chars")).otherwise(count)
-    return joined_docs.select(*(new.get(c, F.col(c)).alias(c) for c in docs.columns))
+        new["n_chars"] = F.when(none, F.col("n_chars")).otherwise(count)
+    return found.select(*(new.get(c, F.col(c)).alias(c) for c in docs.columns))
 
 
 def report(docs: DataFrame) -> DataFrame:
