@@ -76,10 +76,10 @@ def merged(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
 
 
 def _blocks(items: DataFrame, block_chars: int) -> Iterator[list[tuple[str | None, str | None]]]:
-    """The items in blocks of about ``block_chars`` characters, dealt by hash."""
+    """The items in blocks of about ``block_chars`` characters, dealt by hash; one empty block if no item has text."""
     items = items.select(F.col("item_id").cast("string").alias("item"), "text").where(F.length("text") > 0)
     total = items.agg(F.sum(F.length("text"))).first()[0] or 0
-    n = -(-total // block_chars)
+    n = max(1, -(-total // block_chars))
     for k in range(n):
         yield [tuple(r) for r in items.where(F.pmod(F.xxhash64("item", "text"), F.lit(n)) == k).collect()]
 
