@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 import os
-import tempfile
 from decimal import Decimal
 
 import duckdb
@@ -37,8 +36,6 @@ def spark():
     )
     session.sparkContext.setLogLevel("ERROR")
     configure(session)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="tidemart-test-"))
     yield session
 
 

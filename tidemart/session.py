@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import posixpath
 import re
 import tempfile
@@ -20,6 +21,10 @@ JOB_CONF = {
 }
 
 
+# Names the work folder of one session; unlike ``spark.checkpoint.dir`` it can be set at any time.
+SHARED_DIR = "tidemart.shared.dir"
+
+
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the runtime settings the jobs depend on to an existing session."""
     for key, value in JOB_CONF.items():
@@ -30,16 +35,17 @@ def configure(spark: SparkSession) -> SparkSession:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and written tables.
 
-    It is read from ``spark.checkpoint.dir`` (or the context's checkpoint dir).
-    Only a session that runs on one machine may leave it unset and gets a
-    temporary folder; a cluster's machines would not see each other's.
+    It is read from ``tidemart.shared.dir``, then ``spark.checkpoint.dir``, then
+    the context's checkpoint dir. Only a session that runs on one machine may
+    leave all three unset and gets a temporary folder; a cluster's machines
+    would not see each other's.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    path = spark.conf.get(SHARED_DIR, None) or spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path and spark.sparkContext.master.split("[")[0] == "local":
         path = tempfile.mkdtemp(prefix="tidemart-")
-        spark.conf.set("spark.checkpoint.dir", path)
+        spark.conf.set(SHARED_DIR, path)
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder "
@@ -62,5 +68,9 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
 
 
 def kept_dir(spark: SparkSession, job: str, source: str) -> str:
-    """The folder under the shared folder that all runs of a job over one source use."""
-    return posixpath.join(shared_dir(spark), "tidemart", job, re.sub(r"\W+", "-", source).strip("-"))
+    """The folder under the shared folder that all runs of a job over one source use.
+
+    Its name ends in a digest of the source's path, so no two sources share it.
+    """
+    name = re.sub(r"\W+", "-", source).strip("-")
+    return posixpath.join(shared_dir(spark), "tidemart", job, f"{name[-80:]}-{hashlib.sha256(source.encode()).hexdigest()[:12]}")
