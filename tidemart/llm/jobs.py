@@ -19,11 +19,13 @@ from tidemart.llm import (
     language,
     personal_data,
     pieces,
+    ranked_search,
     repeated_text,
     secret_scan,
     similar_text,
     similar_vectors,
     token_files,
+    vector_search,
     warc,
 )
 from tidemart.llm.tables import limit_batches
@@ -105,3 +107,14 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate class and number of links of every document."""
     return similar_text.classes(table(spark, folder, "documents"))
+
+
+def vector_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The five embeddings with the greatest inner product for every fiftieth one."""
+    vectors = table(spark, folder, "embeddings")
+    return vector_search.nearest(vectors.where("vec_id % 50 = 0"), vectors)
+
+
+def documents_for_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The fifty documents that score best on the terms of each benchmark item."""
+    return ranked_search.ranked(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
