@@ -106,26 +106,27 @@ def _products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 def _search_trees(items: ItemTree, docs: np.ndarray, values: np.ndarray, ranking: Ranking) -> None:
-    """Rank ``docs`` (rows of ``values``) for all items of the tree."""
+    """Rank ``docs`` (rows of ``values``) for all items of the tree, the most promising documents first."""
     levels = [values]
-    while len(levels[-1]) > 1:
+    while len(levels) == 1 or len(levels[-1]) > 1:
         levels.append(np.maximum.reduceat(levels[-1], np.arange(0, len(levels[-1]), FANOUT), axis=0))
     starts = np.arange(0, len(items.items), ITEMS_PER_NODE)
-
-    def visit(level: int, node: int, alive: np.ndarray) -> None:
-        """``alive``: the item nodes that may want a document below this one."""
+    # Pairs of a document node and the item nodes that may want a document below it.
+    pairs = [(len(levels) - 1, 0, np.arange(len(items.nodes)))]
+    while pairs:
+        level, node, alive = pairs.pop()
         below = slice(node * FANOUT, (node + 1) * FANOUT)
-        weakest = np.minimum.reduceat(ranking.weakest[items.items], starts)[alive]
+        held = np.flatnonzero(levels[level][node])
+        most = levels[level][node : node + 1, held]
+        weakest = np.minimum.reduceat(ranking.weakest[items.items], starts)
+        alive = alive[_products(most, items.nodes[np.ix_(alive, held)])[0] >= weakest[alive]]
         if level > 1:
-            bounds = _products(levels[level - 1][below], items.nodes[alive])
-            for child in np.argsort(-bounds.max(axis=1), kind="stable"):
-                wanted = bounds[child] >= np.minimum.reduceat(ranking.weakest[items.items], starts)[alive]
-                if wanted.any():
-                    visit(level - 1, node * FANOUT + int(child), alive[wanted])
-            return
-        held = np.flatnonzero(levels[1][node])
-        most = levels[1][node : node + 1, held]
-        alive = alive[_products(most, items.nodes[np.ix_(alive, held)])[0] >= weakest]
+            bounds = _products(levels[level - 1][below, held], items.nodes[np.ix_(alive, held)])
+            for child in np.argsort(bounds.max(axis=1, initial=0), kind="stable").tolist():
+                wanted = alive[bounds[child] >= weakest[alive]]
+                if len(wanted):
+                    pairs.append((level - 1, node * FANOUT + child, wanted))
+            continue
         rows = (alive[:, None] * ITEMS_PER_NODE + np.arange(ITEMS_PER_NODE)).ravel()
         rows = rows[rows < len(items.items)]
         leaves = items.leaves[np.ix_(rows, held)]
@@ -133,13 +134,9 @@ def _search_trees(items: ItemTree, docs: np.ndarray, values: np.ndarray, ranking
         rows = rows[wanted]
         scores = _products(leaves[wanted], values[below, held])
         good = scores >= ranking.weakest[items.items[rows]][:, None]
-        for row in np.flatnonzero(good.any(axis=1)):
+        for row in np.flatnonzero(good.any(axis=1)).tolist():
             ranking.add(int(items.items[rows[row]]), docs[below][good[row]], scores[row][good[row]])
 
-    if len(levels) == 1:
-        levels.append(values)
-    visit(len(levels) - 1, 0, np.arange(len(items.nodes)))
-
 
 def _searcher(shared, k: int):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
