@@ -17,7 +17,7 @@ from tidemart.operators import history as hist
 from tidemart.operators.incremental import high_water_filter, merge_upsert
 from tidemart.operators.quality import key_cardinality as count_per_key
 from tidemart.operators.replay import replayed_order_items, stale_or_missing
-from tidemart.plans import build, checks, reports
+from tidemart.plans import build, checks, clean, reports
 from tidemart.plans.models import RUN_DATE, Warehouse
 from tidemart.session import ensure_checkpoint_dir, kept_dir, new_run_dir
 from tidemart.sources.raw import Sources
@@ -359,6 +359,21 @@ def checked_build(spark: SparkSession, sf_dir: str) -> DataFrame:
     return build.checked_build(Sources(spark, sf_dir), _store(spark, "checked").root, RUN_DATE)
 
 
+def build_from_clean_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Build every layer from the source rows that pass all declared checks; rows kept and set aside per table."""
+    store = _store(spark, "clean")
+    rows = TableStore(spark, store.root + "/rows")
+    ingested = TableStore(spark, store.root + "/ingested")
+    sources = Sources(spark, sf_dir)
+    build.ingest_raw_sources(sources, ingested, count=False)
+    kept = clean.set_aside(build.StoredSources(sources, ingested), rows)
+    store.write("layers", build.checked_build(kept, store.root, RUN_DATE))
+    failed = store.read("layers").where("status <> 'passed'")
+    if not failed.isEmpty():
+        raise ValueError(f"checks fail on clean rows: {failed.collect()}")
+    return clean.outcomes(rows)
+
+
 def daily_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
     return build.daily_refresh(Sources(spark, sf_dir), _store(spark, "refresh").root)
 

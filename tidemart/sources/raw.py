@@ -115,6 +115,8 @@ class Sources:
     here, never rows.
     """
 
+    stored = False  # whether ``current`` reads written tables
+
     def __init__(self, spark: SparkSession, folder: str, *, lookup_path: str | None = None):
         self.spark = configure(spark)
         self.folder = folder

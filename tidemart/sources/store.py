@@ -75,11 +75,11 @@ class TableStore:
             raise FileNotFoundError(f"table {name} has no committed version under {self.root}")
         return self.spark.read.parquet(version_path(self.table_dir(name), v))
 
-    def write(self, name: str, df: DataFrame) -> int:
+    def write(self, name: str, df: DataFrame, partition_by: tuple[str, ...] = ()) -> int:
         """Write ``df`` as a new version above every existing folder and return its number."""
         existing = all_versions(self.spark, self.table_dir(name))
         version = existing[-1] + 1 if existing else 1
-        df.write.mode("errorifexists").parquet(version_path(self.table_dir(name), version))
+        df.write.mode("errorifexists").partitionBy(*partition_by).parquet(version_path(self.table_dir(name), version))
         return version
 
     def row_count(self, name: str) -> int:
