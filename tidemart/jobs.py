@@ -13,13 +13,16 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemart.operators import accounts
 from tidemart.operators import history as hist
-from tidemart.operators.incremental import high_water_filter, merge_upsert
+from tidemart.operators.incremental import high_water_filter, repair_fact, repair_report
 from tidemart.operators.quality import key_cardinality as count_per_key
 from tidemart.operators.replay import replayed_order_items, stale_or_missing
+from tidemart.operators.restate import revenue_restatements
 from tidemart.plans import build, checks, clean, reports
 from tidemart.plans.models import RUN_DATE, Warehouse
 from tidemart.session import ensure_checkpoint_dir, kept_dir, new_run_dir
+from tidemart.sources.dated import DatedTable
 from tidemart.sources.raw import Sources
 from tidemart.sources.schemas import RAW_ORDER
 from tidemart.sources.store import TableStore
@@ -381,14 +384,15 @@ def daily_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
 # ---- incremental loads ---------------------------------------------------------------
 
 def _two_run_load(spark: SparkSession, sf_dir: str, fact: str, date_col: str, key: str) -> DataFrame:
+    """A full load of the rows landed before a day, then an incremental one that writes only the dates it changes."""
     sources = Sources(spark, sf_dir)
     store = _store(spark, f"incremental_{fact}")
-    first = Warehouse(sources.restricted(FIRST_LOAD_BEFORE), RUN_DATE).model(fact)
-    v1 = store.write(fact, first)
-    target = store.read(fact, v1)
+    table = DatedTable(spark, store.table_dir(fact), date_col, key)
+    table.create(Warehouse(sources.restricted(FIRST_LOAD_BEFORE), RUN_DATE).model(fact))
+    target = table.read()
     store.write("batch", high_water_filter(Warehouse(sources, RUN_DATE).model(fact), target, date_col))
-    v2 = store.write(fact, merge_upsert(target, store.read("batch"), key))
-    return store.read(fact, v2)
+    table.upsert(store.read("batch"))
+    return table.read().select(*store.read("batch").columns)
 
 
 def incremental_order_items_load(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -405,12 +409,37 @@ def order_items_after_daily_loads(spark: SparkSession, sf_dir: str) -> DataFrame
     return replayed_order_items(s.raw("orderitems"), s.raw("shop_orders"), REPLAY_FIRST_RUN, REPLAY_LAST_RUN)
 
 
+def repair_incremental_sales_fact(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Give a fact left by daily loads what they missed; per order date the items mended and the revenue before and after."""
+    store = _store(spark, "repair")
+    table = DatedTable(spark, store.table_dir("fct_order_items"), "order_date", "orderitem_id")
+    loaded = table.create(order_items_after_daily_loads(spark, sf_dir))
+    store.write("truth", warehouse(spark, sf_dir).fct_order_items)
+    repair_fact(table, store.read("truth"), store)
+    return repair_report(table, loaded, store)
+
+
 def late_rows_missed_by_incremental(spark: SparkSession, sf_dir: str) -> DataFrame:
     s = Sources(spark, sf_dir)
     replayed = replayed_order_items(s.raw("orderitems"), s.raw("shop_orders"), REPLAY_FIRST_RUN, REPLAY_LAST_RUN)
     return stale_or_missing(Warehouse(s, RUN_DATE).fct_order_items, replayed, s.raw("orderitems"))
 
 
+def monthly_revenue_restatements(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Revenue of each order month as it was known at every month start of ten years."""
+    s = Sources(spark, sf_dir)
+    return revenue_restatements(s.raw("orderitems"), s.raw("shop_orders"), REPLAY_FIRST_RUN, REPLAY_LAST_RUN)
+
+
+# ---- customers ---------------------------------------------------------------------------
+
+def merge_customer_accounts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Accounts that share email addresses as one person, with the person's totals."""
+    w = warehouse(spark, sf_dir)
+    persons = accounts.person_of_customer(w.sources.raw("shoppers"), _store(spark, "accounts"))
+    return accounts.totals_per_person(persons, w.present_customer_360)
+
+
 # ---- customer history ------------------------------------------------------------------
 
 def _shopper_versions(spark: SparkSession, sf_dir: str) -> DataFrame:
