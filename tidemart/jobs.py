@@ -15,23 +15,29 @@ from pyspark.sql import functions as F
 
 from tidemart.operators import accounts
 from tidemart.operators import history as hist
+from tidemart.operators.erase import erase_customers
 from tidemart.operators.incremental import high_water_filter, repair_fact, repair_report
 from tidemart.operators.quality import key_cardinality as count_per_key
 from tidemart.operators.replay import replayed_order_items, stale_or_missing
 from tidemart.operators.restate import revenue_restatements
-from tidemart.plans import build, checks, clean, reports
-from tidemart.plans.models import RUN_DATE, Warehouse
+from tidemart.plans import build, checks, clean, rebuild, reports
+from tidemart.plans.models import CHECKED_BASE, RUN_DATE, Warehouse
 from tidemart.session import ensure_checkpoint_dir, kept_dir, new_run_dir
+from tidemart.sources.catalog import NamedSchemas
 from tidemart.sources.dated import DatedTable
-from tidemart.sources.raw import Sources
-from tidemart.sources.schemas import RAW_ORDER
-from tidemart.sources.store import TableStore
+from tidemart.sources.raw import Sources, latest_versions
+from tidemart.sources.schemas import RAW_ORDER, RAW_TABLES
+from tidemart.sources.store import TableStore, version_path
 
 SHOPPER_COLUMNS = ["customer_id", "first_name", "last_name", "email", "country"]
 EMAIL_AND_COUNTRY = ["email", "country"]
 ALL_SHOPPER_FIELDS = ["first_name", "last_name", "email", "country"]
 FIRST_LOAD_BEFORE = "2022-01-01 00:00:00"
 SALES_MODELS = ("fct_order_items", "dim_product", "dim_customer")
+HISTORY_BEFORE = dt.datetime(2016, 1, 1)
+SNAPSHOT_AT = dt.datetime(2024, 6, 1)
+STATE_BEFORE = "2023-01-01 00:00:00"
+BUCKETED_BY = {"prep_orders": "order_id", "prep_orderitems": "order_id", "prep_returns": "order_id", "fct_order_items": "order_id", "fct_returns": "order_id"}
 REPLAY_FIRST_RUN = dt.date(2016, 1, 1)
 REPLAY_LAST_RUN = dt.date(2026, 1, 1)
 
@@ -219,6 +225,58 @@ def present_campaign_subcategory_performance(spark: SparkSession, sf_dir: str) -
     return stored_warehouse(spark, sf_dir, "fct_order_items", "dim_product").present_campaign_subcategory_performance
 
 
+def _earlier_marts(spark: SparkSession, sf_dir: str, store: TableStore) -> Warehouse:
+    """Facts and marts as a build before STATE_BEFORE left them, written to ``store``; returns the models over all rows."""
+    sources = Sources(spark, sf_dir)
+    rebuild.build_marts_from(Warehouse(sources.restricted(STATE_BEFORE), RUN_DATE), store)
+    return Warehouse(sources, RUN_DATE)
+
+
+def compare_mart_builds(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What changed in each column of the marts between a build from earlier rows and one from all rows."""
+    store = _store(spark, "mart_builds")
+    old, new = (TableStore(spark, f"{store.root}/{build}") for build in ("old", "new"))
+    rebuild.build_marts_from(_earlier_marts(spark, sf_dir, old), new)
+    return rebuild.compare_marts(old, new)
+
+
+def refresh_from_new_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Bring earlier facts and marts up to date from the rows that landed since; rows added, replaced and unchanged per table."""
+    store = _store(spark, "refresh_new_rows")
+    before, after = (TableStore(spark, f"{store.root}/{state}") for state in ("before", "after"))
+    w = _earlier_marts(spark, sf_dir, before)
+    sales = DatedTable(spark, store.table_dir("fct_order_items"), "order_date", "orderitem_id")
+    sales.create(before.read("fct_order_items"))
+    rebuild.refresh(w, sales, before, after, STATE_BEFORE)
+    return rebuild.refresh_report(sales, before, after)
+
+
+def publish_named_schemas(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Publish every layer as a named schema and list its tables with the rows that SQL users get."""
+    store = _store(spark, "published")
+    return publish_warehouse(warehouse(spark, sf_dir), customer_history(spark, sf_dir), NamedSchemas(spark, store.root)).tables()
+
+
+def publish_warehouse(w: Warehouse, history: DataFrame, schemas: NamedSchemas) -> NamedSchemas:
+    """Publish base views, the tables of all other layers, the country lookup and the customer history.
+
+    Facts and order headers are bucketed by order, so that they join on it
+    without a shuffle.
+    """
+    base = TableStore(w.spark, schemas.root + "/base_rows")
+    for name in CHECKED_BASE:
+        version = base.write(name, w.checked_model(name))
+        schemas.publish_view("base", name, version_path(base.table_dir(name), version))
+        if CHECKED_BASE[name]:
+            w.sources.keep(CHECKED_BASE[name], base.read(name, version))
+    for layer, names in (("prep", build.PREP_MODELS), ("dimensional", build.STAR_MODELS), ("present", build.MART_MODELS)):
+        for name in names:
+            w.use(name, w.spark.table(schemas.publish_table(layer, name, w.model(name), BUCKETED_BY.get(name))))
+    schemas.publish_table("seeds", "country_region_mapping", w.country_lookup)
+    schemas.publish_table("snapshots", "snapshot_customer", history)
+    return schemas
+
+
 def mart_revenue_reconciliation(spark: SparkSession, sf_dir: str) -> DataFrame:
     w = stored_warehouse(spark, sf_dir, *SALES_MODELS)
     return reports.mart_revenue_reconciliation(
@@ -274,6 +332,15 @@ def revenue_by_month_region_category(spark: SparkSession, sf_dir: str) -> DataFr
     return reports.revenue_by_month_region_category(stored_warehouse(spark, sf_dir, *SALES_MODELS).present_sales_overview)
 
 
+def campaign_new_customers(spark: SparkSession, sf_dir: str) -> DataFrame:
+    w = warehouse(spark, sf_dir)
+    return reports.campaign_new_customers(w.fct_order_items, w.dim_marketing_campaign)
+
+
+def customer_value_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return reports.customer_value_scores(warehouse(spark, sf_dir).fct_order_items)
+
+
 def sales_by_dimension(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Sales per year, quarter, customer sub-region, payment method and campaign."""
     overview = stored_warehouse(spark, sf_dir, *SALES_MODELS).present_sales_overview
@@ -440,6 +507,23 @@ def merge_customer_accounts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return accounts.totals_per_person(persons, w.present_customer_360)
 
 
+ERASED_TABLES = ("shoppers", "product_ratings", "customer_history", "dim_customer", "fct_ratings", "present_sales_overview", "present_customer_360")
+
+
+def erase_customer_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Store the tables that hold personal data and erase that of every hundredth customer from all of them."""
+    w, store = warehouse(spark, sf_dir), _store(spark, "erase")
+    for name in ("fct_order_items", "dim_product", *ERASED_TABLES):
+        if name in ("shoppers", "product_ratings"):
+            store.write(name, w.sources.raw(name))
+        elif name == "customer_history":
+            store.write(name, customer_history(spark, sf_dir))
+        else:
+            build.write_models(w, store, (name,), count=False)
+    requests = w.sources.raw("shoppers").where("customer_id % 100 = 0").select("customer_id")
+    return erase_customers(store, ERASED_TABLES, requests)
+
+
 # ---- customer history ------------------------------------------------------------------
 
 def _shopper_versions(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -466,6 +550,16 @@ def snapshot_customer_all_columns(spark: SparkSession, sf_dir: str) -> DataFrame
     return _kept_history(spark, sf_dir, "customer_history_all", ALL_SHOPPER_FIELDS)
 
 
+def snapshot_run_at(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """One snapshot run on an existing history, from an extract that lacks some customers."""
+    versions, store = _shopper_versions(spark, sf_dir), _store(spark, "snapshot_run")
+    stamp = F.col("updated_at")
+    store.write("history", hist.daily_snapshot_history(versions.where(stamp < F.lit(HISTORY_BEFORE)), "customer_id", "updated_at", EMAIL_AND_COUNTRY))
+    extract = latest_versions(versions.where((stamp >= F.lit(HISTORY_BEFORE)) & (stamp < F.lit(SNAPSHOT_AT))), RAW_TABLES["shoppers"])
+    store.write("history", hist.snapshot_run(store.read("history"), extract.drop("updated_at"), SNAPSHOT_AT, "customer_id", EMAIL_AND_COUNTRY))
+    return store.read("history")
+
+
 def customer_current(spark: SparkSession, sf_dir: str) -> DataFrame:
     return hist.current_versions(customer_history(spark, sf_dir)).select(*SHOPPER_COLUMNS, "valid_from")
 

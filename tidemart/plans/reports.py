@@ -426,3 +426,59 @@ def regional_revenue_at_order_time(fact: DataFrame, order_country: DataFrame, co
         F.count(F.lit(1)).alias("items"),
         F.coalesce(F.sum("discounted_subtotal"), F.lit(0)).cast(REVENUE).alias("revenue"),
     )
+
+
+def campaign_new_customers(fact: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """For each campaign, the customers won with their first order, those who came back, and what they spent then and later.
+
+    An order without a campaign wins customers as well, under a NULL campaign.
+    Sales without a customer or date are left out. Everything is grouped, per
+    order and then per customer, so no customer's orders are sorted.
+    """
+    orders = fact.where("customer_id is not null and order_date is not null").groupBy("customer_id", "order_id").agg(
+        F.min("order_date").alias("order_date"), F.min("campaign_id").alias("campaign_id"), F.coalesce(F.sum("discounted_subtotal"), F.lit(0)).alias("revenue")
+    )
+    customers = orders.groupBy("customer_id").agg(
+        F.min(F.struct("order_date", "order_id", "campaign_id", "revenue")).alias("first"), F.count("*").alias("orders"), F.sum("revenue").alias("revenue")
+    )
+    won = customers.groupBy(F.col("first.campaign_id").alias("campaign_id")).agg(
+        F.count("*").alias("new_customers"), F.count_if(F.col("orders") > 1).alias("returning_customers"),
+        F.sum("first.revenue").cast("decimal(26,2)").alias("first_order_revenue"), F.sum(F.col("revenue") - F.col("first.revenue")).cast("decimal(26,2)").alias("later_revenue"),
+    )
+    return won.join(campaigns.select("campaign_id", "campaign_name"), "campaign_id", "left").select(
+        "campaign_id", "campaign_name", "new_customers", "returning_customers", "first_order_revenue", "later_revenue"
+    )
+
+
+RANGES = 200
+
+
+def _fifths(df: DataFrame, value: str, score: str) -> DataFrame:
+    """Score each distinct value from 1 to 5 by the share of rows with a smaller one.
+
+    Values are counted first, then summed up in ranges of about equally many
+    values, so neither a frequent value nor the whole column meets in one task.
+    """
+    counts = df.groupBy(value).agg(F.count("*").alias("_n"))
+    number = F.col(value).cast("timestamp").cast("double") if dict(df.dtypes)[value] == "date" else F.col(value).cast("double")
+    edges = sorted(set(counts.select(number.alias("v")).approxQuantile("v", [k / RANGES for k in range(1, RANGES)], 0.001)))
+    counts = counts.withColumn("_range", F.size(F.filter(F.lit(edges).cast("array<double>"), lambda edge: edge <= number)))
+    totals = counts.groupBy("_range").agg(F.sum("_n").alias("_total"))  # at most RANGES rows
+    below = totals.select("_range", F.coalesce(F.sum("_total").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_below"), F.sum("_total").over(Window.partitionBy()).alias("_all"))
+    within = F.coalesce(F.sum("_n").over(Window.partitionBy("_range").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    ranked = counts.withColumn("_within", within).join(F.broadcast(below), "_range")
+    return ranked.select(value, F.expr("cast(1 + 5 * (_below + _within) div _all as int)").alias(score))
+
+
+def customer_value_scores(fact: DataFrame) -> DataFrame:
+    """Score every customer from 1 to 5 on how recently, how often and for how much they bought; 5 is the highest fifth."""
+    orders = fact.where("customer_id is not null and order_date is not null").groupBy("customer_id", "order_id").agg(
+        F.max("order_date").alias("order_date"), F.sum("discounted_subtotal").alias("revenue")
+    )
+    customers = orders.groupBy("customer_id").agg(
+        F.max("order_date").alias("last_order_date"), F.count("order_id").alias("total_orders"), F.coalesce(F.sum("revenue"), F.lit(0)).cast("decimal(26,2)").alias("total_revenue")
+    )
+    out = customers
+    for value, score in (("last_order_date", "recency_score"), ("total_orders", "frequency_score"), ("total_revenue", "monetary_score")):
+        out = out.join(_fifths(customers, value, score), value)
+    return out.select(*customers.columns, "recency_score", "frequency_score", "monetary_score")

@@ -122,6 +122,7 @@ class Sources:
         self.folder = folder
         self.lookup_path = lookup_path or table_path(folder, "country_regions")
         self._raw: dict[str, DataFrame] = {}
+        self._current: dict[str, DataFrame] = {}
 
     def raw(self, name: str) -> DataFrame:
         if name not in self._raw:
@@ -132,7 +133,11 @@ class Sources:
         return self._raw[name]
 
     def current(self, name: str) -> DataFrame:
-        return latest_versions(self.raw(name), RAW_TABLES[name])
+        return self._current[name] if name in self._current else latest_versions(self.raw(name), RAW_TABLES[name])
+
+    def keep(self, name: str, stored: DataFrame) -> None:
+        """Read the current rows of ``name`` from a written table from now on."""
+        self._current[name] = stored
 
     def restricted(self, before: str) -> "Sources":
         """The same sources as they stood before a timestamp (rows landed earlier)."""

@@ -2,7 +2,8 @@
 
 A table is a folder of numbered versions (``v000001`` …). A version counts
 once Spark has committed it (its ``_SUCCESS`` marker exists); readers take the
-newest committed version. Nothing is ever overwritten or deleted: every write
+newest committed version. Nothing is ever overwritten, and nothing deleted that
+an earlier run wrote: every write
 goes to a number above every existing folder, committed or not, so a job
 stopped part-way leaves earlier versions intact and a rerun simply writes a
 newer, equal version.
@@ -58,6 +59,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._written: dict[str, list[int]] = {}
 
     def table_dir(self, name: str) -> str:
         return posixpath.join(self.root, name)
@@ -80,8 +82,17 @@ class TableStore:
         existing = all_versions(self.spark, self.table_dir(name))
         version = existing[-1] + 1 if existing else 1
         df.write.mode("errorifexists").partitionBy(*partition_by).parquet(version_path(self.table_dir(name), version))
+        self._written.setdefault(name, []).append(version)
         return version
 
+    def remove_own_superseded(self, name: str) -> None:
+        """Delete the versions before the newest that this object wrote itself, for data that must not stay."""
+        *old, newest = self._written.get(name) or [None]
+        for version in old:
+            fs, path = _fs(self.spark, version_path(self.table_dir(name), version))
+            fs.delete(path, True)
+        self._written[name] = [newest] if newest else []
+
     def row_count(self, name: str) -> int:
         return self.read(name).count()
 
