@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import posixpath
 import tempfile
 from collections import Counter
 
@@ -17,7 +16,7 @@ from tidemart.plans.models import Warehouse
 from tidemart.sources.raw import Sources
 from tidemart.streaming import jobs as stream
 from tidemart.streaming.late import order_counts_with_late_cutoff, stream_order_counts_with_late_cutoff
-from tidemart.streaming.state import MOST_PARTS, StreamState, run_feed
+from tidemart.streaming.results import BATCH, newest, run
 
 
 def land(df, folder, stamp, years):
@@ -112,28 +111,18 @@ def late_counts_row_by_row(orders):
     return Counter((date, len(ids), dropped[date]) for date, ids in kept.items())
 
 
-def test_small_batches_write_few_rows_until_parts_are_merged(spark, tmp_path):
-    state = StreamState(spark, str(tmp_path), {"t": ["id"]})
-    put = lambda low, high: lambda batch, attempt: attempt.change("t", spark.range(low, high).withColumn("batch", F.lit(low)))
-    state.apply(None, 0, put(0, 1000))
-    for k in range(1, MOST_PARTS + 2):
-        state.apply(None, k, put(k, k + 2))
-        written = spark.read.parquet(posixpath.join(str(tmp_path), "t", state.committed()[1]))
-        assert written.count() == 2
-        assert state.read("t").count() == 1000
-    assert [r["batch"] for r in state.read("t").orderBy("id").limit(5).collect()] == [0, 1, 2, 3, 4]
-    state.apply(None, MOST_PARTS + 1, put(0, 5))
-    assert [r["batch"] for r in state.read("t").orderBy("id").limit(2).collect()] == [0, 1]
-
-
-def test_state_refuses_batches_of_a_replaced_checkpoint(spark, tmp_path):
-    source = str(tmp_path / "feed")
-    spark.range(5).write.parquet(source)
-    state = StreamState(spark, str(tmp_path / "state"), {"ids": ["id"]})
-    stream = spark.readStream.schema("id long").parquet(source)
-    step = lambda batch, attempt: attempt.change("ids", batch)
-    run_feed(spark, stream, state, step, str(tmp_path / "checkpoint"))
-    run_feed(spark, stream, state, step, str(tmp_path / "checkpoint"))
-    assert state.read("ids").count() == 5
-    with pytest.raises(Exception, match="another streaming query"):
-        run_feed(spark, stream, state, step, str(tmp_path / "new-checkpoint"))
+def test_repeated_batches_change_nothing_and_a_new_checkpoint_starts_anew(spark, tmp_path):
+    source, root = str(tmp_path / "feed"), str(tmp_path / "job")
+    spark.createDataFrame([(1, 5), (2, 6)], "id long, v int").write.parquet(source + "/a")
+    counted = lambda: spark.readStream.schema("id long, v int").parquet(source + "/*").groupBy("id").agg(F.sum("v").alias("v"))
+    results = run(counted(), root, lambda rows: rows)
+    assert bag(newest(spark, results, "id")) == {(1, 5): 1, (2, 6): 1}
+    spark.createDataFrame([(2, 1)], "id long, v int").write.parquet(source + "/b")
+    assert run(counted(), root, lambda rows: rows) == results
+    # Made to look as if Spark had repeated the last batch after a stop.
+    last = spark.read.parquet(results).where(f"{BATCH} = 1")
+    spark.createDataFrame(last.collect(), last.schema).write.mode("append").parquet(results)
+    assert bag(newest(spark, results, "id")) == {(1, 5): 1, (2, 7): 1}
+    os.rename(os.path.join(root, "checkpoint"), os.path.join(root, "lost"))
+    again = run(counted(), root, lambda rows: rows)
+    assert again != results and bag(newest(spark, again, "id")) == {(1, 5): 1, (2, 7): 1}

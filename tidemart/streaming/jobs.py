@@ -1,27 +1,28 @@
 """Streaming jobs over landing folders of the raw feeds.
 
 Each feed lands as Parquet files in its own folder. The feeds of one job are
-read as one stream (tagged by feed) so a micro-batch sees every feed's new
-rows together; ``foreachBatch`` merges them into the job's state tables with
-the same batch plans the batch models use. A run takes all that has landed since
-the last one as one micro-batch and writes only the state rows that it changes.
+read as one stream (tagged by feed) and grouped by order, so line items and
+returns meet their order whichever lands first. Only the orders touched by a
+micro-batch are computed anew.
 """
 
 from __future__ import annotations
 
-import posixpath
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemart.functions.columns import apply_discount
 from tidemart.operators import history as hist
-from tidemart.plans import checks, staging, star
+from tidemart.plans import checks, star
 from tidemart.sources.raw import latest_versions
 from tidemart.sources.schemas import RAW_TABLES
-from tidemart.streaming.state import Attempt, StreamState, run_feed
+from tidemart.streaming.results import newest, run
 
 REVENUE = "decimal(26,2)"
+SHOPPER_COLUMNS = ["customer_id", "first_name", "last_name", "email", "country"]
+ORDER_COLUMNS = ["order_date", "customer_id", "payment_method_id", "campaign_id"]
 
 
 def feed_stream(spark: SparkSession, landing: dict[str, str]) -> DataFrame:
@@ -33,141 +34,83 @@ def feed_stream(spark: SparkSession, landing: dict[str, str]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
 
-def _feed(batch: DataFrame, name: str) -> DataFrame:
-    return batch.where(F.col("_feed") == name).select(*RAW_TABLES[name].names)
-
+def _of_feed(name: str, value: Column) -> Column:
+    return F.when(F.col("_feed") == name, value)
 
-def _merge_latest(state: Attempt, name: str, new_rows: DataFrame, feed: str) -> DataFrame:
-    """Bring the records that ``new_rows`` touch to their latest version; returns the whole table."""
-    table, known = RAW_TABLES[feed], state.read(name)
-    if known is not None:
-        touched = new_rows.select(F.col(table.key).alias("_touched")).distinct()
-        new_rows = new_rows.unionByName(known.join(touched, F.col(table.key).eqNullSafe(F.col("_touched")), "left_semi"))
-    state.change(name, latest_versions(new_rows, table))
-    return state.read(name)
 
+def with_order(feeds: DataFrame, child: str) -> DataFrame:
+    """Rows of the feed ``child`` with the latest version of their order as the struct ``order`` (NULL until it lands).
 
-def _affected_items(items: DataFrame, batch: DataFrame) -> DataFrame:
-    """Items whose fact row may change: new item versions or a new version of their order."""
-    by_item = _feed(batch, "orderitems").select("orderitem_id")
-    by_order = items.join(_feed(batch, "shop_orders").select("order_id").distinct(), "order_id", "left_semi").select(
-        "orderitem_id"
+    The state holds an order's latest version and the different rows that name
+    it, repeats once. Both are as small as an order.
+    """
+    newest_order = F.max_by(
+        _of_feed("shop_orders", F.struct(*ORDER_COLUMNS)), _of_feed("shop_orders", F.struct("ingested_at", "order_id_surrogate"))
     )
-    return by_item.unionByName(by_order).distinct()
-
-
-def _fact_rows(items: DataFrame, orders: DataFrame) -> DataFrame:
-    return star.fct_order_items(staging.prep_orderitems(items), staging.prep_orders(orders))
+    children = F.collect_set(_of_feed(child, F.struct(*[c for c in RAW_TABLES[child].names if c != "order_id"])))
+    return feeds.groupBy("order_id").agg(newest_order.alias("order"), children.alias("children")).select("order_id", "order", F.inline_outer("children"))
 
 
-def _fact_step(batch: DataFrame, state: Attempt) -> None:
-    items = _merge_latest(state, "items", _feed(batch, "orderitems"), "orderitems")
-    orders = _merge_latest(state, "orders", _feed(batch, "shop_orders"), "shop_orders")
-    state.change("fact", _fact_rows(items.join(_affected_items(items, batch), "orderitem_id", "left_semi"), orders))
+def _latest(spark: SparkSession, results: str, child: str) -> DataFrame:
+    """The latest version of each record, which may have moved from one order to another."""
+    rows = newest(spark, results, "order_id")
+    return latest_versions(rows.where(F.col(RAW_TABLES[child].key).isNotNull()), RAW_TABLES[child])
 
 
-FACT_STATE = {"items": ["orderitem_id"], "orders": ["order_id"], "fact": ["orderitem_id"]}
+def _sales(rows: DataFrame) -> DataFrame:
+    order = F.col("order")
+    return rows.withColumns({c: order[c] for c in ORDER_COLUMNS}).withColumns({
+        "is_campaign_order": F.when(order.isNotNull(), order["campaign_id"].isNotNull()),
+        "discounted_subtotal": apply_discount("subtotal", "discount"),
+    }).select(*star.FACT_ORDER_ITEMS_COLUMNS, "ingested_at")
 
 
 def stream_order_items_fact(spark: SparkSession, landing: dict[str, str], root: str) -> DataFrame:
     """Keep the sales fact current from the line-item and order feeds; returns the fact."""
-    state = StreamState(spark, posixpath.join(root, "state"), FACT_STATE)
-    run_feed(spark, feed_stream(spark, landing), state, _fact_step, posixpath.join(root, "checkpoint"))
-    return state.read("fact")
+    results = run(with_order(feed_stream(spark, landing), "orderitems"), root, _sales)
+    return _latest(spark, results, "orderitems").select(*star.FACT_ORDER_ITEMS_COLUMNS)
 
 
-def _returns_step(batch: DataFrame, state: Attempt) -> None:
-    returns = _merge_latest(state, "returns", _feed(batch, "product_returns"), "product_returns")
-    orders = _merge_latest(state, "orders", _feed(batch, "shop_orders"), "shop_orders")
-    by_return = _feed(batch, "product_returns").select("return_id")
-    by_order = returns.join(_feed(batch, "shop_orders").select("order_id").distinct(), "order_id", "left_semi").select(
-        "return_id"
-    )
-    affected = returns.join(by_return.unionByName(by_order).distinct(), "return_id", "left_semi")
-    state.change("fact", star.fct_returns(staging.prep_returns(affected, staging.prep_orders(orders))))
+def _returns(rows: DataFrame) -> DataFrame:
+    days = F.datediff("return_date", F.col("order")["order_date"])
+    return rows.withColumn("days_to_return", days).select(*star.FACT_RETURNS_COLUMNS)
 
 
 def stream_returns_fact(spark: SparkSession, landing: dict[str, str], root: str) -> DataFrame:
     """Keep the returns fact current from the returns and order feeds; returns the fact."""
-    keys = {"returns": ["return_id"], "orders": ["order_id"], "fact": ["return_id"]}
-    state = StreamState(spark, posixpath.join(root, "state"), keys)
-    run_feed(spark, feed_stream(spark, landing), state, _returns_step, posixpath.join(root, "checkpoint"))
-    return state.read("fact")
-
-
-def _daily(rows: DataFrame, sign: int) -> DataFrame:
-    return rows.groupBy("order_date").agg(
-        (F.count(F.lit(1)) * sign).alias("items"),
-        (F.coalesce(F.sum("discounted_subtotal"), F.lit(0)) * sign).cast(REVENUE).alias("revenue_sum"),
-        (F.count("discounted_subtotal") * sign).alias("revenue_n"),
-    )
-
-
-def _revenue_step(batch: DataFrame, state: Attempt) -> None:
-    before, totals = state.read("fact"), state.read("totals")
-    _fact_step(batch, state)
-    changed = state.changed("fact")
-    delta = _daily(changed, 1)
-    if before is not None:
-        delta = delta.unionByName(_daily(before.join(changed.select("orderitem_id"), "orderitem_id", "left_semi"), -1))
-    if totals is not None:
-        delta = delta.unionByName(totals)
-    totals = delta.groupBy("order_date").agg(
-        F.sum("items").alias("items"),
-        F.sum("revenue_sum").cast(REVENUE).alias("revenue_sum"),
-        F.sum("revenue_n").alias("revenue_n"),
-    )
-    state.replace("totals", totals.where("items <> 0"))  # one row per date
+    results = run(with_order(feed_stream(spark, landing), "product_returns"), root, _returns)
+    return _latest(spark, results, "product_returns")
 
 
 def stream_daily_revenue(spark: SparkSession, landing: dict[str, str], root: str) -> DataFrame:
-    """Revenue and items per order date, updated in place: each change moves its old contribution to the new."""
-    state = StreamState(spark, posixpath.join(root, "state"), FACT_STATE | {"totals": ["order_date"]})
-    run_feed(spark, feed_stream(spark, landing), state, _revenue_step, posixpath.join(root, "checkpoint"))
-    t = state.read("totals")
-    return t.select(
-        "order_date",
-        F.col("items").cast("bigint").alias("items"),
-        F.when(F.col("revenue_n") > 0, F.col("revenue_sum")).cast(REVENUE).alias("revenue"),
+    """Revenue and items per order date from the streamed fact, in which a change has replaced what it corrects."""
+    return stream_order_items_fact(spark, landing, root).groupBy("order_date").agg(
+        F.count("*").alias("items"), F.sum("discounted_subtotal").cast(REVENUE).alias("revenue")
     )
 
 
-def _violations_step(lookups: dict[str, DataFrame]):
-    def step(batch: DataFrame, state: Attempt) -> None:
-        items = _merge_latest(state, "items", _feed(batch, "orderitems"), "orderitems")
-        state.change("order_keys", _feed(batch, "shop_orders").select("order_id").distinct())
-        affected = items.join(_affected_items(items, batch), "orderitem_id", "left_semi")
-        flagged = checks.item_failures(affected, state.read("order_keys"), lookups["products"], lookups["product_suppliers"])
-        state.change("flags", flagged.select("orderitem_id", *checks.QUARANTINE_REASONS))
-
-    return step
-
-
 def stream_quality_violation_counts(
     spark: SparkSession, landing: dict[str, str], lookups: dict[str, DataFrame], root: str
 ) -> DataFrame:
-    """Current items failing each check, kept per item as feeds land; all six reasons reported."""
-    keys = {"items": ["orderitem_id"], "order_keys": ["order_id"], "flags": ["orderitem_id"]}
-    state = StreamState(spark, posixpath.join(root, "state"), keys)
-    run_feed(spark, feed_stream(spark, landing), state, _violations_step(lookups), posixpath.join(root, "checkpoint"))
-    return checks.reason_counts(state.read("flags"))
+    """Current items failing each check, judged again when they or their order land; all six reasons reported."""
 
+    no_orders = spark.createDataFrame([], "order_id long")
 
-SHOPPER_COLUMNS = ["customer_id", "first_name", "last_name", "email", "country"]
-
+    def flags(rows: DataFrame) -> DataFrame:
+        judged = checks.item_failures(rows, no_orders, lookups["products"], lookups["product_suppliers"])
+        return judged.withColumn("unknown_order", F.col("order_id").isNotNull() & F.col("order").isNull()).drop("order")
 
-def _history_step(batch: DataFrame, state: Attempt) -> None:
-    new = state.change("versions", _feed(batch, "shoppers").dropDuplicates(["customer_id", "updated_at"]))
-    versions = state.read("versions").join(new.select("customer_id").distinct(), "customer_id", "left_semi")
-    state.change("history", hist.event_time_history(versions, "customer_id", "updated_at", ["email", "country"]))
+    results = run(with_order(feed_stream(spark, landing), "orderitems"), root, flags)
+    return checks.reason_counts(_latest(spark, results, "orderitems"))
 
 
 def stream_customer_history(spark: SparkSession, landing: dict[str, str], root: str) -> DataFrame:
     """Event-time type-2 history of email and country from the shopper change feed.
 
-    Every version is kept, so a version landing out of order rebuilds its
-    customer's history in stamp order.
+    The state holds every version of a customer, so one that lands out of order
+    rebuilds that customer's history in stamp order.
     """
-    state = StreamState(spark, posixpath.join(root, "state"), {"versions": ["customer_id", "updated_at"], "history": ["customer_id"]})
-    run_feed(spark, feed_stream(spark, landing), state, _history_step, posixpath.join(root, "checkpoint"))
-    return state.read("history")
+    versions = F.collect_set(F.struct(*SHOPPER_COLUMNS[1:], "updated_at"))
+    customers = feed_stream(spark, landing).groupBy("customer_id").agg(versions.alias("versions")).select("customer_id", F.inline("versions"))
+    results = run(customers, root, lambda rows: hist.event_time_history(rows, "customer_id", "updated_at", ["email", "country"]))
+    return newest(spark, results, "customer_id")

@@ -18,14 +18,12 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from tidemart.streaming.jobs import _feed, feed_stream
-from tidemart.streaming.state import Attempt, StreamState, run_feed
+from tidemart.sources.store import TableStore
+from tidemart.streaming.jobs import feed_stream
 
 LATENESS_DAYS = 7
-STATE = {"mark": ["mark"], "pairs": ["order_date", "order_id"], "counts": ["order_date"]}
-MARK_SCHEMA = T.StructType([T.StructField("mark", T.DateType())])
+STATE = "order_date date, order_id long, kept_orders long, dropped_rows long, newest_date date"
 
 
 def mark_late_rows(orders: DataFrame, carried_mark: dt.date | None = None, lateness_days: int = LATENESS_DAYS) -> DataFrame:
@@ -54,46 +52,48 @@ def order_counts_with_late_cutoff(orders: DataFrame, lateness_days: int = LATENE
     )
 
 
-def _step(spark: SparkSession, lateness_days: int):
-    def step(batch: DataFrame, state: Attempt) -> None:
-        prev = {name: state.read(name) for name in STATE}
-        rows = _feed(batch, "shop_orders").select("order_id", "order_date", "ingested_at")
-        carried = None
-        if prev["mark"] is not None:
-            first = prev["mark"].first()
-            carried = first["mark"] if first is not None else None
-        marked = mark_late_rows(rows, carried, lateness_days)
-        kept = marked.where(~F.col("dropped")).select("order_date", "order_id").distinct()
-        if prev["pairs"] is not None:
-            kept = kept.join(prev["pairs"], ["order_date", "order_id"], "left_anti")
-        delta = kept.groupBy("order_date").agg(F.count(F.lit(1)).alias("kept_orders"), F.lit(0).cast("bigint").alias("dropped_rows"))
-        delta = delta.unionByName(
-            marked.where("dropped").groupBy("order_date").agg(
-                F.lit(0).cast("bigint").alias("kept_orders"), F.count(F.lit(1)).alias("dropped_rows")
-            )
-        )
-        if prev["counts"] is not None:
-            delta = delta.unionByName(prev["counts"])
-        counts = delta.groupBy("order_date").agg(
-            F.sum("kept_orders").cast("bigint").alias("kept_orders"), F.sum("dropped_rows").cast("bigint").alias("dropped_rows")
-        )
-        batch_max = rows.agg(F.max("order_date").alias("m")).first()["m"]
-        marks = [m for m in (carried, batch_max) if m is not None]
-        new_mark = max(marks) if marks else None
-        pairs = kept if prev["pairs"] is None else prev["pairs"].unionByName(kept)
-        if new_mark is not None:
-            pairs = pairs.where(F.col("order_date") >= F.lit(new_mark - dt.timedelta(days=lateness_days)))
-        state.replace("mark", spark.createDataFrame([(new_mark,)], MARK_SCHEMA))
-        state.replace("pairs", pairs)
-        state.replace("counts", counts)
-
-    return step
+def _landed(state: DataFrame | None, rows: DataFrame, lateness_days: int) -> DataFrame:
+    """The state after ``rows``: a count row for each date, and the kept orders of dates that can still grow."""
+    spark = rows.sparkSession
+    state = state if state is not None else spark.createDataFrame([], STATE)
+    carried = state.agg(F.max("newest_date")).first()[0]
+    marked = mark_late_rows(rows, carried, lateness_days)
+    known = state.where(F.col("order_id").isNotNull()).select("order_date", "order_id")
+    kept = marked.where(~F.col("dropped")).select("order_date", "order_id").distinct().join(known, ["order_date", "order_id"], "left_anti")
+    zero = F.lit(0).cast("bigint")
+    counts = kept.select("order_date", F.lit(1).cast("bigint").alias("kept_orders"), zero.alias("dropped_rows")).unionByName(
+        marked.where("dropped").select("order_date", zero.alias("kept_orders"), F.lit(1).cast("bigint").alias("dropped_rows"))
+    ).unionByName(state.where("order_id is null and order_date is not null").select("order_date", "kept_orders", "dropped_rows"))
+    counts = counts.groupBy("order_date").agg(F.sum("kept_orders").alias("kept_orders"), F.sum("dropped_rows").alias("dropped_rows"))
+    dates = [d for d in (carried, rows.agg(F.max("order_date")).first()[0]) if d]
+    pairs = known.unionByName(kept)
+    if dates:
+        pairs = pairs.where(F.col("order_date") >= F.lit(max(dates) - dt.timedelta(days=lateness_days)))
+    mark = spark.createDataFrame([(max(dates, default=None),)], "newest_date date")
+    return counts.unionByName(pairs, allowMissingColumns=True).unionByName(mark, allowMissingColumns=True)
 
 
 def stream_order_counts_with_late_cutoff(
     spark: SparkSession, landing: dict[str, str], root: str, lateness_days: int = LATENESS_DAYS
 ) -> DataFrame:
-    """Run the order feed as a stream and return the per-date kept and dropped counts."""
-    state = StreamState(spark, posixpath.join(root, "state"), STATE)
-    run_feed(spark, feed_stream(spark, landing), state, _step(spark, lateness_days), posixpath.join(root, "checkpoint"))
-    return state.read("counts")
+    """Run the order feed as a stream and return the per-date kept and dropped counts.
+
+    Spark's own watermark moves once per micro-batch, this cutoff with every row,
+    so the job carries one small table from batch to batch. The table names the
+    micro-batch that wrote it, and one that Spark repeats is skipped.
+    """
+    store = TableStore(spark, root)
+
+    def write(batch: DataFrame, number: int) -> None:
+        state = store.read("order_counts") if store.exists("order_counts") else None
+        query = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        done = state.select("query", "batch").first() if state is not None else None
+        if done is not None and done["query"] != query:
+            state = done = None  # a new checkpoint reads the feed from the start
+        if done is None or done["batch"] < number:
+            rows = batch.select("order_id", "order_date", "ingested_at")
+            store.write("order_counts", _landed(state.drop("query", "batch") if state is not None else None, rows, lateness_days).withColumns({"query": F.lit(query), "batch": F.lit(number)}))
+
+    writer = feed_stream(spark, landing).writeStream.foreachBatch(write).option("checkpointLocation", posixpath.join(root, "checkpoint"))
+    writer.trigger(availableNow=True).start().awaitTermination()
+    return store.read("order_counts").where("order_id is null and order_date is not null").select("order_date", "kept_orders", "dropped_rows")
