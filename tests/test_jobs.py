@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from collections import Counter
+from itertools import combinations
+
 from tests.conftest import data_dir
 from tidemart import jobs
+from tidemart.plans import reports
 from tidemart.plans.models import MART_MODELS, PREP_MODELS, STAR_MODELS
 
 
@@ -24,3 +28,11 @@ def test_preview_rows_come_from_the_fact(spark):
     assert len(preview) == min(20, len(fact))
     assert len({r["orderitem_id"] for r in preview}) == len(preview)
     assert all(tuple(r) in fact for r in preview)
+
+
+def test_pairs_of_a_cut_basket_come_once(spark, monkeypatch):
+    monkeypatch.setattr(reports, "BASKET_PIECE", 4)
+    baskets = {1: range(30), 2: range(4), 3: [7]}
+    rows = spark.createDataFrame([(order, p) for order, products in baskets.items() for p in products], "order_id long, product_id long")
+    got = Counter(map(tuple, reports.basket_pairs(rows).collect()))
+    assert got == Counter(pair for products in baskets.values() for pair in combinations(products, 2))

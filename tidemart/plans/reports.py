@@ -238,16 +238,33 @@ def sales_by_dimension(overview: DataFrame, dims: list[str]) -> DataFrame:
     )
 
 
+BASKET_PIECE = 1_000
+
+
+def basket_pairs(baskets: DataFrame) -> DataFrame:
+    """Every two products of one order, once, as ``low`` and ``high``; ``baskets`` has no row twice.
+
+    Products of an order with more than BASKET_PIECE of them are dealt to pieces,
+    and every two pieces meet under a key of their own, so that the pairs of a
+    huge order spread over many tasks.
+    """
+    large = baskets.groupBy("order_id").agg(F.count("*").alias("_n")).where(F.col("_n") > BASKET_PIECE)
+    pieces = F.ceil(F.coalesce("_n", F.lit(1)) / BASKET_PIECE).cast("int")
+    dealt = baskets.join(large, "order_id", "left").withColumn("_pieces", pieces)
+    dealt = dealt.withColumn("_own", F.pmod(F.xxhash64("product_id"), "_pieces").cast("int"))
+    left = dealt.select("order_id", F.col("product_id").alias("_a"), F.col("_own").alias("_first"), F.explode(F.sequence("_own", F.col("_pieces") - 1)).alias("_last"))
+    right = dealt.select("order_id", F.col("product_id").alias("_b"), F.explode(F.sequence(F.lit(0), "_own")).alias("_first"), F.col("_own").alias("_last"))
+    pairs = left.join(right, ["order_id", "_first", "_last"]).where("_first < _last or _a < _b")
+    return pairs.select(F.least("_a", "_b").alias("low"), F.greatest("_a", "_b").alias("high"))
+
+
 def products_bought_together(items: DataFrame, companions: int = 5) -> DataFrame:
     """For each product, the products that share most orders with it; ties go to the smaller id."""
-    baskets = items.select("order_id", "product_id").distinct()
+    baskets = items.select("order_id", "product_id").where("order_id is not null and product_id is not null").distinct()
     orders = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("orders"))
-    pairs = (
-        baskets.join(baskets.withColumnRenamed("product_id", "companion_id"), "order_id")
-        .where("product_id <> companion_id")
-        .groupBy("product_id", "companion_id")
-        .agg(F.count(F.lit(1)).alias("orders_together"))
-    )
+    counted = basket_pairs(baskets).groupBy("low", "high").agg(F.count(F.lit(1)).alias("orders_together"))
+    ways = F.array(*[F.struct(F.col(a).alias("product_id"), F.col(b).alias("companion_id")) for a, b in (("low", "high"), ("high", "low"))])
+    pairs = counted.select("orders_together", F.inline(ways))
     order = Window.partitionBy("product_id").orderBy(F.col("orders_together").desc(), "companion_id")
     best = pairs.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= companions)
     return best.join(orders, "product_id").select(
