@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemart.llm.spans import SPANS, clear_of, joined, labelled, with_matches
+from tidemart.llm.spans import SPANS, clear_of, joined, labelled, pieces, with_matches, with_value
 from tidemart.llm.tables import stored
 
 # A match can only begin where a run of its characters begins or the last match ended; saying so keeps long runs linear.
@@ -106,6 +106,17 @@ def scan(docs: DataFrame) -> DataFrame:
     return found.select("doc_id", *(F.sort_array(labelled(kind, rank, F.col(kind))).alias(kind) for rank, kind in kinds))
 
 
+def _masked_stretch(text: Column, offset: Column, spans: Column) -> Column:
+    """``text``, which starts at ``offset``, with a mark in place of each run of overlapping spans."""
+
+    def step(done: Column, span: Column) -> Column:
+        gap = F.substr(text, done["at"] - offset + 1, F.greatest(span["start"] - done["at"], F.lit(0)))
+        mark = F.when(span["start"] >= done["at"], F.concat(gap, F.lit(MASK))).otherwise("")
+        return F.struct(F.greatest(done["at"], span["end"]).alias("at"), F.concat(done["text"], mark).alias("text"))
+
+    return F.aggregate(spans, F.struct(offset.alias("at"), F.lit("").alias("text")), step, lambda done: done["text"])
+
+
 def masked(docs: DataFrame) -> DataFrame:
     """``docs`` with ``[personal data]`` in place of each span found, and n_chars, if there is one, counted anew.
 
@@ -115,13 +126,17 @@ def masked(docs: DataFrame) -> DataFrame:
     found = scan(docs.select(F.struct("*").alias("doc_id"), "text"))
     found = found.select("doc_id.*", F.sort_array(F.concat(*KNOWN, "id")).alias("_spans"))
 
-    def step(done: Column, span: Column) -> Column:
-        gap = F.substr(F.col("text"), done["at"] + 1, F.greatest(span["start"] - done["at"], F.lit(0)))
-        mark = F.when(span["start"] >= done["at"], F.concat(gap, F.lit(MASK))).otherwise("")
-        return F.struct(F.greatest(done["at"], span["end"]).alias("at"), F.concat(done["text"], mark).alias("text"))
-
-    begin = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
-    whole = F.aggregate("_spans", begin, step, lambda done: F.concat(done["text"], F.substr(F.col("text"), done["at"] + 1)))
+    # The text is cut where pieces of spans begin, so that positions are counted in short stretches.
+    def piece(done: Column, spans: Column) -> Column:
+        last = F.greatest(done["at"], F.array_max(F.transform(spans, lambda s: s["end"])))
+        stretch = F.substr(F.col("text"), done["at"] + 1, last - done["at"])
+        return with_value(F.struct(last.alias("last"), stretch.alias("stretch")), lambda own: F.struct(
+            own["last"].alias("at"), F.concat(done["texts"], F.array(_masked_stretch(own["stretch"], done["at"], spans))).alias("texts")
+        ))
+
+    begin = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("texts"))
+    rest = lambda done: F.concat(F.array_join(done["texts"], ""), F.substr(F.col("text"), done["at"] + 1))
+    whole = F.aggregate(pieces(F.col("_spans")), begin, piece, rest)
     none = F.size("_spans") == 0
     found = found.withColumn("_masked", F.when(none, F.col("text")).otherwise(whole))
     new = {"text": F.col("_masked")}

@@ -8,11 +8,15 @@ characters in front of the first.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SPANS = "array<struct<start:int,end:int,match:string,before:string>>"
 BEFORE = 40
+# Long arrays are worked on in pieces, since each step of an aggregation copies what it has gathered.
+PIECE = 128
 _IN_LIST = r"^[^\p{L}.!?]*(?:(?i:and|or|und|oder|et|ou|y|o)(?!\p{L})[^\p{L}.!?]*)?$"
 
 
@@ -29,7 +33,20 @@ def with_matches(docs: DataFrame, patterns: dict[str, str], text: str = "text")
     return docs.drop(*(f"_{kind}_{k}" for kind in ("found", "parts") for k in patterns))
 
 
+def with_value(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once, however often ``use`` names it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def pieces(items: Column) -> Column:
+    """The array cut into arrays of PIECE items."""
+    whole = lambda all_items: F.transform(F.sequence(F.lit(0), F.floor(F.greatest(F.size(all_items) - 1, F.lit(0)) / PIECE).cast("int")), lambda k: F.slice(all_items, k * PIECE + 1, PIECE))
+    return with_value(items, whole)
+
+
 def _positions(parts: Column, found: Column) -> Column:
+    nothing = F.array().cast(SPANS)
+
     def step(done: Column, pair: Column) -> Column:
         start = done["at"] + F.length(pair["part"])
         end = start + F.length(pair["match"])
@@ -39,10 +56,14 @@ def _positions(parts: Column, found: Column) -> Column:
         more = F.struct(end.alias("at"), before.alias("before"), F.concat(done["spans"], F.array(span)).alias("spans"))
         return F.when(pair["match"].isNull(), done).otherwise(more)
 
-    nothing = F.array().cast(SPANS)
-    begin = F.struct(F.lit(0).alias("at"), F.lit("").alias("before"), nothing.alias("spans"))
+    def piece(done: Column, pairs: Column) -> Column:
+        begin = F.struct(done["at"].alias("at"), done["before"].alias("before"), nothing.alias("spans"))
+        add = lambda own: F.struct(own["at"].alias("at"), own["before"].alias("before"), F.concat(done["spans"], F.array(own["spans"])).alias("spans"))
+        return with_value(F.aggregate(pairs, begin, step), add)
+
+    begin = F.struct(F.lit(0).alias("at"), F.lit("").alias("before"), F.array().cast(f"array<{SPANS}>").alias("spans"))
     pairs = F.arrays_zip(parts.alias("part"), found.alias("match"))
-    return F.coalesce(F.aggregate(pairs, begin, step, lambda done: done["spans"]), nothing)
+    return F.coalesce(F.aggregate(pieces(pairs), begin, piece, lambda done: F.flatten(done["spans"])), nothing)
 
 
 def labelled(kind: str, rank: int, spans: Column) -> Column:
@@ -62,5 +83,9 @@ def joined(spans: Column) -> Column:
 
 
 def clear_of(spans: Column, taken: Column) -> Column:
-    """The spans that overlap none of ``taken``."""
-    return F.filter(spans, lambda s: ~F.exists(taken, lambda t: (t["start"] < s["end"]) & (s["start"] < t["end"])))
+    """The spans that overlap none of ``taken``. Those are sorted and cut into pieces, of which few are looked into for each span."""
+    reach = lambda some: F.struct(F.array_min(F.transform(some, lambda t: t["start"])).alias("low"), F.array_max(F.transform(some, lambda t: t["end"])).alias("high"), some.alias("spans"))
+    meets = lambda s, t: (t["start"] < s["end"]) & (s["start"] < t["end"])
+    hit = lambda s, near: (near["low"] < s["end"]) & (s["start"] < near["high"]) & F.exists(near["spans"], lambda t: meets(s, t))
+    near = F.transform(pieces(F.sort_array(taken)), reach)
+    return with_value(near, lambda all_near: F.filter(spans, lambda s: ~F.coalesce(F.exists(all_near, lambda n: hit(s, n)), F.lit(False))))
