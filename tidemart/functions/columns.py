@@ -53,12 +53,3 @@ def rounded_mean_rating(stars: Column | str) -> Column:
     the final rounding to be exact.
     """
     return F.round(F.avg(_col(stars).cast("decimal(20,10)")), 2).cast("decimal(3,2)")
-
-
-def money_sum(c: Column | str) -> Column:
-    """Sum of a decimal(16,2) money column (decimal(26,2)), NULLs skipped."""
-    return F.sum(_col(c))
-
-
-def zero_if_null(c: Column | str) -> Column:
-    return F.coalesce(_col(c), F.lit(0))
