@@ -29,6 +29,9 @@ END = "\r\n\r\n"
 HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8" + END
 LEAST_SHARED_BYTES = 100
 RECORDS_PER_FILE = 4_000
+SHORT_PAGE_BYTES = 16_000
+PIECE_BYTES = 1 << 16
+BATCH_BYTES = 16_000_000
 _START = re.compile(rb"WARC/1\.[01]\r\n|\x1f\x8b\x08")
 _RECORD_URI = re.compile(r"<urn:page:(-?\d+)>")
 
@@ -48,6 +51,9 @@ def write(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:00Z") ->
 
     A null html is an empty payload. A page without an id is written without
     sharing its payload; a page without an url has no target line. Line breaks in an url are escaped.
+
+    Pages are written by size, the longer the fewer to a file, so a file stays
+    below ``RECORDS_PER_FILE`` times ``SHORT_PAGE_BYTES`` unless a single page is longer.
     """
     later = stored(revisits(pages), "revisits")  # if it turns out small, the pages need no shuffle
     pages = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"))
@@ -71,8 +77,16 @@ def write(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:00Z") ->
         F.lit("Content-Type: application/http;msgtype=response"),
         line("Content-Length", F.octet_length(block)),
     )
-    records = pages.select(F.concat(head, F.lit(END), block).alias("value"))
-    records.write.option("lineSep", END).option("maxRecordsPerFile", RECORDS_PER_FILE).text(folder)
+    largest = pages.agg(F.max(F.octet_length("html"))).first()[0] or 0
+    longest, per_file = SHORT_PAGE_BYTES, RECORDS_PER_FILE
+    some = F.octet_length("html") <= longest
+    while True:
+        records = pages.where(some).select(F.concat(head, F.lit(END), block).alias("value"))
+        records.write.mode("append").option("lineSep", END).option("maxRecordsPerFile", per_file).text(folder)
+        if largest <= longest or per_file == 1:
+            return
+        shorter, longest, per_file = longest, longest * 16, max(1, per_file // 16)
+        some = (F.octet_length("html") > shorter) & (F.lit(per_file == 1) | (F.octet_length("html") <= longest))
 
 
 @dataclass
@@ -116,15 +130,18 @@ def _parse(data: memoryview | bytes, start: int) -> Record | None:
 def _record_at(data: bytes, start: int) -> Record | None:
     if data[start : start + 2] != b"\x1f\x8b":
         return _parse(data, start)
-    member = zlib.decompressobj(wbits=31)
+    member, plain, at = zlib.decompressobj(wbits=31), [], start
     try:
-        plain = member.decompress(memoryview(data)[start:])
+        while not member.eof and at < len(data):  # in pieces, as the member copies what lies behind its end
+            plain.append(member.decompress(data[at : at + PIECE_BYTES]))
+            at += PIECE_BYTES
     except zlib.error:
         return None
-    record = _parse(plain, 0) if member.eof else None
-    if record is None or record.end != len(plain):
+    whole = b"".join(plain)
+    record = _parse(whole, 0) if member.eof else None
+    if record is None or record.end != len(whole):
         return None
-    return Record(start, len(data) - len(member.unused_data), record.headers, record.payload)
+    return Record(start, min(at, len(data)) - len(member.unused_data), record.headers, record.payload)
 
 
 def salvage(data: bytes) -> Iterator[Record]:
@@ -162,9 +179,14 @@ def read(spark: SparkSession, folder: str, payloads: bool = True) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path, content in zip(batch["path"], batch["content"]):
-                rows = [_row(path.as_py(), record, payloads) for record in salvage(content.as_py())]
-                for k in range(0, len(rows), 1000):
-                    yield pa.RecordBatch.from_pylist(rows[k : k + 1000], _ARROW)
+                rows, held = [], 0
+                for record in salvage(content.as_py()):
+                    rows.append(_row(path.as_py(), record, payloads))
+                    held += len(record.payload) if payloads else 0
+                    if len(rows) == 1000 or held >= BATCH_BYTES:
+                        yield pa.RecordBatch.from_pylist(rows, _ARROW)
+                        rows, held = [], 0
+                yield pa.RecordBatch.from_pylist(rows, _ARROW)
 
     files = spark.read.format("binaryFile").load(folder).select("path", "content")
     return files.mapInArrow(run, RECORDS)
