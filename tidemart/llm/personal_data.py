@@ -5,8 +5,9 @@ numbers. They seed a bootstrap: the words in front of a known entity form
 lexical patterns, such as "account number" and "number". Patterns and identifier-like strings
 (letters, digits and hyphens, at least five digits) make a graph that is scored
 in rounds: a pattern is as good as the share of its instances that are known, an
-instance as good as its best pattern. Strings that reach ``LEAST_SCORE`` are
-reported as ``id``.
+instance as good as its best pattern. An unknown instance passes on only part of
+its score, so scores settle, and a few known instances can't carry a pattern of
+many others. Strings that then reach ``LEAST_SCORE`` are reported as ``id``.
 
 Everything runs as column expressions, joins and aggregations.
 """
@@ -28,8 +29,9 @@ PATTERNS = {
     "id": r"(?<![A-Za-z0-9-])(?=[A-Za-z-]*+[0-9])[A-Za-z0-9-]{6,}+",
 }
 KNOWN = ("email", "ip", "card", "phone")
-ROUNDS = 3
 LEAST_SCORE = 0.75
+PASSED_ON = 0.8
+SETTLED = 0.005
 LEAST_INSTANCES = 3
 MASK = "[personal data]"
 _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
@@ -66,19 +68,21 @@ def _contexts(before: Column) -> Column:
 
 
 def _discovered(edges: DataFrame) -> DataFrame:
-    """Values whose patterns mostly hold known entities. ``edges``: pattern, value, known."""
+    """Values whose patterns mostly hold known entities. ``edges``: pattern, value, known.
+
+    Scores only grow, by less each round; the rounds end when none grows by more than ``SETTLED``.
+    """
     edges = stored(edges.groupBy("pattern", "value").agg(F.max("known").alias("known")), "pattern-instances")
-    scored = edges.withColumn("score", F.col("known").cast("double"))
-    for k in range(ROUNDS):
-        patterns = scored.groupBy("pattern").agg((F.sum("score") / (F.count("*") + 1)).alias("trust"), F.count("*").alias("n"))
+    scored = edges.withColumn("score", F.lit(0.0))
+    while True:
+        share = F.sum(F.when(F.col("known"), 1.0).otherwise(PASSED_ON * F.col("score"))) / (F.count("*") + 1)
+        patterns = scored.groupBy("pattern").agg(share.alias("trust"), F.count("*").alias("n"))
         patterns = stored(patterns.where((F.col("n") >= LEAST_INSTANCES) & (F.col("trust") > 0)).drop("n"), "pattern-trust")
-        values = edges.where("not known").join(patterns, "pattern").groupBy("value").agg(F.max("trust").alias("trust"))
-        if k < ROUNDS - 1:
-            values = stored(values, "instance-trust")
-            scored = edges.join(values, "value", "left").withColumn(
-                "score", F.when(F.col("known"), 1.0).otherwise(F.coalesce("trust", F.lit(0.0)))
-            )
-    return values.where(F.col("trust") >= LEAST_SCORE).select("value")
+        values = scored.where("not known").join(patterns, "pattern").groupBy("value")
+        values = stored(values.agg(F.max("trust").alias("trust"), F.max("score").alias("before")), "instance-trust")
+        if (values.agg(F.max(F.col("trust") - F.col("before"))).first()[0] or 0) <= SETTLED:
+            return values.where(F.col("trust") >= LEAST_SCORE).select("value")
+        scored = edges.join(values.drop("before"), "value", "left").withColumn("score", F.coalesce("trust", F.lit(0.0))).drop("trust")
 
 
 def scan(docs: DataFrame) -> DataFrame:
