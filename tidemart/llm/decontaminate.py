@@ -6,61 +6,98 @@ word, so only that one word is looked up (the prefix of a containment join).
 A hit fixes where the window would have to start; windows that would cross
 the document's ends are dropped and the others are compared word by word.
 
-The items are indexed in blocks of a bounded number of characters, and every
-block is held against all documents, so the broadcast index never grows with
-the tables.
+Words are 64-bit hashes in flat arrays, about 5 bytes of index for each
+character. The items are indexed in blocks of a bounded number of characters,
+and every block is held against all documents, so the broadcast index never
+grows with the tables.
 """
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemart.llm.memo import stretches
+from tidemart.llm.shingles import run_hashes, word_hashes
 from tidemart.session import ensure_checkpoint_dir
 
 WINDOW_WORDS = 13
 BLOCK_CHARS = 32_000_000
 
-# ASCII letters (lowered) and digits stay; other ASCII bytes part words; bytes of non-ASCII characters stay.
-WORD_BYTES = bytes(
-    b if b >= 0x80 or chr(b).isdigit() or chr(b).islower() else b + 32 if chr(b).isupper() else 32 for b in range(256)
-)
 
-
-def words(text: str | None) -> list[bytes]:
-    """Lower-case words of a text as UTF-8; a missing text has none."""
-    return text.encode().translate(WORD_BYTES).split() if text else []
+def _runs(values: np.ndarray) -> np.ndarray:
+    """Where runs of equal values begin in a sorted array, and its length."""
+    return np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1], [True]])) if len(values) else np.zeros(1, np.int64)
 
 
 class WindowIndex:
-    """Item windows under their rarest word: word -> (offset of that word, window length) -> window -> item ids."""
+    """Item windows under their rarest word.
+
+    ``keys`` are those words; under each, ``shapes`` lists where it stands in its windows and how long they are.
+    ``windows`` are the hashes of all windows; each has the place of one occurrence in ``words`` and its items.
+    """
 
     def __init__(self, items: list[tuple[str | None, str | None]], window: int = WINDOW_WORDS):
-        texts = [(item, words(text)) for item, text in items]
-        frequency = Counter(word for _, item_words in texts for word in item_words)
-        self.by_word: dict[bytes, dict[tuple[int, int], dict[tuple, set]]] = defaultdict(dict)
-        for item, item_words in texts:
-            size = min(window, len(item_words))
-            for start in range(len(item_words) - size + 1) if size else ():
-                span = tuple(item_words[start : start + size])
-                offset = min(range(size), key=lambda k: (frequency[span[k]], span[k], k))
-                self.by_word[span[offset]].setdefault((offset, size), {}).setdefault(span, set()).add(item)
-
-    def search(self, document: list[bytes]) -> tuple[list[tuple[int, int]], set]:
-        """Word ranges (end exclusive, merged) covered by windows, and the items they belong to."""
+        self.names = [name for name, _ in items]
+        texts = [word_hashes(text or "") for _, text in items]
+        self.words = np.concatenate([np.zeros(0, np.uint64), *texts])
+        distinct, index, counts = np.unique(self.words, return_inverse=True, return_counts=True)
+        rarity = np.empty(len(distinct), np.int32)
+        rarity[np.lexsort((distinct, counts))] = np.arange(len(distinct))
+        rarity = rarity[index]
+        shapes, found = [np.zeros((0, 2), np.int32)], [np.zeros((0, 3), np.int64)]
+        first = 0
+        for item, text in enumerate(texts):
+            size = min(window, len(text))
+            if size:
+                offsets = np.lib.stride_tricks.sliding_window_view(rarity[first : first + len(text)], size).argmin(axis=1)
+                places = np.arange(first, first + len(offsets))
+                shapes.append(np.stack([offsets, np.full(len(offsets), size)], axis=1).astype(np.int32))
+                found.append(np.stack([places, np.full(len(offsets), item), run_hashes(self.words, places, size).view(np.int64)], axis=1))
+            first += len(text)
+        shapes, (places, owners, hashes) = np.concatenate(shapes), np.concatenate(found).T
+        keys = self.words[places + shapes[:, 0]]
+        order = np.lexsort((shapes[:, 1], shapes[:, 0], keys))
+        keys, shapes = keys[order], shapes[order]
+        new = np.ones(len(keys), bool)
+        new[1:] = (keys[1:] != keys[:-1]) | (shapes[1:] != shapes[:-1]).any(axis=1)
+        keys, self.shapes = keys[new], shapes[new]
+        self.key_starts = _runs(keys)
+        self.keys = keys[self.key_starts[:-1]]
+        order = np.argsort(hashes.view(np.uint64), kind="stable")
+        hashes, self.owners = hashes[order].view(np.uint64), owners[order].astype(np.int32)
+        self.window_starts = _runs(hashes)
+        self.windows, self.places = hashes[self.window_starts[:-1]], places[order][self.window_starts[:-1]]
+
+    def search(self, document: np.ndarray) -> tuple[list[tuple[int, int]], set]:
+        """Word ranges (end exclusive, merged) of a document's word hashes covered by windows, and the items they belong to."""
+        if not len(self.keys) or not len(document):
+            return [], set()
+        slots = np.minimum(np.searchsorted(self.keys, document), len(self.keys) - 1)
+        at = np.flatnonzero(self.keys[slots] == document)
+        if not len(at):
+            return [], set()
+        first = self.key_starts[slots[at]]
+        n_shapes = self.key_starts[slots[at] + 1] - first
+        offsets, sizes = self.shapes[stretches(first, n_shapes)].T
+        starts = np.repeat(at, n_shapes) - offsets
+        inside = (starts >= 0) & (starts + sizes <= len(document))
         found, items = [], set()
-        for at in [k for k, word in enumerate(document) if word in self.by_word]:
-            for (offset, size), windows in self.by_word[document[at]].items():
-                start = at - offset
-                if start >= 0 and start + size <= len(document):
-                    owners = windows.get(tuple(document[start : start + size]))
-                    if owners:
-                        found.append((start, start + size))
-                        items |= owners
+        for size in np.unique(sizes[inside]).tolist():
+            here = starts[inside & (sizes == size)]
+            hashes = run_hashes(document, here, size)
+            slots = np.minimum(np.searchsorted(self.windows, hashes), len(self.windows) - 1)
+            same = self.windows[slots] == hashes
+            here, slots = here[same], slots[same]
+            steps = np.arange(size)
+            same = (document[here[:, None] + steps] == self.words[np.minimum(self.places[slots][:, None] + steps, len(self.words) - 1)]).all(axis=1)
+            found += [(start, start + size) for start in here[same].tolist()]
+            for slot in np.unique(slots[same]).tolist():
+                items.update(self.names[k] for k in self.owners[self.window_starts[slot] : self.window_starts[slot + 1]])
         return merged(found), items
 
 
@@ -117,7 +154,7 @@ def _searcher(index):
         for batch in batches:
             hits, ids, counts = [], [], []
             for text, old_hits, old_ids in zip(batch["text"], batch["hits"].to_pylist(), batch["item_ids"].to_pylist()):
-                document = words(text.as_py())
+                document = word_hashes(text.as_py() or "")
                 found, items = index.value.search(document)
                 known = [(hit["first"], hit["last"]) for hit in old_hits]
                 hits.append([{"first": a, "last": b} for a, b in merged(known + found)])

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemart.llm.decontaminate import words
+from tidemart.llm.shingles import words
 from tidemart.llm.tables import stored
 
 BLOCK_CHARS = 4_000_000

@@ -6,9 +6,12 @@ from functools import lru_cache
 
 import numpy as np
 
-from tidemart.llm.decontaminate import WORD_BYTES
-
 SHINGLE_WORDS = 5
+PIECE_BYTES = 1 << 22
+# ASCII letters (lowered) and digits stay; other ASCII bytes part words; bytes of non-ASCII characters stay.
+WORD_BYTES = bytes(
+    b if b >= 0x80 or chr(b).isdigit() or chr(b).islower() else b + 32 if chr(b).isupper() else 32 for b in range(256)
+)
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _BYTE_VALUE = np.random.default_rng(11).integers(1, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
 _INVERSE = np.uint64(pow(int(_ODD), -1, 1 << 64))
@@ -21,6 +24,11 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
+def words(text: str | None) -> list[bytes]:
+    """Lower-case words of a text as UTF-8; a missing text has none."""
+    return text.encode().translate(WORD_BYTES).split() if text else []
+
+
 @lru_cache(maxsize=4)
 def _table(base: int, n: int) -> np.ndarray:
     out = np.full(n, base, np.uint64)
@@ -50,14 +58,34 @@ class ByteHashes:
 
 
 def word_hashes(text: str) -> np.ndarray:
-    """A 64-bit hash of each lower-case word, in order; equal words have equal hashes everywhere."""
-    data = np.frombuffer(text.encode().translate(WORD_BYTES) + b" ", np.uint8)
+    """A 64-bit hash of each lower-case word, in order; equal words have equal hashes everywhere.
+
+    Long texts are worked on in pieces that end between words, to bound memory.
+    """
+    data = text.encode().translate(WORD_BYTES) + b" "
+    found, start = [], 0
+    while start < len(data):
+        end = data.index(b" ", min(start + PIECE_BYTES, len(data) - 1)) + 1
+        found.append(_word_hashes(np.frombuffer(data, np.uint8, end - start, start)))
+        start = end
+    return found[0] if len(found) == 1 else np.concatenate(found)
+
+
+def _word_hashes(data: np.ndarray) -> np.ndarray:
     inside = np.concatenate([[False], data != 32])
     starts = np.flatnonzero(inside[1:] & ~inside[:-1])
     ends = np.flatnonzero(~inside[1:] & inside[:-1])
     return ByteHashes(data).between(starts, ends)
 
 
+def run_hashes(words: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
+    """A hash of the ``size`` words from each start on."""
+    runs = np.full(len(starts), size, np.uint64)
+    for k in range(size):
+        runs = runs * _ODD + words[starts + k]
+    return mix(runs)
+
+
 def shingle_set(text: str | None, size: int = SHINGLE_WORDS) -> np.ndarray:
     """Sorted distinct hashes of the text's runs of ``size`` words; a shorter text is one run, an empty one none."""
     words = word_hashes(text or "")

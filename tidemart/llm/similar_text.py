@@ -32,6 +32,7 @@ RECALL = 0.999
 STEPS = 2
 BINS = 64
 BLOCK_ROWS = 700
+SHINGLES_AT_ONCE = 1 << 18
 _BRANCHES = 1 / SIMILARITY
 
 
@@ -59,11 +60,14 @@ def paths(shingles: np.ndarray, runs: int, steps: int = STEPS) -> np.ndarray:
     limit = np.uint64(min(_BRANCHES / len(shingles), 1 - 1e-9) * 2.0**64)
     path = _seeds(runs, steps)[0]
     for _ in range(steps):
-        factor = mix(path) | np.uint64(1)
-        chosen = shingles[None, :] * factor[:, None]
-        chosen = (chosen ^ (chosen >> np.uint64(32))) * factor[:, None]
-        run, at = np.nonzero(chosen < limit)
-        path = mix(path[run] ^ (shingles[at] * np.uint64(3)))
+        factor, longer = mix(path) | np.uint64(1), []
+        for start in range(0, len(shingles), SHINGLES_AT_ONCE):
+            some = shingles[start : start + SHINGLES_AT_ONCE]
+            chosen = some[None, :] * factor[:, None]
+            chosen = (chosen ^ (chosen >> np.uint64(32))) * factor[:, None]
+            run, at = np.nonzero(chosen < limit)
+            longer.append(mix(path[run] ^ (some[at] * np.uint64(3))))
+        path = np.concatenate(longer)
     return np.unique(path)
 
 
