@@ -25,6 +25,26 @@ def test_archives_round_trip_with_revisits(spark):
         assert k == 3 or bytes(got[k]["payload"]) == data
 
 
+def test_long_pages_have_files_of_their_own(spark, monkeypatch):
+    monkeypatch.setattr(warc, "SHORT_PAGE_BYTES", 50)
+    monkeypatch.setattr(warc, "RECORDS_PER_FILE", 32)
+    rows = [(k, "u", chr(65 + k % 26) * size + str(k)) for k, size in enumerate([10] * 40 + [500] * 5 + [9_000, 70_000, 700_000])]
+    folder = new_run_dir(spark, "test-archives")
+    warc.write(spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1), folder)
+    got = warc.read(spark, folder).collect()
+    assert {r["page_id"]: bytes(r["payload"]).decode() for r in got} == {k: html for k, _, html in rows} and len(got) == len(rows)
+    together = {}
+    for r in got:
+        together.setdefault(r["file"], []).append(r["payload_bytes"])
+    assert sorted(len(sizes) for sizes in together.values()) == [1, 1, 1, 1, 2, 2, 8, 32]
+
+
+def test_gzip_members_longer_than_a_piece_are_read():
+    payloads = [np.random.default_rng(k).bytes(size) for k, size in enumerate((200_000, 65_536, 10, 131_072))]
+    data = b"".join(gzip.compress(record(k, payload)) for k, payload in enumerate(payloads))
+    assert [r.payload for r in warc.salvage(data)] == payloads
+
+
 def record(k: int, payload: bytes) -> bytes:
     head = f"WARC/1.1\r\nWARC-Type: resource\r\nWARC-Record-ID: <urn:page:{k}>\r\nWARC-Payload-Digest: sha256:{hashlib.sha256(payload).hexdigest()}\r\n"
     return f"{head}Content-Length: {len(payload)}\r\n\r\n".encode() + payload + b"\r\n\r\n"

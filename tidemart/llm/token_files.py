@@ -2,7 +2,7 @@
 
 Documents are dealt to partitions by ranges of doc_id, tokenized, and packed
 into shards of about ``SHARD_IDS`` ids. In each shard, frequent pairs of
-neighbouring ids are replaced by new symbols, round after round. A shard keeps
+neighbouring ids are replaced by new symbols, until none is left. A shard keeps
 its rules and how many ids each rule stands for, so a reader can find any
 document's first symbol without expanding what comes before it.
 
@@ -42,7 +42,6 @@ from tidemart.llm.memo import WordMemo, by_size, stretches
 
 SHARD_IDS = 4_000_000
 SLICE_BYTES = 8_000_000
-ROUNDS = 6
 RULES_PER_ROUND = 2_000
 LEAST_COUNT = 16
 KNOWN_CHUNKS = 900_000
@@ -91,10 +90,12 @@ def _encoder(tokenizer_json: str) -> ChunkEncoder:
 def compress(sequence: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Re-Pair: rules (k x 2), ids that each rule stands for, and the shortened sequence.
 
-    ``end`` parts documents and is above every id; no rule contains it.
+    ``end`` parts documents and is above every id; no rule contains it. Rounds
+    go on until no pair occurs ``LEAST_COUNT`` times, or until 16 bits hold no
+    more symbols: a wider symbol costs more than further rules save.
     """
     rules, lengths = [np.zeros((0, 2), np.int64)], np.ones(end + 1, np.int64)
-    for _ in range(ROUNDS):
+    while True:
         room = RULES_PER_ROUND if end >= 1 << 16 else min(RULES_PER_ROUND, (1 << 16) - len(lengths))
         kind, bits = (np.uint32, 16) if len(lengths) + room <= 1 << 16 else (np.uint64, 32)
         pairs = (sequence[:-1].astype(kind) << kind(bits)) | sequence[1:].astype(kind)
