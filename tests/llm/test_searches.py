@@ -10,6 +10,7 @@ from collections import Counter
 import numpy as np
 
 from tidemart.llm import periodic_runs, ranked_search, vector_search
+from tidemart.llm.tables import stored
 
 
 def nearest_plainly(queries, vectors, k):
@@ -37,6 +38,15 @@ def test_nearest_vectors_match_a_comparison_of_all_pairs(spark, monkeypatch):
     assert vector_search.nearest(df.where("vec_id = 0"), df.where("vec_id < 3")).count() == 2
 
 
+def test_queries_sent_to_all_blocks_are_never_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "BLOCK_ROWS", 20)
+    plans = []
+    monkeypatch.setattr(vector_search, "stored", lambda df, name: plans.append(df._jdf.queryExecution().executedPlan().toString()) or stored(df, name))
+    df = spark.range(200).selectExpr("id AS vec_id", "array(id / 200D, 1 - id / 200D) AS embedding")
+    assert vector_search.nearest(df.where("vec_id % 50 = 0"), df).count() == 20
+    assert len(plans) == 4 and not [p for p in plans if "Broadcast" in p]
+
+
 def ranked_plainly(docs, items, k):
     lower = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     terms = lambda text: Counter(re.findall(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", (text or "").translate(lower)))

@@ -33,14 +33,14 @@ def in_blocks(rows: DataFrame, keys: list[str], node: str, size: int) -> DataFra
     return rows.withColumns({"low": F.least("chunk", "_met"), "high": F.greatest("chunk", "_met")}).drop("_rows", "_chunks", "_met")
 
 
-def together(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Bring rows with equal ``keys`` next to each other in one partition, as ``grouped`` needs them.
+def together(rows: DataFrame, keys: list[str], then: list[str] | None = None) -> DataFrame:
+    """Bring rows with equal ``keys`` next to each other in one partition, as ``grouped`` needs them, in the order of ``then``.
 
     The number of partitions is fixed: comparing takes far longer than the
     rows' size tells, so Spark must not merge small partitions.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(partitions, *keys).sortWithinPartitions(*keys)
+    return rows.repartition(partitions, *keys).sortWithinPartitions(*keys, *(then or []))
 
 
 def grouped(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:

@@ -8,7 +8,8 @@ rest times the length of the query, which gives every score a lower and an
 upper bound. Reading stops once few vectors can still be among the best k, and
 the possible members are scored again with the exact components.
 
-Every batch of queries meets every block, in a task of its own.
+Every batch of queries is sent to every block. Blocks are far larger, so each
+goes to one task, once, and its batches follow it there in a stream.
 """
 
 from __future__ import annotations
@@ -31,6 +32,7 @@ QUERIES_AT_ONCE = 128
 IMPACT_STEPS = 48
 READS = 8
 MEMBERS_SHARE = 1 / 8
+BLOCK = -1  # in place of a chunk's number; sorts a block before the queries sent to it
 
 PACKED = "size int, part int, ids binary, components binary, postings binary"
 PACKED_ARROW = pa.schema([("size", pa.int32()), ("part", pa.int32()), *((name, pa.binary()) for name in ("ids", "components", "postings"))])
@@ -121,11 +123,16 @@ class Block:
 
 def _searcher(k: int):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, at = None, None
         for batch in batches:
-            for row in batch.to_pylist():
-                block = Block(row["ids"], row["components"], row["postings"], row["size"])
-                ids = np.frombuffer(row["query_ids"], np.int64)
-                queries = np.frombuffer(row["queries"], np.int32).reshape(-1, row["size"]).astype(np.int64)
+            for row in (batch.slice(i, 1).to_pylist()[0] for i in range(batch.num_rows)):
+                if row["chunk"] == BLOCK:
+                    block, at = Block(row["ids"], row["components"], row["postings"], row["size"]), (row["size"], row["part"])
+                    continue
+                if at != (row["size"], row["part"]):  # no vector of the queries' size in this part
+                    continue
+                ids = np.frombuffer(row["ids"], np.int64)
+                queries = np.frombuffer(row["components"], np.int32).reshape(-1, row["size"]).astype(np.int64)
                 for a in range(0, len(ids), QUERIES_AT_ONCE):
                     some = ids[a : a + QUERIES_AT_ONCE]
                     query, member, score = block.best(some, queries[a : a + QUERIES_AT_ONCE], k)
@@ -159,10 +166,9 @@ def nearest(queries: DataFrame, vectors: DataFrame, k: int = 5) -> DataFrame:
     """
     blocks, n_blocks = _parts(stored(integer_vectors(vectors), "search-vectors"), BLOCK_ROWS, True, "search-index")
     chunks, _ = _parts(integer_vectors(queries).dropDuplicates(["vec_id"]), CHUNK_ROWS, False, "search-queries")
-    chunks = chunks.select("size", F.col("part").alias("chunk"), F.col("ids").alias("query_ids"), F.col("components").alias("queries"))
-    meetings = chunks.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
-    met = blocks.join(meetings, ["size", "part"])
-    tasks = int(met.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    found = stored(met.repartition(tasks, "part", "chunk").mapInArrow(_searcher(k), FOUND), "search-found")
+    sent = chunks.withColumnRenamed("part", "chunk").withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
+    # Not a join: Spark would judge the queries by their size before they are sent to all blocks, and broadcast them.
+    met = together(blocks.withColumn("chunk", F.lit(BLOCK)).unionByName(sent), ["size", "part"], ["chunk"])
+    found = stored(met.mapInArrow(_searcher(k), FOUND), "search-found")
     best = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
