@@ -40,10 +40,11 @@ def test_comparing_shuffles_each_state_once_and_without_texts(spark):
     schema = "k int, j string, a string, b string"
     old = spark.createDataFrame([(1, None, "x", None), (2, "j", None, "x"), (3, None, "x", "x"), (3, None, "x", "x")], schema)
     new = spark.createDataFrame([(1, None, None, "x"), (2, "j", None, "x"), (4, None, "x", "x")], schema)
-    assert sorted(map(tuple, column_changes(old, new, ["k", "j"]).collect())) == [("a", 1, 1, 1), ("b", 1, 1, 1)]
+    changes, rows = column_changes(old, new, ["k", "j"]), rebuild.row_changes("t", old, new, ["k", "j"])
+    assert sorted(map(tuple, changes.collect())) == [("a", 1, 1, 1), ("b", 1, 1, 1)] and list(map(tuple, rows.collect())) == [("t", 1, 1, 1)]
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     try:
-        for df in (column_changes(old, new, ["k", "j"]),):
+        for df in (column_changes(old, new, ["k", "j"]), rebuild.row_changes("t", old, new, ["k", "j"])):
             plan = df._jdf.queryExecution().executedPlan().toString()
             assert plan.count("Exchange hashpartitioning") == 2 and "xxhash64" in plan
     finally:
