@@ -30,3 +30,9 @@ def test_scan_reads_only_needed_columns(spark):
     df = jobs.present_campaign_effectiveness(spark, data_dir("sf0.001"))
     text = df._jdf.queryExecution().executedPlan().toString()
     assert "description" not in text and "review" not in text
+
+
+def test_sales_overview_shuffles_no_calendar_texts(spark):
+    plan = jobs.warehouse(spark, data_dir("odd")).present_sales_overview._jdf.queryExecution().optimizedPlan().toString()
+    on = [line for line in plan.splitlines() if "Join LeftOuter" in line]
+    assert "order_date" in on[0] and [k for line in on for k in ("p_product_id", "c_customer_id") if k in line] == ["c_customer_id", "p_product_id"]
