@@ -126,3 +126,18 @@ def test_repeated_batches_change_nothing_and_a_new_checkpoint_starts_anew(spark,
     os.rename(os.path.join(root, "checkpoint"), os.path.join(root, "lost"))
     again = run(counted(), root, lambda rows: rows)
     assert again != results and bag(newest(spark, again, "id")) == {(1, 5): 1, (2, 7): 1}
+
+
+def test_state_has_two_partitions_a_core_and_the_session_keeps_its_settings(spark, tmp_path):
+    spark.createDataFrame([(1,), (2,), (1,)], "k int").write.parquet(str(tmp_path / "in"))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 60)
+    try:
+        counts = spark.readStream.schema("k int").parquet(str(tmp_path / "in")).groupBy("k").count()
+        results = run(counts, str(tmp_path / "out"), lambda rows: rows)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "60"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert sorted(map(tuple, newest(spark, results, "k").collect())) == [(1, 2), (2, 1)]
+    stores = [d for d in os.listdir(tmp_path / "out" / "checkpoint" / "state" / "0") if d.isdigit()]
+    assert len(stores) == 2 * spark.sparkContext.defaultParallelism
