@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pathlib
+
 from tidemart.session import SHARED_DIR, kept_dir, new_run_dir, shared_dir
 from tidemart.sources.store import TableStore
 
@@ -24,3 +26,9 @@ def test_work_folder_can_change_at_run_time(spark, tmp_path):
 def test_sources_with_alike_paths_keep_their_own_tables(spark):
     assert kept_dir(spark, "job", "/data/a-b") != kept_dir(spark, "job", "/data/a/b")
     assert kept_dir(spark, "job", "/data/a-b") == kept_dir(spark, "job", "/data/a-b")
+
+
+def test_written_tables_are_compressed_with_zstd(spark, tmp_path):
+    TableStore(spark, str(tmp_path)).write("numbers", spark.range(3))
+    files = list(pathlib.Path(tmp_path).rglob("part-*.parquet"))
+    assert files and all(f.name.endswith(".zstd.parquet") for f in files)
