@@ -28,7 +28,7 @@ class WordMemo:
     def gather(self, texts: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the number of ids of each; a text is its list of words."""
         coded = texts.flatten().dictionary_encode()
-        words = coded.dictionary.to_pylist()
+        words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         all_ids, all_ends = self.ids, self.ends
         index = np.fromiter(map(self.known.get, words, repeat(-1)), np.int64, len(words))
         missing = np.flatnonzero(index < 0)

@@ -45,6 +45,9 @@ SLICE_BYTES = 8_000_000
 RULES_PER_ROUND = 2_000
 LEAST_COUNT = 16
 KNOWN_CHUNKS = 900_000
+BLOCK_PAIRS = 1 << 15
+# A letter and the punctuation between it and the next blank; an apostrophe may belong to the letters after it.
+LAST_PUNCTUATION = r"([a-zß-öø-ÿ])([!-&(-/:-@\[-`{-~]+)( |$)"
 
 SHARDS = (
     "part int, shard int, start long, doc_ids array<long>, n_tokens array<long>, "
@@ -55,8 +58,8 @@ SHARDS = (
 class ChunkEncoder:
     """Encodes texts by their blank-separated chunks and remembers the chunks.
 
-    Only for tokenizers that lower the case, drop blanks, and never join
-    letters and punctuation in a token.
+    Only for tokenizers that lower the case, drop blanks, never join letters and
+    punctuation in a token, and hand runs of the letters a to z to their model as they are.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -68,17 +71,22 @@ class ChunkEncoder:
         self.memo = WordMemo(self._encode_chunks, KNOWN_CHUNKS)
 
     def _encode_chunks(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(chunks, add_special_tokens=False)]
+        # Nothing is to be normalized or split in a plain word, so its model alone gives its ids, in a quarter of the time.
+        plain = [c.isascii() and c.isalpha() and c.islower() for c in chunks]
+        others = [c for c, alone in zip(chunks, plain) if not alone]
+        encoded = iter(self.tokenizer.encode_batch_fast(others, add_special_tokens=False))
+        tokenize = self.tokenizer.model.tokenize
+        found = [[t.id for t in tokenize(c)] if alone else next(encoded).ids for c, alone in zip(chunks, plain)]
         sizes = np.fromiter(map(len, found), np.int64, len(found))
         return np.fromiter(chain.from_iterable(found), np.int32, int(sizes.sum())), sizes
 
     def encode(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the number of ids of each; null counts as empty."""
-        texts = pc.fill_null(texts, "")
-        # In lower case and without the comma or full stop more chunks are alike. A text that may name special tokens keeps its spelling.
-        alike = pc.replace_substring_regex(pc.ascii_lower(texts), r"([a-z])([.,]) ", r"\1 \2 ")
+        texts = pc.replace_substring(pc.fill_null(texts, ""), "\n", " ")
+        # In lower case and without the punctuation after them more chunks are alike. A text that may name special tokens keeps its spelling.
+        alike = pc.replace_substring_regex(pc.ascii_lower(texts), LAST_PUNCTUATION, r"\1 \2\3")
         texts = pc.if_else(pc.match_substring(texts, "<|"), texts, alike)
-        return self.memo.gather(pc.split_pattern(pc.replace_substring(texts, "\n", " "), " "))
+        return self.memo.gather(pc.split_pattern(texts, " "))
 
 
 @lru_cache(maxsize=1)
@@ -98,41 +106,51 @@ def compress(sequence: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray, np
     while True:
         room = RULES_PER_ROUND if end >= 1 << 16 else min(RULES_PER_ROUND, (1 << 16) - len(lengths))
         kind, bits = (np.uint32, 16) if len(lengths) + room <= 1 << 16 else (np.uint64, 32)
-        pairs = (sequence[:-1].astype(kind) << kind(bits)) | sequence[1:].astype(kind)
-        barred = (sequence[:-1] == end) | (sequence[1:] == end)
-        ordered = np.sort(pairs[~barred])
-        if room <= 0 or not len(ordered):
+        if room <= 0 or len(sequence) < 2:
             break
-        first = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
-        counts = np.diff(np.append(first, len(ordered)))
+        pairs = (sequence[:-1].astype(kind) << kind(bits)) | sequence[1:].astype(kind)
+        ordered = np.sort(pairs)
+        first = np.concatenate([[0], np.flatnonzero(ordered[1:] != ordered[:-1]) + 1, [len(ordered)]])
+        counts = np.diff(first)
         often = np.flatnonzero(counts >= LEAST_COUNT)
-        best = often[np.argsort(-counts[often], kind="stable")[:room]]
-        chosen = np.sort(ordered[first[best]])
+        values = ordered[first[often]]
+        free = (values >> kind(bits) != end) & (values & kind((1 << bits) - 1) != end)
+        best = np.argsort(-counts[often[free]], kind="stable")[:room]
+        chosen = np.sort(values[free][best])
         if not len(chosen):
             break
-        # A table by hash finds the rule of a pair; of chosen pairs that share a slot, one waits for the next round.
-        table = np.full(1 << 20, -1, np.int32)
-        table[_slot(chosen)] = np.arange(len(chosen))
-        rank = table[_slot(pairs)]
-        at = np.flatnonzero((rank >= 0) & ~barred)
-        rank = rank[at]
-        hit = chosen[rank] == pairs[at]
-        at, rank = at[hit], rank[hit]
+        at, rank = _places(pairs, chosen)
         # Of overlapping pairs, every other one is replaced, from the left.
         index = np.arange(len(at))
         place = index - np.maximum.accumulate(np.where(np.diff(at, prepend=-2) != 1, index, 0))
         at, rank = at[place % 2 == 0], rank[place % 2 == 0]
-        sequence = sequence.copy()
-        sequence[at] = len(lengths) + rank
         keep = np.ones(len(sequence), bool)
         keep[at + 1] = False
         sequence = sequence[keep]
+        sequence[at - np.arange(len(at))] = len(lengths) + rank
         new = np.stack([chosen >> kind(bits), chosen & kind((1 << bits) - 1)], axis=1).astype(np.int64)
         rules.append(new)
         lengths = np.concatenate([lengths, lengths[new].sum(axis=1)])
     return np.concatenate(rules), lengths[end + 1 :], sequence
 
 
+def _places(pairs: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where chosen pairs stand, and which; of chosen pairs that share a slot of the hash table, one waits for the next round."""
+    table = np.full(1 << 20, -1, np.int16)
+    table[_slot(chosen)] = np.arange(len(chosen))
+    places, ranks = [], []
+    # Blocks stay in the processor's cache.
+    for start in range(0, len(pairs), BLOCK_PAIRS):
+        block = pairs[start : start + BLOCK_PAIRS]
+        rank = table.take(_slot(block), mode="clip")
+        at = np.flatnonzero(rank >= 0)
+        rank = rank[at]
+        hit = chosen[rank] == block[at]
+        places.append(at[hit] + start)
+        ranks.append(rank[hit].astype(np.int32))
+    return np.concatenate(places), np.concatenate(ranks)
+
+
 def _slot(pairs: np.ndarray) -> np.ndarray:
     mixed = pairs * pairs.dtype.type(0x9E3779B1)
     return (mixed ^ (mixed >> pairs.dtype.type(15))) & pairs.dtype.type((1 << 20) - 1)
