@@ -33,6 +33,14 @@ def test_each_check_sees_failures_and_passes(spark):
                    ("id", "unique"): 1, ("parent", "relationships"): 1}
 
 
+def test_unique_values_are_grouped_by_their_own_type(spark):
+    df = spark.createDataFrame([(1, "a"), (1, "b"), (2, "b"), (2, None), (3, None)], "id bigint, name string")
+    report = q.model_report("m", df, q.Rules(unique=("id", "name")))
+    assert {r["column_name"]: r["failures"] for r in report.collect()} == {"id": 2, "name": 1}
+    plan = report._jdf.queryExecution().optimizedPlan().toString()
+    assert "explode" not in plan and "cast(id" not in plan
+
+
 def test_source_reports_on_odd_rows(spark):
     folder = data_dir("odd")
     nulls = {(r["table_name"], r["column_name"]): r for r in jobs.null_required_columns(spark, folder).collect()}
