@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import pytest
+
 from tests.conftest import data_dir, normalized
 from tidemart import jobs
+from tidemart.operators import erase
 from tidemart.operators.compare import column_changes
 from tidemart.operators.erase import PERSONAL_COLUMNS, erase_customers
 from tidemart.plans import clean, rebuild
@@ -90,6 +93,23 @@ def test_erasure_clears_personal_data_only_and_goes_on_after_a_stop(spark):
     assert not set(PERSONAL_COLUMNS) & {"customer_id", "country", "ratings"}
 
 
+@pytest.mark.parametrize("most", [0, erase.BROADCAST_REQUESTS])
+def test_erasure_shuffles_no_table_for_few_requests(spark, monkeypatch, most):
+    # Names are made up for the test.
+    monkeypatch.setattr(erase, "BROADCAST_REQUESTS", most)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        store = new_store(spark, "erase-test")
+        store.write("people", spark.createDataFrame([(1, "Ann"), (2, "Bob")], "customer_id long, first_name string"))
+        requests = spark.createDataFrame([(2,), (2,)], "customer_id long")
+        plan = erase._requested(store.read("people"), erase._stored_requests(store, requests))._jdf.queryExecution().executedPlan().toString()
+        assert ("hashpartitioning" in plan) == (most == 0)
+        assert list(map(tuple, erase_customers(store, ("people",), requests).collect())) == [("people", 2, 1)]
+        assert normalized(store.read("people").collect()) == normalized([(1, "Ann"), (2, None)])
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_published_tables_answer_sql_and_join_without_a_shuffle(spark):
     w = jobs.warehouse(spark, data_dir("odd"))
     history = jobs.customer_history(spark, data_dir("odd"))

@@ -12,9 +12,19 @@ from tidemart.sources.store import TableStore
 PERSONAL_COLUMNS = ("first_name", "last_name", "full_name", "customer_name", "email", "review")
 
 
-def _requested(df: DataFrame, requests: DataFrame) -> DataFrame:
+BROADCAST_REQUESTS = 1_000_000  # ids that every task can hold at once, about 50 MB
+REQUESTS = "erasure_requests"
+
+
+def _stored_requests(store: TableStore, requests: DataFrame) -> DataFrame:
+    """The customers to erase, each once, written to ``store``. Up to a million are broadcast, so no table is shuffled to find their rows."""
+    store.write(REQUESTS, requests.select(F.col("customer_id").alias("_asked")).where("_asked is not null").distinct())
+    asked = store.read(REQUESTS)
+    return F.broadcast(asked) if asked.count() <= BROADCAST_REQUESTS else asked
+
+
+def _requested(df: DataFrame, asked: DataFrame) -> DataFrame:
     """The table with ``_erase``, true on rows of requested customers."""
-    asked = requests.select(F.col("customer_id").alias("_asked")).where("_asked is not null").distinct()
     return df.join(asked, F.col("customer_id") == F.col("_asked"), "left").withColumn("_erase", F.col("_asked").isNotNull()).drop("_asked")
 
 
@@ -22,9 +32,9 @@ def _any_left(df: DataFrame) -> Column:
     return reduce(lambda a, b: a | b, [F.col(c).isNotNull() for c in PERSONAL_COLUMNS if c in df.columns])
 
 
-def personal_values_left(df: DataFrame, requests: DataFrame) -> DataFrame:
-    """Rows of requested customers that still hold a personal value."""
-    return _requested(df, requests).where(F.col("_erase") & _any_left(df)).drop("_erase")
+def _counts(df: DataFrame, asked: DataFrame) -> tuple[int, int, int]:
+    """Rows of a table, those of requested customers, and those of them that still hold a personal value."""
+    return tuple(_requested(df, asked).agg(F.count("*"), F.count_if("_erase"), F.count_if(F.col("_erase") & _any_left(df))).first())
 
 
 def erase_customers(store: TableStore, tables: tuple[str, ...], requests: DataFrame) -> DataFrame:
@@ -36,17 +46,16 @@ def erase_customers(store: TableStore, tables: tuple[str, ...], requests: DataFr
     that this run's store wrote before are removed; those of earlier runs are
     left to whoever keeps the folder, as are backups.
     """
-    counts = None
+    counts, asked = [], _stored_requests(store, requests)
     for name in tables:
         df = store.read(name)
-        if not personal_values_left(df, requests).isEmpty():
-            marked = _requested(df, requests)
+        rows, erased, left = _counts(df, asked)
+        if left:
             clear = lambda c: F.when(~F.col("_erase"), F.col(c)).alias(c) if c in PERSONAL_COLUMNS else F.col(c)
-            store.write(name, marked.select(*[clear(c) for c in df.columns]))
+            store.write(name, _requested(df, asked).select(*[clear(c) for c in df.columns]))
             store.remove_own_superseded(name)
-        left = personal_values_left(store.read(name), requests)
-        if not left.isEmpty():
+            rows, erased, left = _counts(store.read(name), asked)
+        if left:
             raise ValueError(f"{name} still holds personal data of requested customers")
-        one = _requested(store.read(name), requests).agg(F.lit(name).alias("table_name"), F.count("*").alias("rows"), F.count_if("_erase").alias("erased_rows"))
-        counts = one if counts is None else counts.unionByName(one)
-    return counts
+        counts.append((name, rows, erased))
+    return store.spark.createDataFrame(counts, "table_name string, rows long, erased_rows long")
