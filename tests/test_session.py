@@ -1,10 +1,10 @@
-"""The work folder: found without cluster settings, changed at run time, never shared by two sources."""
+"""The work folder: found without cluster settings, changed at run time, never shared by two sources. Also shuffles sized by the source."""
 
 from __future__ import annotations
 
 import pathlib
 
-from tidemart.session import SHARED_DIR, kept_dir, new_run_dir, shared_dir
+from tidemart.session import BYTES_PER_PARTITION, SHARED_DIR, kept_dir, new_run_dir, shared_dir, size_shuffles
 from tidemart.sources.store import TableStore
 
 
@@ -32,3 +32,11 @@ def test_written_tables_are_compressed_with_zstd(spark, tmp_path):
     TableStore(spark, str(tmp_path)).write("numbers", spark.range(3))
     files = list(pathlib.Path(tmp_path).rglob("part-*.parquet"))
     assert files and all(f.name.endswith(".zstd.parquet") for f in files)
+
+
+def test_shuffles_start_with_more_partitions_for_larger_sources(spark):
+    plan = lambda: spark.range(9).selectExpr("id % 3 AS k").groupBy("k").count()._jdf.queryExecution().executedPlan().toString()
+    size_shuffles(spark, 50 * BYTES_PER_PARTITION)
+    assert ", 50)" in plan()
+    size_shuffles(spark, 0)
+    assert ", 8)" in plan()
