@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.conftest import data_dir, normalized
 from tidemart import jobs
 from tidemart.operators.incremental import high_water_filter, incremental_load, merge_upsert
-from tidemart.operators.replay import replayed_order_items
+from tidemart.operators.replay import NO_END, order_item_states, replayed_order_items, stale_or_missing
 from tidemart.plans import staging, star
 
 ITEMS = "orderitem_id bigint, order_id bigint, product_id bigint, quantity int, supplier_id bigint, subtotal decimal(16,2), discount decimal(5,4), ingested_at timestamp_ntz"
@@ -96,6 +96,22 @@ def test_replay_in_one_pass_equals_running_every_day(spark):
     assert five["order_date"] == d("2020-01-09") and five["campaign_id"] == 201
 
 
+def test_items_missed_by_daily_loads_come_from_one_shuffle_by_item(spark, tmp_path):
+    items, orders = spark.createDataFrame(ITEM_ROWS, ITEMS), spark.createDataFrame(ORDER_ROWS, ORDERS)
+    first = d("2020-01-01")
+    order_item_states(items, orders, first, NO_END).write.parquet(str(tmp_path / "states"))
+    states = spark.read.parquet(str(tmp_path / "states"))
+    current = latest(items, "orderitem_id", "ingested_at"), latest(orders, "order_id", "ingested_at", "order_id_surrogate")
+    full = {r["orderitem_id"]: r for r in star.fct_order_items(staging.prep_orderitems(current[0]), staging.prep_orders(current[1])).collect()}
+    stamps = {r["orderitem_id"]: r["ingested_at"] for r in current[0].collect()}
+    for last in (d("2020-01-03"), d("2020-01-08"), d("2020-01-15")):  # rows that land later count in the full fact only
+        target = {r["orderitem_id"]: r for r in replayed_order_items(items, orders, first, last).collect()}
+        expected = [(i, "stale" if i in target else "missing", r["order_date"], stamps[i]) for i, r in full.items() if target.get(i) != r]
+        found = stale_or_missing(states, last)
+        assert expected and normalized(found.collect()) == normalized(expected)
+    assert stale_or_missing(states, last)._jdf.queryExecution().executedPlan().toString().count("hashpartitioning(orderitem_id") == 1
+
+
 def test_high_water_filter_and_merge(spark):
     target = spark.createDataFrame([(1, d("2020-01-05")), (2, d("2020-01-07"))], "k bigint, day date")
     fresh = spark.createDataFrame(
