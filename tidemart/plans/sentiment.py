@@ -50,10 +50,14 @@ def sentiment_pipeline(num_features: int = 1 << 18) -> Pipeline:
 
 
 def train(ratings: DataFrame, model_path: str | None = None) -> PipelineModel:
-    """Fit on labelled training rows (ids not divisible by 5) and optionally save the model."""
+    """Fit on labelled training rows (ids not divisible by 5) and optionally save the model.
+
+    Each of the many passes returns an array over all features from every
+    partition, so there is one partition for each core, however many rows.
+    """
     data = labelled(ratings)
     training = data.where(~is_test_row() & F.col("label").isNotNull())
-    model = sentiment_pipeline().fit(training)
+    model = sentiment_pipeline().fit(training.coalesce(ratings.sparkSession.sparkContext.defaultParallelism))
     if model_path:
         model.write().save(model_path)
     return model
