@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import data_dir, normalized
 from tidemart import jobs
@@ -32,6 +33,18 @@ def test_rows_set_aside_carry_their_reasons_and_no_orphan_stays(spark):
     assert all(order.index(parent) < order.index(child) for child, _, parent in clean.RELATIONSHIPS)
 
 
+def test_few_failing_values_are_broadcast_to_the_full_rows(spark):
+    # Names and addresses are made up for the test.
+    people = [(1, "Ann", "Ash", "a@mail.example", "France"), (2, "Bob", "Birch", "a@mail.example", "Spain"), (2, None, "Elm", None, "Spain"), (3, "Eve", "Fir", "e@mail.example", "Peru")]
+    df = spark.createDataFrame(people, "customer_id long, first_name string, last_name string, email string, country string").withColumn("updated_at", F.to_timestamp_ntz(F.lit("2020-01-01 00:00:00")))
+    judged = clean.own_failures("shoppers", df, new_store(spark, "clean-test"))
+    assert "hashpartitioning" not in judged._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r["last_name"], *r["reasons"]) for r in judged.collect()) == [
+        ("Ash", "email is repeated"), ("Birch", "customer_id is repeated", "email is repeated"),
+        ("Elm", "first_name is missing", "email is missing", "customer_id is repeated"), ("Fir",),
+    ]
+
+
 def test_column_changes_count_nulls_keys_and_close_doubles(spark):
     schema = "k int, j string, a string, b double"
     old = spark.createDataFrame([(1, None, "x", 1.0), (2, "j", None, 2.0), (3, "j", "x", None), (4, "j", "x", 4.0), (4, "j", "x", 4.0)], schema)

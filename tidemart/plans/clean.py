@@ -5,15 +5,19 @@ unique column, a value is outside its accepted list, or its category name
 disagrees with its category. What refers to a missing row is an orphan and is
 removed as well. Relationships never form a circle, so tables are taken parents
 first, and one pass leaves no orphan behind, however long the chain.
+
+The values that break a rule are found and stored first, from their own column
+alone. They are few as a rule, so Spark broadcasts them to the full rows and
+shuffles those only where very many values fail.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemart.operators.quality import check_relationships, check_unique
+from tidemart.plans.build import write_all
 from tidemart.plans.checks import ACCEPTED, OPTIONAL_COLUMNS, RELATIONSHIPS, UNIQUE_COLUMNS
 from tidemart.plans.staging import prep_category
 from tidemart.sources.raw import Sources
@@ -35,25 +39,28 @@ def parents_first(tables: tuple[str, ...] = CHECKED_TABLES) -> list[str]:
     return out
 
 
-def _flagged(df: DataFrame, column: str, values: DataFrame, found: Callable[[Column], Column], reason: str) -> DataFrame:
-    """Add ``reason`` to the rows of which ``found`` says so; it gets a flag that is NULL unless the row's value is among ``values``."""
+def _flagged(df: DataFrame, column: str, values: DataFrame, reason: str, judged: Column) -> DataFrame:
+    """Add ``reason`` to the ``judged`` rows whose value of ``column`` is among ``values``, which holds each value once."""
     side = values.select(F.col(column).alias("_value"), F.lit(True).alias("_among"))
     joined = df.join(side, F.col(column) == F.col("_value"), "left")
-    reasons = F.when(found(F.col("_among")), F.array_append("reasons", F.lit(reason))).otherwise(F.col("reasons"))
+    reasons = F.when(judged & F.col("_among"), F.array_append("reasons", F.lit(reason))).otherwise(F.col("reasons"))
     return joined.withColumn("reasons", reasons).drop("_value", "_among")
 
 
-def own_failures(name: str, df: DataFrame) -> DataFrame:
-    """The table with ``reasons``: every rule that a row breaks by itself, judged on the full table."""
+def own_failures(name: str, df: DataFrame, values: TableStore) -> DataFrame:
+    """The table with ``reasons``: every rule that a row breaks by itself, judged on the full table.
+
+    Repeated values of unique columns are stored in ``values``.
+    """
     rules = [F.when(F.col(c).isNull(), F.lit(f"{c} is missing")) for c in RAW_TABLES[name].names if (name, c) not in OPTIONAL_COLUMNS]
     rules += [
         F.when(F.col(c).isNotNull() & ~F.col(c).isin(*values), F.lit(f"{c} is not accepted")) for table, c, values in ACCEPTED if table == name
     ]
     out = df.withColumn("reasons", F.array_compact(F.array(*rules)))
-    for column in UNIQUE_COLUMNS[name]:
-        # Counted per value first: a value that very many rows share costs a row for each task.
-        repeated = df.where(F.col(column).isNotNull()).groupBy(column).count().where("count > 1")
-        out = _flagged(out, column, repeated, lambda among: among.isNotNull(), f"{column} is repeated")
+    repeated = {column: check_unique(df, column).select(column) for column in UNIQUE_COLUMNS[name]}
+    stored = write_all(values, {f"{name}_{column}_repeated": found for column, found in repeated.items()}, count=False)
+    for column in repeated:
+        out = _flagged(out, column, stored[f"{name}_{column}_repeated"][0], f"{column} is repeated", F.lit(True))
     if name == "product_subcategories":
         names = prep_category(df)
         shared = names.groupBy("category_name").count().where("count > 1").select(F.col("category_name").alias("_shared"))
@@ -87,14 +94,18 @@ def set_aside(sources: Sources, rows: TableStore) -> CleanSources:
     Tables are stored in one folder for each outcome, so reading the clean rows
     doesn't touch the others.
     """
-    clean = CleanSources(sources, rows)
+    clean, values = CleanSources(sources, rows), TableStore(sources.spark, rows.root + "/failing_values")
     for name in parents_first():
-        out = own_failures(name, sources.current(name)).withColumn("outcome", F.when(F.size("reasons") > 0, FAILED))
-        for child, column, parent in RELATIONSHIPS:
-            if child == name:
-                keys = clean.current(parent).select(column)
-                orphan = lambda among, c=column: F.col("outcome").isNull() & F.col(c).isNotNull() & among.isNull()
-                out = _flagged(out, column, keys, orphan, f"{column} has no row in {parent}")
+        df = sources.current(name)
+        out = own_failures(name, df, values).withColumn("outcome", F.when(F.size("reasons") > 0, FAILED))
+        parents = {column: parent for child, column, parent in RELATIONSHIPS if child == name}
+        orphans = {
+            f"{name}_{column}_orphans": check_relationships(df.select(column).distinct(), column, clean.current(parent), column)
+            for column, parent in parents.items()
+        }
+        stored = write_all(values, orphans, count=False)
+        for column, parent in parents.items():
+            out = _flagged(out, column, stored[f"{name}_{column}_orphans"][0], f"{column} has no row in {parent}", F.col("outcome").isNull())
         outcome = F.coalesce("outcome", F.when(F.size("reasons") > 0, ORPHANED), F.lit(KEPT))
         rows.write(name, out.withColumn("outcome", outcome), partition_by=("outcome",))
     return clean
