@@ -128,6 +128,15 @@ def test_repeated_batches_change_nothing_and_a_new_checkpoint_starts_anew(spark,
     assert again != results and bag(newest(spark, again, "id")) == {(1, 5): 1, (2, 7): 1}
 
 
+def test_newest_rows_are_shuffled_by_their_key_alone(spark, tmp_path):
+    rows = [(1, 5, 0), (1, 6, 1), (1, 6, 1), (2, 7, 0), (2, 8, 0), (2, 8, 0)]
+    spark.createDataFrame(rows, f"id long, v int, {BATCH} long").write.parquet(str(tmp_path / "results"))
+    once, all_rows = (newest(spark, str(tmp_path / "results"), "id", once) for once in (True, False))
+    for df in (once, all_rows):
+        assert df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert bag(once) == {(1, 6): 1, (2, 7): 1, (2, 8): 1} and bag(all_rows) == {(1, 6): 2, (2, 7): 1, (2, 8): 2}
+
+
 def test_state_has_two_partitions_a_core_and_the_session_keeps_its_settings(spark, tmp_path):
     spark.createDataFrame([(1,), (2,), (1,)], "k int").write.parquet(str(tmp_path / "in"))
     before = spark.conf.get("spark.sql.shuffle.partitions")

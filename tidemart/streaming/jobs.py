@@ -53,7 +53,7 @@ def with_order(feeds: DataFrame, child: str) -> DataFrame:
 
 def _latest(spark: SparkSession, results: str, child: str) -> DataFrame:
     """The latest version of each record, which may have moved from one order to another."""
-    rows = newest(spark, results, "order_id")
+    rows = newest(spark, results, "order_id", once=False)
     return latest_versions(rows.where(F.col(RAW_TABLES[child].key).isNotNull()), RAW_TABLES[child])
 
 
